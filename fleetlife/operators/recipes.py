@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetlife.functions.life import deltas, remaining_life, rolling_mean, rolling_std
-from fleetlife.functions.scalar import all_present
+from fleetlife.functions.scalar import all_present, capped
+from fleetlife.operators.census import last_cycles
+from fleetlife.operators.joins import Lookup
+from fleetlife.operators.ranking import top_rows
 from fleetlife.operators.scaling import ROUNDING_NOISE, Ranges, scale_by_regime
 from fleetlife.operators.trajectories import along_life
-from fleetlife.schema import KEPT_SENSORS, READING, SETTINGS, WINDOW, suffixed
+from fleetlife.schema import KEPT_SENSORS, READING, RUL_CAP, SETTINGS, UNIT, WINDOW, suffixed
 from fleetlife.sources.workspace import materialise
 
 # The feature columns of each recipe, in the order in which models read them.
@@ -19,10 +23,14 @@ ENRICHED = suffixed(KEPT_SENSORS, "mean", "std", "delta")
 
 
 def smoothed(
-    readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW, keep: Sequence[str] = ()
+    readings: DataFrame,
+    channels: Sequence[str] = KEPT_SENSORS,
+    size: int = WINDOW,
+    cap: int | None = RUL_CAP,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Keys, ``rul``, the columns in ``keep`` and the channels' rolling means."""
-    features = along_life(readings, remaining_life(), rolling_mean(channels, size))
+    features = along_life(readings, remaining_life(cap), rolling_mean(channels, size))
     return features.select(*READING, "rul", *keep, *suffixed(channels, "mean"))
 
 
@@ -48,6 +56,19 @@ def regime_smoothed(
     return smoothed(scale_by_regime(readings, channels, fit_on), suffixed(channels, "norm"), size, keep=["regime"])
 
 
+def latest_means(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW) -> DataFrame:
+    """From distinct readings, each unit's ``last_cycle`` and the rolling means at that cycle."""
+    recent = top_rows(readings, UNIT, [F.desc("cycle")], size)
+    means = [F.expr(f"avg({channel}) AS {channel}_mean") for channel in channels]
+    return recent.groupBy(*UNIT).agg(F.max("cycle").alias("last_cycle"), *means)
+
+
+def relabelled(features: DataFrame, readings: DataFrame, cap: int | None = RUL_CAP) -> DataFrame:
+    """Features that were built from only some of ``readings``, with ``rul`` taken from all of them."""
+    lives = Lookup(last_cycles(readings), UNIT)
+    return lives.join(features).withColumn("rul", F.expr(capped("last_cycle - cycle", cap))).drop("last_cycle")
+
+
 def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows that have every feature, stored so that later passes need not repeat the windows."""
     return materialise(df.where(all_present(features)))

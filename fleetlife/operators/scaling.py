@@ -16,6 +16,9 @@ from fleetlife.panel import FLEET, Panel
 # Added to a regime's range, so that a sensor that is constant there divides safely.
 EPSILON = 1e-8
 
+# What a constant feature becomes in a scaled vector, as with MLlib's scaler.
+MIDPOINT = 0.5
+
 # Means of equal numbers can differ in their last bits. Relative ranges up to this are such noise.
 ROUNDING_NOISE = 1e-14
 
@@ -75,7 +78,7 @@ class Ranges:
 
 def scale_vector(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None, noise: float = 0.0) -> DataFrame:
     """Replace the columns by one array ``features``, scaled per fleet; a constant feature becomes 0.5."""
-    scaled = Ranges(df if fit_on is None else fit_on, columns, noise=noise).scale(df, constant=0.5)
+    scaled = Ranges(df if fit_on is None else fit_on, columns, noise=noise).scale(df, MIDPOINT)
     return scaled.withColumn("features", F.expr(array_of(columns))).drop(*columns)
 
 

@@ -78,11 +78,34 @@ def split_tail(readings: DataFrame, validation: float = VALIDATION_SHARE, length
     )
 
 
+def split_samples(strips: DataFrame, training_units: DataFrame, validation: float = VALIDATION_SHARE) -> DataFrame:
+    """Give every sample in the strips a ``split``.
+
+    Those of ``training_units``, rows of ``sample_counts``, are cut as in ``split_tail``. All others are ``test``.
+    """
+    places = Lookup(place_tail(training_units, validation), UNIT)
+    side = "CASE WHEN before IS NULL THEN 'test' WHEN before + start + i < n_train THEN 'train' ELSE 'validation' END"
+    samples = F.expr(f"transform(samples, (sample, i) -> struct(sample.cycle AS cycle, sample.rul AS rul, {side} AS split))")
+    return places.join(strips.withColumn("cycle", F.expr("samples[0].cycle"))).withColumn("samples", samples).select(*strips.columns)
+
+
 def split_sizes(df: DataFrame) -> DataFrame:
     """``n_rows`` on each side of each fleet."""
     return df.groupBy("dataset", "split").agg(F.count("*").alias("n_rows"))
 
 
+def unit_overlap(df: DataFrame, split: str = "split") -> DataFrame:
+    """Per fleet: its units, those with test rows, and those with rows on both sides."""
+    units = df.groupBy(*UNIT).agg(
+        F.expr(f"bool_or({split} = 'test') AS tested"), F.expr(f"bool_or({split} = 'train') AS trained")
+    )
+    return units.groupBy("dataset").agg(
+        F.expr("count(*) AS n_units"),
+        F.expr("count_if(tested) AS n_test_units"),
+        F.expr("count_if(tested AND trained) AS n_shared_units"),
+    )
+
+
 def describe_split(labelled: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Size and label balance of each side of each fleet, from distinct readings with ``rul`` and ``split``."""
     units = labelled.groupBy(*UNIT, "split").agg(
