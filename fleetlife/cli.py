@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from fleetlife.models.protocols import Protocol
 from fleetlife.plans import clustering, evaluation, explore, features, holdout, ingest, linear, recurrent, regressors, studies
 from fleetlife.session import get_session
 from fleetlife.sources.workspace import Workspace
@@ -66,7 +67,7 @@ def _run_job(options: argparse.Namespace) -> DataFrame:
 
 
 def _run_study(options: argparse.Namespace) -> DataFrame:
-    extras = {name: value for name, value in vars(options).items() if name in ("dataset", "baselines")}
+    extras = {name: value for name, value in vars(options).items() if name in ("dataset", "baselines", "protocol")}
     return STUDIES[options.name](get_session(options.master), options.input, options.output, **extras)
 
 
@@ -90,6 +91,8 @@ def _parser() -> argparse.ArgumentParser:
         study = names.add_parser(name, help=_summary(run))
         study.add_argument("--input", required=True, help="folder of the log files")
         study.add_argument("--output", required=True, help="folder for the study's tables")
+    for name in ("single-dataset", "fleet-recipes"):
+        names.choices[name].add_argument("--protocol", type=Protocol, choices=list(Protocol), default=Protocol.ROWS)
     names.choices["single-dataset"].add_argument("--dataset", default="FD001", help="the fleet to study")
     names.choices["sequence-models"].add_argument("--baselines", help="Parquet table of the errors to beat")
     return parser

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.scalar import all_present
 from fleetlife.operators.metrics import stack
+from fleetlife.operators.selection import for_fleet
 from fleetlife.sources import files
 from fleetlife.sources.workspace import materialise
 
@@ -40,11 +41,6 @@ def fleet_sizes(df: DataFrame) -> dict[str, int]:
     return dict(sorted(df.groupBy("dataset").count().collect()))
 
 
-def of_fleet(df: DataFrame, dataset: str) -> DataFrame:
-    """The rows of one fleet."""
-    return df.where(F.col("dataset") == dataset)
-
-
 def assemble(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pack the columns, in their order, into the MLlib vector ``features``. A null is an error."""
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(df)
@@ -72,7 +68,7 @@ class FleetModels:
         """Add the unclipped ``prediction``; null where a feature is, or where the fleet has no model."""
         scorable = F.col("dataset").isin(list(self.models)) & F.expr(all_present(["dataset", *self.features]))
         vectors = assemble(df.where(scorable), self.features)
-        scored = [model.transform(of_fleet(vectors, dataset)).drop("features") for dataset, model in self.models.items()]
+        scored = [model.transform(for_fleet(vectors, dataset)).drop("features") for dataset, model in self.models.items()]
         return stack([df.where(~scorable).withColumn("prediction", F.expr("double(NULL)")), *scored])
 
     def save(self, spark: SparkSession, folder: str) -> None:

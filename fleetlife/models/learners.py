@@ -8,8 +8,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, GeneralizedL
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.scalar import all_present
-from fleetlife.models.fleets import FleetModels, concurrently, fitting_rows, fleet_sizes, of_fleet
+from fleetlife.models.fleets import FleetModels, concurrently, fitting_rows, fleet_sizes
 from fleetlife.models.linear import LinearModels, fit_linear
+from fleetlife.operators.selection import for_fleet
 from fleetlife.schema import SEED
 
 
@@ -79,7 +80,7 @@ def fit_all(
     sizes = fleet_sizes(train) if sources else {}
 
     def fit_fleet(dataset: str) -> dict[Learner, Model]:
-        rows = fitting_rows(of_fleet(train, dataset), sizes[dataset], ["unit_id", "cycle"], features, label)
+        rows = fitting_rows(for_fleet(train, dataset), sizes[dataset], ["unit_id", "cycle"], features, label)
         needed = list(dict.fromkeys(sources.values()))
         models = dict(zip(needed, concurrently(spark, lambda source: source.estimator(label).fit(rows), needed)))
         return {

@@ -19,9 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.models.fleets import concurrently, of_fleet
+from fleetlife.models.fleets import concurrently
 from fleetlife.models.lstm import Architecture
 from fleetlife.models.networks import FleetNetworks, Samples
+from fleetlife.operators.selection import for_fleet
 from fleetlife.operators.sequences import one_side
 from fleetlife.schema import SEED, SEQUENCE_LENGTH
 from fleetlife.sources import files
@@ -135,7 +136,7 @@ def fit_networks(
     fleets = _describe(strips).where("n_train > 0 AND n_validation > 0").collect()
 
     def fit_fleet(fleet: Row) -> Progress:
-        own = of_fleet(strips, fleet.dataset)
+        own = for_fleet(strips, fleet.dataset)
         train = _Shards(one_side(own, "train", length), fleet.n_train)
         validation = _Shards(one_side(own, "validation", length), fleet.n_validation)
         trainer = _Trainer(architecture, schedule, length, fleet.label_mean, fleet.label_spread or 1.0)

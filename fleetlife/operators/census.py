@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlife.functions.scalar import all_present, capped
 from fleetlife.operators.joins import Lookup
 from fleetlife.operators.ranking import top_rows
+from fleetlife.operators.selection import distinct_readings
 from fleetlife.operators.trajectories import count_readings, cycle_blocks, merge_stretches, with_rul
 from fleetlife.schema import READING, RUL_CAP, UNIT
 
@@ -61,7 +62,7 @@ def audit_units(readings: DataFrame, required: Sequence[str]) -> DataFrame:
 def preview(readings: DataFrame, n: int = 10, cap: int | None = RUL_CAP) -> DataFrame:
     """The first ``n`` labelled readings of each fleet. Only its first ``n`` units can contribute any."""
     first_units = top_rows(last_cycles(readings), ["dataset"], ["unit_id"], n).drop("place")
-    candidates = Lookup(first_units, UNIT).join(readings, "inner").dropDuplicates(list(READING))
+    candidates = distinct_readings(Lookup(first_units, UNIT).join(readings, "inner"))
     shown = top_rows(candidates, ["dataset"], ["unit_id", "cycle"], n, "position")
     channels = [column for column in readings.columns if column not in READING]
     return shown.selectExpr("dataset", "position", "unit_id", "cycle", f"{capped('last_cycle - cycle', cap)} AS rul", *channels)

@@ -7,19 +7,15 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.life import position, reading_count
 from fleetlife.operators.screening import column_stats
+from fleetlife.operators.selection import for_unit, in_time_order
 from fleetlife.operators.trajectories import along_life
 from fleetlife.schema import READING, UNIT
 
 
-def for_unit(readings: DataFrame, dataset: str, unit_id: int) -> DataFrame:
-    """The rows of one unit; the filter reaches the scan."""
-    return readings.where((F.col("dataset") == dataset) & (F.col("unit_id") == unit_id))
-
-
 def sensor_trace(readings: DataFrame, sensor: str, dataset: str, unit_id: int) -> DataFrame:
     """One sensor of one unit by cycle. Nulls stay, so that a chart shows the break."""
     values = for_unit(readings, dataset, unit_id).selectExpr(*READING, f"{sensor} AS value")
-    return along_life(values, position()).select("cycle", "position", "value")
+    return in_time_order(along_life(values, position())).select("cycle", "position", "value")
 
 
 def fleet_traces(readings: DataFrame, sensor: str, width: int = 1000) -> DataFrame:
@@ -54,11 +50,11 @@ def wear_curves(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
         sensors,
         ["dataset", "regime", "rul"],
         "sensor",
-        n_values="count({c})",
-        mean_value="avg({c})",
-        std_value="stddev_samp({c})",
-        min_value="min({c})",
-        max_value="max({c})",
+        n_values="count(value)",
+        mean_value="avg(value)",
+        std_value="stddev_samp(value)",
+        min_value="min(value)",
+        max_value="max(value)",
     )
     return curves.where("n_values > 0").selectExpr(
         "dataset",

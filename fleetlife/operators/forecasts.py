@@ -7,6 +7,7 @@ from fleetlife.functions.life import deltas, mean_deltas, position, rolling_mean
 from fleetlife.functions.scalar import capped, finite_or_null
 from fleetlife.operators.census import last_cycles
 from fleetlife.operators.joins import Lookup
+from fleetlife.operators.selection import distinct_readings
 from fleetlife.operators.trajectories import along_life
 from fleetlife.panel import Panel
 from fleetlife.schema import UNIT
@@ -35,7 +36,7 @@ def label_forecasts(forecasts: DataFrame, runs: DataFrame, readings: DataFrame)
 
 def scored_forecasts(labelled: DataFrame) -> DataFrame:
     """Each forecast that can be scored, once."""
-    return labelled.where("error IS NOT NULL").dropDuplicates(list(FORECASTS.key))
+    return distinct_readings(labelled.where("error IS NOT NULL"), FORECASTS)
 
 
 def forecast_traces(labelled: DataFrame) -> DataFrame:

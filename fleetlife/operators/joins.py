@@ -5,34 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlife.operators.selection import distinct_units
 from fleetlife.panel import FLEET, Panel
 from fleetlife.sources.workspace import materialise
 
-# Session setting for the most values (rows times columns) that a broadcast table may hold.
+# Session setting for the number of values (rows times columns) from which a table is not broadcast.
 BROADCAST_SETTING = "spark.fleetlife.broadcastValues"
 BROADCAST_VALUES = 4_000_000
 
 
 class Lookup:
-    """A table with at most one row per key, computed once and measured before it is joined.
+    """A table with at most one row per key, stored once and measured before it is joined.
 
     Within the size limit it is broadcast, so the readings do not move. Beyond it, the join is a
     shuffle whose key also includes unit and segment, so no hot key fills a task.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
-        spark = table.sparkSession
-        max_rows = int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_VALUES))) // len(table.columns)
-        head = table.limit(max_rows + 1).toArrow()
-        self.on = list(on)
-        self.is_small = head.num_rows <= max_rows
-        self.table = spark.createDataFrame(head, table.schema) if self.is_small else materialise(table)
+        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_VALUES)))
+        self.table, self.on = materialise(table), list(on)
+        self.is_small = self.table.count() * len(table.columns) < limit
 
     def join(self, readings: DataFrame, how: str = "left", panel: Panel = FLEET) -> DataFrame:
         """Join ``readings`` to the table; ``how`` is left, inner, semi or anti."""
         if self.is_small:
             return readings.join(F.broadcast(self.table), self.on, how)
-        if readings.isStreaming:
+        if readings.isStreaming or panel.time in self.on:
             return readings.join(self.table, self.on, how)
         spread_key = list(dict.fromkeys([*self.on, *panel.unit, "_spread"]))
         spread = readings.withColumn("_spread", panel.segment)
@@ -48,8 +46,3 @@ def for_units(readings: DataFrame, units: DataFrame, panel: Panel = FLEET) -> Da
 def without_units(readings: DataFrame, units: DataFrame, panel: Panel = FLEET) -> DataFrame:
     """The readings of all units but the listed ones."""
     return Lookup(distinct_units(units, panel), panel.unit).join(readings, "anti", panel)
-
-
-def distinct_units(df: DataFrame, panel: Panel = FLEET) -> DataFrame:
-    """One row per unit that occurs in ``df``."""
-    return df.select(*panel.unit).distinct()

@@ -26,7 +26,7 @@ def regression_metrics(predictions: DataFrame, by: Sequence[str] = (), label: st
         F.expr("least(avg(abs(_error)), sqrt(avg(_error * _error))) AS mae"),
         F.expr("if(min(_label) < max(_label), 1 - try_divide(avg(_error * _error), var_pop(_label)), NULL) AS r2"),
         F.expr("avg(_error) AS bias"),
-        F.expr("avg(if(_error > 0, 1D, 0D)) AS over_share"),
+        F.expr("avg(double(_error > 0)) AS over_share"),
     )
 
 

@@ -11,7 +11,7 @@ from fleetlife.operators.census import last_cycles
 from fleetlife.operators.joins import Lookup
 from fleetlife.operators.ranking import top_rows
 from fleetlife.operators.scaling import ROUNDING_NOISE, Ranges, scale_by_regime
-from fleetlife.operators.trajectories import along_life
+from fleetlife.operators.trajectories import along_life, with_rul
 from fleetlife.schema import KEPT_SENSORS, READING, RUL_CAP, SETTINGS, UNIT, WINDOW, suffixed
 from fleetlife.sources.workspace import materialise
 
@@ -22,6 +22,11 @@ BY_REGIME = suffixed(KEPT_SENSORS, "norm_mean")
 ENRICHED = suffixed(KEPT_SENSORS, "mean", "std", "delta")
 
 
+def unsmoothed(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS) -> DataFrame:
+    """Keys, the channels and ``rul``, of readings that have all the channels. Labels come from all readings."""
+    return with_rul(readings.select(*READING, *channels)).where(all_present(channels))
+
+
 def smoothed(
     readings: DataFrame,
     channels: Sequence[str] = KEPT_SENSORS,
@@ -46,14 +51,12 @@ def enriched(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size:
     return features.drop(*channels).fillna(0.0, subset=list(suffixed(channels, "std", "delta")))
 
 
-def regime_smoothed(
-    readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW, fit_on: DataFrame | None = None
-) -> DataFrame:
+def regime_smoothed(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW) -> DataFrame:
     """Keys, ``rul``, ``regime`` and rolling means of the channels normalised within their regime.
 
     Normalising comes first: a mean of raw values would mix flights in different conditions.
     """
-    return smoothed(scale_by_regime(readings, channels, fit_on), suffixed(channels, "norm"), size, keep=["regime"])
+    return smoothed(scale_by_regime(readings, channels), suffixed(channels, "norm"), size, keep=["regime"])
 
 
 def latest_means(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW) -> DataFrame:
@@ -74,7 +77,7 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return materialise(df.where(all_present(features)))
 
 
-def scaled_rows(df: DataFrame, features: Sequence[str], constant: float = 0.0) -> DataFrame:
-    """The rows that have every feature, with those features min-max scaled per fleet."""
+def scaled_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The rows that have every feature, with those features min-max scaled per fleet; constants become 0."""
     complete = complete_rows(df, features)
-    return Ranges(complete, features, noise=ROUNDING_NOISE).scale(complete, constant)
+    return Ranges(complete, features, noise=ROUNDING_NOISE).scale(complete)

@@ -14,13 +14,14 @@ CARDINALITY_BITS = 14
 
 
 def column_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str], name: str, **stats: str) -> DataFrame:
-    """One row per group and column. Each of ``stats`` is an aggregate in which ``{c}`` is the column.
+    """One row per group and column, whose name is put in ``name``. ``stats`` are aggregates of ``value``.
 
-    All columns are aggregated side by side, and only the small result is turned into long form.
+    The values are unpivoted and aggregated in one task, so their long form is never shuffled. A
+    hundred aggregates side by side would be too many for code generation and three times slower.
     """
-    fields = ", ".join(f"{sql} AS {alias}" for alias, sql in stats.items())
-    rows = array_of(f"struct('{column}' AS {name}, {fields.format(c=column)})" for column in columns)
-    return df.groupBy(*by).agg(F.expr(f"{rows} AS _rows")).selectExpr(*by, "inline(_rows)")
+    values = df.selectExpr("*", f"posexplode({array_of(columns)}) AS (_column, value)")
+    totals = values.groupBy(*by, "_column").agg(*(F.expr(f"{sql} AS {alias}") for alias, sql in stats.items()))
+    return totals.selectExpr(*by, f"{array_of(map(repr, columns))}[_column] AS {name}", *stats)
 
 
 def with_nominal_regime(readings: DataFrame) -> DataFrame:
@@ -38,17 +39,17 @@ def screen_channels(readings: DataFrame, channels: Sequence[str], tolerance: flo
         channels,
         ["dataset"],
         "channel",
-        n_values="sum({c}.n)",
-        n_null="sum(n_readings) - sum({c}.n)",
-        min_value="min({c}.low)",
-        max_value="max({c}.high)",
+        n_values="sum(value.n)",
+        n_null="sum(n_readings) - sum(value.n)",
+        min_value="min(value.low)",
+        max_value="max(value.high)",
     )
     return ranges.withColumn("flat", F.expr(f"max_value - min_value <= {tolerance}D"))
 
 
 def screen_by_regime(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Per fleet and sensor, its range overall and within one ``regime``, and a verdict on the two."""
-    regimes = column_stats(readings, sensors, ["dataset", "regime"], "sensor", low="min({c})", high="max({c})")
+    regimes = column_stats(readings, sensors, ["dataset", "regime"], "sensor", low="min(value)", high="max(value)")
     verdict = """CASE WHEN n_regimes = 0 THEN 'empty'
                       WHEN overall_range = 0 THEN 'flat'
                       WHEN widest_range = 0 THEN 'regime_only'
@@ -72,15 +73,15 @@ def wear_signal(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
     and one pass is enough.
     """
     regimes = column_stats(
-        labelled.selectExpr("dataset", "regime", "rul", *(f"if(regime IS NULL, NULL, {c}) AS {c}" for c in sensors)),
+        labelled.selectExpr("dataset", "regime", "rul", *(f"if(regime IS NULL, NULL, {s}) AS {s}" for s in sensors)),
         sensors,
         ["dataset", "regime"],
         "sensor",
-        n="count({c})",
-        variance="if(min({c}) < max({c}), var_pop({c}), 0D)",
-        covariance="covar_pop({c}, rul)",
-        rul_sum="sum(if({c} IS NULL, 0, rul))",
-        rul_squares="sum(if({c} IS NULL, 0, rul * rul))",
+        n="count(value)",
+        variance="if(min(value) < max(value), var_pop(value), 0D)",
+        covariance="covar_pop(value, rul)",
+        rul_sum="sum(if(value IS NULL, 0, rul))",
+        rul_squares="sum(if(value IS NULL, 0, rul * rul))",
     )
     pooled = regimes.groupBy("dataset", "sensor").agg(
         F.expr("sum(n) AS n_values"),
@@ -101,20 +102,20 @@ def wear_signal(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
 def bin_edges(readings: DataFrame, sensors: Sequence[str], bins: int = 32) -> DataFrame:
     """Approximate inner edges of equally filled bins, per fleet and sensor, from distinct readings."""
     shares = array_of(f"{edge / bins}D" for edge in range(1, bins))
-    quantiles = f"percentile_approx({{c}}, {shares}, {QUANTILE_ACCURACY})"
-    sketched = column_stats(readings, sensors, ["dataset"], "sensor", n_values="count({c})", edges=quantiles)
+    quantiles = f"percentile_approx(value, {shares}, {QUANTILE_ACCURACY})"
+    sketched = column_stats(readings, sensors, ["dataset"], "sensor", n_values="count(value)", edges=quantiles)
     edges = sketched.selectExpr("dataset", "sensor", "n_values", "posexplode(edges) AS (edge, value)")
     return edges.selectExpr("dataset", "sensor", "edge + 1 AS edge", "n_values", "value")
 
 
 def cardinalities(readings: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Estimated number of different values per fleet and sensor, and exactly whether there are several."""
-    sketch = f"hll_sketch_agg(if({{c}} IS NULL, NULL, xxhash64({{c}})), {CARDINALITY_BITS})"
+    sketch = f"hll_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), {CARDINALITY_BITS})"
     return column_stats(
         readings,
         sensors,
         ["dataset"],
         "sensor",
         n_distinct=f"hll_sketch_estimate({sketch})",
-        varies="coalesce(min({c}) < max({c}), false)",
+        varies="coalesce(min(value) < max(value), false)",
     )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetlife.functions.life import position
 from fleetlife.functions.scalar import random_fraction, random_rank
-from fleetlife.operators.joins import Lookup, distinct_units
+from fleetlife.operators.joins import Lookup
 from fleetlife.operators.ranking import with_running_total
+from fleetlife.operators.selection import distinct_units
 from fleetlife.operators.trajectories import along_life, unit_lives
 from fleetlife.schema import READING, SEED, SEQUENCE_LENGTH, UNIT
 

@@ -97,8 +97,8 @@ def in_segments(readings: DataFrame, reach: int, panel: Panel = FLEET) -> DataFr
         *readings.columns,
         "_segment",
         "_life",
-        "_segment != _home AS _borrowed",
-        f"lag({panel.time}) OVER ({window}) <=> {panel.time} AS _repeat",
+        "NOT (_segment <=> _home) AS _borrowed",
+        f"coalesce(lag({panel.time}) OVER ({window}) = {panel.time}, false) AS _repeat",
     ).where("NOT _repeat")
     return distinct.selectExpr(
         *readings.columns,

@@ -8,6 +8,7 @@ from fleetlife.operators.forecasts import FORECASTS
 from fleetlife.operators.metrics import TIE_DECIMALS, leaderboard, regression_metrics, versus_baseline
 from fleetlife.operators.ranking import top_rows
 from fleetlife.operators.screening import QUANTILE_ACCURACY
+from fleetlife.operators.selection import distinct_readings
 from fleetlife.schema import RUL_CAP
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace
@@ -17,7 +18,7 @@ STAGE_CYCLES = 25
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error metrics of every registered run, and how many of its forecasts could not be scored."""
-    distinct = _labelled(spark, data_dir).dropDuplicates(list(FORECASTS.key))
+    distinct = distinct_readings(_labelled(spark, data_dir), FORECASTS)
     metrics = regression_metrics(distinct, ["run_id"])
     return (
         read_table(spark, data_dir, "model_runs")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators import census, charts, screening
 from fleetlife.operators.screening import with_nominal_regime
+from fleetlife.operators.selection import distinct_readings
 from fleetlife.operators.trajectories import with_rul
 from fleetlife.schema import CHANNELS, KEPT_SENSORS, READING, SENSORS
 from fleetlife.sources.tables import read_table
@@ -70,7 +71,7 @@ def rank_sensors_by_wear_signal(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_sensor_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched edges of 32 equally filled bins per kept sensor: where tree models can split."""
-    return screening.bin_edges(read_table(spark, data_dir, "telemetry").dropDuplicates(list(READING)), KEPT_SENSORS)
+    return screening.bin_edges(distinct_readings(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
 
 
 def approx_sensor_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

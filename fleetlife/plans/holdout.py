@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.operators import splits
 from fleetlife.operators.joins import for_units, without_units
+from fleetlife.operators.selection import distinct_readings
 from fleetlife.operators.trajectories import unit_lives, with_rul
 from fleetlife.schema import READING, UNIT
 from fleetlife.sources.tables import read_table
@@ -13,7 +14,7 @@ from fleetlife.sources.workspace import Workspace
 def split_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw a fifth of the readings for testing, and store both sides with their sizes."""
     workspace = Workspace(spark, output)
-    readings = read_table(spark, data_dir, "telemetry").dropDuplicates(list(READING))
+    readings = distinct_readings(read_table(spark, data_dir, "telemetry"))
     written = workspace.write(splits.with_row_split(readings), "readings", ["dataset", "split"])
     workspace.write(splits.split_sizes(written), "split_sizes")
     return written.select(*READING, "split")
@@ -24,7 +25,7 @@ def split_units(spark: SparkSession, data_dir: str, output: str | None = None) -
     workspace = Workspace(spark, output)
     readings = read_table(spark, data_dir, "telemetry")
     units = workspace.write(splits.draw_units(unit_lives(readings).select(*UNIT, "n_readings")), "units")
-    sided = splits.with_listed_split(readings.dropDuplicates(list(READING)), units.where("split = 'test'"))
+    sided = splits.with_listed_split(distinct_readings(readings), units.where("split = 'test'"))
     workspace.write(sided, "readings", ["dataset", "split"])
     return units
 
@@ -33,8 +34,8 @@ def reserved_unit_readings(spark: SparkSession, data_dir: str, output: str | Non
     """Store the readings of reserved engines apart from all others, and return the reserved ones."""
     workspace = Workspace(spark, output)
     readings, reserved = read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "reserved_units")
-    workspace.write(without_units(readings, reserved).dropDuplicates(list(READING)), "other_readings")
-    return workspace.write(for_units(readings, reserved).dropDuplicates(list(READING)), "reserved_readings")
+    workspace.write(distinct_readings(without_units(readings, reserved)), "other_readings")
+    return workspace.write(distinct_readings(for_units(readings, reserved)), "reserved_readings")
 
 
 def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:

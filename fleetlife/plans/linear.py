@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.scalar import all_present
 from fleetlife.models.learners import Logistic, fit
 from fleetlife.models.linear import fit_linear, fit_linear_without_fold
 from fleetlife.operators import recipes
@@ -11,29 +10,28 @@ from fleetlife.operators.joins import Lookup, for_units, without_units
 from fleetlife.operators.metrics import regression_metrics
 from fleetlife.operators.recipes import SMOOTHED
 from fleetlife.operators.splits import with_listed_split
-from fleetlife.operators.trajectories import with_rul
 from fleetlife.schema import KEPT_SENSORS, READING
 from fleetlife.sources.tables import read_table
-from fleetlife.sources.workspace import Workspace
+from fleetlife.sources.workspace import Workspace, materialise
 
 
 def fit_linear_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each fleet's coefficients for the scaled kept sensors, stored with the ranges that they presume."""
-    models = fit_linear(_labelled_sensors(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
+    models = fit_linear(recipes.unsmoothed(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
     return Workspace(spark, output).write(models.terms(), "linear_terms").drop("min_value", "max_value")
 
 
 def score_reserved_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted remaining life of the reserved engines, by a model that never saw them."""
     readings, reserved = read_table(spark, data_dir, "telemetry"), read_table(spark, data_dir, "reserved_units")
-    models = fit_linear(_labelled_sensors(without_units(readings, reserved)), KEPT_SENSORS)
-    return models.score(_labelled_sensors(for_units(readings, reserved))).select(*READING, "rul", "prediction")
+    models = fit_linear(recipes.unsmoothed(without_units(readings, reserved)), KEPT_SENSORS)
+    return models.score(recipes.unsmoothed(for_units(readings, reserved))).select(*READING, "rul", "prediction")
 
 
 def cross_validate_by_unit(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """The linear model's error on unseen engines, fold by fold. Every engine lies in exactly one fold."""
-    labelled = _labelled_sensors(read_table(spark, data_dir, "telemetry"))
-    rows = recipes.complete_rows(labelled.withColumn("fold", F.expr(f"int(pmod(unit_id, {folds}))")), KEPT_SENSORS)
+    labelled = recipes.unsmoothed(read_table(spark, data_dir, "telemetry"))
+    rows = materialise(labelled.withColumn("fold", F.expr(f"int(pmod(unit_id, {folds}))")))
     metrics = regression_metrics(fit_linear_without_fold(rows, KEPT_SENSORS, folds).score(rows), ["dataset", "fold"])
     return metrics.withColumn("n_test", F.expr("n_scored + n_skipped")).selectExpr(
         "dataset", "fold", "sum(n_test) OVER (PARTITION BY dataset) - n_test AS n_train", "n_test", "rmse", "mae", "r2"
@@ -53,7 +51,3 @@ def classify_near_failure(spark: SparkSession, data_dir: str, horizon: int = 30)
     models = fit(Logistic(), Lookup(outcomes.where("has_both"), ["dataset"]).join(train, "semi"), SMOOTHED, "outcome")
     scored = models.score(rows.where("split = 'test'"))
     return scored.selectExpr(*READING, "outcome = 1 AS near_failure", "prediction AS probability")
-
-
-def _labelled_sensors(readings: DataFrame) -> DataFrame:
-    return with_rul(readings.select(*READING, *KEPT_SENSORS)).where(all_present(KEPT_SENSORS))

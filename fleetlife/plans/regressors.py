@@ -1,7 +1,6 @@
 """Jobs that train, tune and compare tree ensembles for every fleet.
 
-Unless a job says otherwise it tests on a random fifth of the rows. That flatters the models, since
-neighbouring flights of one engine fall on both sides; ``measure_split_leakage`` shows by how much.
+By default they test on a random fifth of the rows; ``Protocol.UNITS`` tests on unseen engines.
 """
 
 from collections.abc import Sequence
@@ -16,68 +15,106 @@ from fleetlife.functions.scalar import all_present
 from fleetlife.models.experiments import Experiment, Run
 from fleetlife.models.fleets import FleetModels
 from fleetlife.models.learners import Boosted, Forest, Linear, fit
+from fleetlife.models.protocols import Protocol
 from fleetlife.models.regimes import with_regime
 from fleetlife.operators import feed, recipes
-from fleetlife.operators.joins import distinct_units
 from fleetlife.operators.metrics import stack, with_best
 from fleetlife.operators.recipes import BY_REGIME, SMOOTHED, WITH_SETTINGS
-from fleetlife.operators.scaling import MIDPOINT, ROUNDING_NOISE, Ranges
-from fleetlife.operators.splits import unit_overlap, with_row_split, with_unit_split
-from fleetlife.operators.trajectories import along_life, with_rul
+from fleetlife.operators.scaling import MIDPOINT, scale_by_regime
+from fleetlife.operators.selection import distinct_units
+from fleetlife.operators.splits import unit_overlap
+from fleetlife.operators.trajectories import along_life
 from fleetlife.schema import KEPT_SENSORS, READING, SETTINGS, UNIT, suffixed
 from fleetlife.sources.tables import read_table
-from fleetlife.sources.workspace import Workspace
+from fleetlife.sources.workspace import Workspace, materialise
 
 # The tuning grid: tree depths and numbers of trees.
-GRID_DEPTHS = (3, 5)
-GRID_TREES = (50, 100)
+GRID = tuple(Boosted(depth, trees) for depth, trees in product((3, 5), (50, 100)))
 
-UNTUNED = Boosted(depth=5)
+# Boosted trees before and after tuning.
+UNTUNED = Boosted(depth=5, trees=100)
+TUNED = Boosted(depth=3, trees=100)
 
+RECIPES = {"smoothed": SMOOTHED, "settings": WITH_SETTINGS, "regime": BY_REGIME}
 
-def compare_regressors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def compare_regressors(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    boosted: Boosted = UNTUNED,
+) -> DataFrame:
     """Test errors of a linear model, boosted trees and a random forest on the unsmoothed sensors."""
-    learners = {"linear": Linear(), "boosted": UNTUNED, "forest": Forest()}
+    table = protocol.prepare(recipes.unsmoothed(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
+    learners = {"linear": Linear(), "boosted": boosted, "forest": Forest()}
     runs = [Run(learner, KEPT_SENSORS, {"model": name}) for name, learner in learners.items()]
-    return Experiment.fit(Workspace(spark, output), _unsmoothed(spark, data_dir), runs).evaluate()
+    return Experiment.fit(Workspace(spark, output), table, runs).evaluate()
 
 
-def compare_label_caps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compare_label_caps(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    boosted: Boosted = UNTUNED,
+) -> DataFrame:
     """Test errors with and without the label cap, which spares models from dating engines that show no wear."""
     readings = read_table(spark, data_dir, "telemetry").select(*READING, *KEPT_SENSORS)
     labelled = along_life(readings, remaining_life(None, "uncapped"), remaining_life(name="capped"))
-    labels, learners = ["uncapped", "capped"], {"linear": Linear(), "boosted": UNTUNED}
+    labels, learners = ["uncapped", "capped"], {"linear": Linear(), "boosted": boosted}
     runs = [
         Run(learners[name], KEPT_SENSORS, {"label": label, "model": name}, label)
         for label, name in product(labels, learners)
     ]
-    experiment = Experiment.fit(Workspace(spark, output), model_input(labelled, KEPT_SENSORS), runs)
+    experiment = Experiment.fit(Workspace(spark, output), protocol.prepare(labelled, KEPT_SENSORS), runs)
     highest = experiment.table.groupBy("dataset").agg(*(F.max(label).alias(label) for label in labels))
     metrics = experiment.evaluate().join(highest.unpivot("dataset", labels, "label", "max_label"), ["dataset", "label"])
     return metrics.select("dataset", "label", "model", "max_label", "n_rows", "n_test", "rmse", "mae", "r2")
 
 
-def compare_smoothing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compare_smoothing(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    boosted: Boosted = TUNED,
+) -> DataFrame:
     """Test errors of boosted trees on raw sensors and on their ten-flight means, over the same rows."""
     both = recipes.smoothed(read_table(spark, data_dir, "telemetry"), keep=KEPT_SENSORS)
-    runs = [Run(Boosted(), KEPT_SENSORS, {"features": "raw"}), Run(Boosted(), SMOOTHED, {"features": "smoothed"})]
-    return Experiment.fit(Workspace(spark, output), model_input(both, KEPT_SENSORS + SMOOTHED), runs).evaluate()
+    runs = [Run(boosted, KEPT_SENSORS, {"features": "raw"}), Run(boosted, SMOOTHED, {"features": "smoothed"})]
+    return Experiment.fit(Workspace(spark, output), protocol.prepare(both, KEPT_SENSORS + SMOOTHED), runs).evaluate()
+
+
+def compare_recipes_on_unseen_units(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosted: Boosted = TUNED
+) -> DataFrame:
+    """Test errors of the three feature recipes on engines that shaped neither clusters, ranges nor trees."""
+    return evaluate_recipes(Workspace(spark, output), read_table(spark, data_dir, "telemetry"), Protocol.UNITS, boosted)
 
 
 def tune_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    depths: Sequence[int] = GRID_DEPTHS,
-    trees: Sequence[int] = GRID_TREES,
+    protocol: Protocol = Protocol.ROWS,
+    grid: Sequence[Boosted] = GRID,
 ) -> DataFrame:
-    """Test errors over a grid of depths and ensemble sizes. Each fleet's winner is stored in ``best_models``."""
+    """Errors over a grid of depths and ensemble sizes, and each fleet's best setting.
+
+    The winners are stored in ``best_models``, and the scaling that they presume in ``sensor_ranges``.
+    Under ``Protocol.UNITS`` the test engines stay out altogether, and a fifth of the others pick the winner.
+    """
     workspace = Workspace(spark, output)
+    labelled = recipes.unsmoothed(read_table(spark, data_dir, "telemetry"))
+    sided = protocol.split(materialise(protocol.visible(protocol.split(labelled)).drop("split")))
+    ranges = protocol.ranges(sided, KEPT_SENSORS)
+    workspace.write(ranges.as_rows(), "sensor_ranges")
     runs = [
-        Run(Boosted(depth, size), KEPT_SENSORS, {"run_index": index, "max_depth": depth, "max_iter": size})
-        for index, (depth, size) in enumerate(product(depths, trees), start=1)
+        Run(learner, KEPT_SENSORS, {"run_index": index, "max_depth": learner.depth, "max_iter": learner.trees})
+        for index, learner in enumerate(grid, start=1)
     ]
-    experiment = Experiment.fit(workspace, _unsmoothed(spark, data_dir), runs)
+    experiment = Experiment.fit(workspace, ranges.scale(sided, MIDPOINT), runs)
     metrics = workspace.write(with_best(experiment.evaluate(), ["dataset"], "run_index"), "metrics")
     winners = metrics.where("is_best AND n_test < n_rows").select("dataset", "run_index").collect()
     best = {dataset: experiment.models[runs[index - 1]].models[dataset] for dataset, index in winners}
@@ -85,17 +122,15 @@ def tune_boosted_trees(
     return metrics
 
 
-def measure_split_leakage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Test errors of the same boosted trees under a split by rows and under a split by whole engines.
-
-    The second protocol also learns its scaling from the training engines alone.
-    """
-    means = recipes.complete_rows(recipes.smoothed(read_table(spark, data_dir, "telemetry")), SMOOTHED)
-    sided = with_unit_split(with_row_split(means, name="rows_split"), name="units_split")
-    table, runs = sided, []
-    for protocol, known in {"rows": sided, "units": sided.where("units_split = 'train'")}.items():
-        table = Ranges(known, SMOOTHED, noise=ROUNDING_NOISE).scale(table, MIDPOINT, f"_{protocol}")
-        runs.append(Run(Boosted(), suffixed(SMOOTHED, protocol), {"protocol": protocol}, split=f"{protocol}_split"))
+def measure_split_leakage(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosted: Boosted = TUNED
+) -> DataFrame:
+    """Test errors of the same boosted trees under both protocols, with the engines that their sides share."""
+    table, runs = recipes.complete_rows(recipes.smoothed(read_table(spark, data_dir, "telemetry")), SMOOTHED), []
+    for protocol in Protocol:
+        split = f"{protocol}_split"
+        table = protocol.scale(protocol.split(table, split), SMOOTHED, split, f"_{protocol}")
+        runs.append(Run(boosted, suffixed(SMOOTHED, protocol), {"protocol": protocol.value}, split=split))
     experiment = Experiment.fit(Workspace(spark, output), table, runs)
     overlap = stack(run.tagged(unit_overlap(experiment.table, run.split)) for run in runs)
     counts = ["n_rows", "n_units", "n_test", "n_test_units", "n_shared_units"]
@@ -103,42 +138,70 @@ def measure_split_leakage(spark: SparkSession, data_dir: str, output: str | None
     return metrics.select("dataset", "protocol", *counts, "rmse", "mae", "r2")
 
 
-def predict_from_smoothed_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_from_smoothed_sensors(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    boosted: Boosted = TUNED,
+) -> DataFrame:
     """Remaining life of every reading, by boosted trees on the kept sensors' ten-flight means."""
-    table = model_input(recipes.smoothed(read_table(spark, data_dir, "telemetry")), SMOOTHED)
-    return _predict_all(Workspace(spark, output), table, Run(Boosted(), SMOOTHED))
+    table = protocol.prepare(recipes.smoothed(read_table(spark, data_dir, "telemetry")), SMOOTHED)
+    return _predict_all(Workspace(spark, output), table, Run(boosted, SMOOTHED))
 
 
-def predict_from_settings_and_sensors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_from_settings_and_sensors(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    boosted: Boosted = TUNED,
+) -> DataFrame:
     """Remaining life of every reading, by boosted trees that also see the smoothed settings."""
     means = recipes.smoothed(read_table(spark, data_dir, "telemetry"), SETTINGS + KEPT_SENSORS)
-    return _predict_all(Workspace(spark, output), model_input(means, WITH_SETTINGS), Run(Boosted(), WITH_SETTINGS))
+    return _predict_all(Workspace(spark, output), protocol.prepare(means, WITH_SETTINGS), Run(boosted, WITH_SETTINGS))
 
 
-def predict_from_regime_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_from_regime_features(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    boosted: Boosted = TUNED,
+) -> DataFrame:
     """Remaining life of every reading with settings, by boosted trees on sensors normalised per cluster.
 
     A reading without settings has no regime and stays out of the windows, but still counts for labels.
     """
     readings = read_table(spark, data_dir, "telemetry")
-    placed = with_regime(readings.where(all_present(SETTINGS)))
-    features = recipes.relabelled(recipes.regime_smoothed(placed), readings).where(all_present(BY_REGIME))
-    return _predict_all(Workspace(spark, output), with_row_split(features), Run(Boosted(), BY_REGIME))
+    normalised = _normalised(protocol.split(readings.where(all_present(SETTINGS))), protocol)
+    means = recipes.smoothed(normalised, suffixed(KEPT_SENSORS, "norm"), keep=["split"])
+    table = recipes.relabelled(means, readings).where(all_present(BY_REGIME))
+    return _predict_all(Workspace(spark, output), table, Run(boosted, BY_REGIME))
 
 
-def predict_with_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def predict_with_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    protocol: Protocol = Protocol.ROWS,
+    forest: Forest = Forest(),
+) -> DataFrame:
     """Remaining life of every reading, by a random forest on the unsmoothed sensors."""
-    return _predict_all(Workspace(spark, output), _unsmoothed(spark, data_dir), Run(Forest(), KEPT_SENSORS))
+    table = protocol.prepare(recipes.unsmoothed(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
+    return _predict_all(Workspace(spark, output), table, Run(forest, KEPT_SENSORS))
 
 
-def forecast_units_in_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def forecast_units_in_service(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosted: Boosted = TUNED
+) -> DataFrame:
     """Flights left for each engine in service as of its latest reading, by stored models of the archive.
 
     ``failed`` tells whether a workshop has reported the engine, as a check on the forecast.
     """
     workspace = Workspace(spark, output)
     archive = workspace.write(recipes.smoothed(read_table(spark, data_dir, "telemetry")), "model_input", ["dataset"])
-    fit(Boosted(), archive, SMOOTHED).save(spark, workspace.path("models"))
+    fit(boosted, archive, SMOOTHED).save(spark, workspace.path("models"))
     models = FleetModels.load(spark, workspace.path("models"), GBTRegressionModel)
 
     messages = read_table(spark, data_dir, "service_feed").where(F.col("dataset").isin(list(models.models)))
@@ -149,13 +212,22 @@ def forecast_units_in_service(spark: SparkSession, data_dir: str, output: str |
     return workspace.write(forecast, "forecasts")
 
 
-def model_input(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The rows that have every feature, scaled per fleet and split at random by row."""
-    return with_row_split(recipes.scaled_rows(labelled, features, MIDPOINT))
+def evaluate_recipes(workspace: Workspace, readings: DataFrame, protocol: Protocol, boosted: Boosted) -> DataFrame:
+    """Test errors of boosted trees for three ways to treat operating conditions: ignore, show or normalise.
+
+    One shuffle computes the features of all three, and all use the same rows and split.
+    """
+    normalised = _normalised(protocol.split(readings), protocol)
+    means = recipes.smoothed(normalised, SETTINGS + KEPT_SENSORS + suffixed(KEPT_SENSORS, "norm"), keep=["split"])
+    table = protocol.scale(recipes.complete_rows(means, WITH_SETTINGS + BY_REGIME), WITH_SETTINGS)
+    runs = [Run(boosted, features, {"recipe": recipe}) for recipe, features in RECIPES.items()]
+    return Experiment.fit(workspace, table, runs).evaluate()
 
 
-def _unsmoothed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_input(with_rul(read_table(spark, data_dir, "telemetry").select(*READING, *KEPT_SENSORS)), KEPT_SENSORS)
+def _normalised(sided: DataFrame, protocol: Protocol) -> DataFrame:
+    """Add the kept sensors normalised within clusters of the settings."""
+    placed = with_regime(sided, fit_on=protocol.visible(sided))
+    return scale_by_regime(placed, KEPT_SENSORS, fit_on=protocol.visible(placed))
 
 
 def _predict_all(workspace: Workspace, table: DataFrame, run: Run) -> DataFrame:

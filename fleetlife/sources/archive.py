@@ -50,14 +50,17 @@ class Archive:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows for the readings named in ``keys``. Only their shards are scanned."""
         self._finish_swap()
-        return self._read_shards(keys).join(keys, list(READING), "semi").select(*self.columns)
+        wanted = Lookup(keys.select(*READING), READING)
+        return wanted.join(self._read_shards(wanted.table), "semi").select(*self.columns)
 
     def upsert(self, changes: DataFrame) -> None:
-        """Replace or add rows by their key. ``changes`` is read several times, so it should be stored."""
+        """Replace or add rows by their key. ``changes`` is read twice, so it should be stored."""
         self._finish_swap()
-        kept = self._read_shards(changes).join(changes, list(READING), "anti")
-        merged = kept.select(*self.columns).unionByName(changes.select(*self.columns))
-        self.workspace.write(_sharded(merged), self._journal, PARTITIONS)
+        replaced = Lookup(changes.select(*READING), READING)
+        kept = replaced.join(self._read_shards(replaced.table), "anti")
+        # A broadcast leaves the kept rows gathered by folder, as they were read.
+        kept = kept if replaced.is_small else _sharded(kept)
+        self.workspace.write(kept.unionByName(_sharded(changes.select(*self.columns))), self._journal, PARTITIONS)
         self._mark(b"swapping")
         self._finish_swap()
 

@@ -62,11 +62,11 @@ def running_ranges(messages: DataFrame) -> DataFrame:
         CHANNELS,
         ["dataset"],
         "channel",
-        n_values="count({c})",
-        n_faulty="count(*) - count({c})",
-        min_value="min({c})",
-        max_value="max({c})",
-        flat="min({c}) = max({c})",
+        n_values="count(value)",
+        n_faulty="count(*) - count(value)",
+        min_value="min(value)",
+        max_value="max(value)",
+        flat="min(value) = max(value)",
     )
 
 

@@ -98,9 +98,9 @@ def log_lines(draw):
     good = as_line(reading(draw, "FD001", 8, 1))
     fields = good.split()
     # Lines damaged on purpose, one flaw each.
-    damaged = ["", " \t ", "unit cycle", " ".join(fields[:25]), ";".join(fields), " ".join(fields), "7" * 20_000]
-    damaged += [f"{key} {' '.join(fields[1:])}" for key in ("-8", "8.0", "８", "1" * 19, "﻿8")]
-    bad_numbers = ("NaN", "1e999", "41,7", "3.5d", ".", "1e", "0x10", "Infinity", "9" * 400, "1.5\u0085", "1.5 ")
+    damaged = ["", " \t ", "unit cycle", " ".join(fields[:25]), ";".join(fields), "\N{NO-BREAK SPACE}".join(fields), "7" * 20_000]
+    damaged += [f"{key} {' '.join(fields[1:])}" for key in ("-8", "8.0", "\N{FULLWIDTH DIGIT EIGHT}", "1" * 19, "\N{BYTE ORDER MARK}8")]
+    bad_numbers = ("NaN", "1e999", "41,7", "3.5d", ".", "1e", "0x10", "Infinity", "9" * 400, "1.5\u0085", "1.5\N{LINE SEPARATOR}")
     damaged += [f"{' '.join(fields[:25])} {number}" for number in bad_numbers]
     unusual = [f"\t008  0{cycle}\t{' '.join(fields[2:25])} {end}" for cycle, end in enumerate(("+.5", "5. ", "1E-999 x", "2e3"))]
     unusual.append(f"8 9 {' '.join(fields[2:25])} {'9' * 200}")
@@ -113,7 +113,7 @@ def log_lines(draw):
         (2, "train_FD001.txt"): [*lines("FD001", 1, range(155, 165)), *lines("FD001", 1, range(158, 162))],
         (10, "train_FD001.txt"): lines("FD001", 2, range(1015, 1030)) + lines("FD001", 1, [160]),
         (2, "train_FD002.txt"): lines("FD002", 1, [3]) + lines("FD002", 900_000, range(1, 45)),
-        (3, "train_FD003.txt"): ["﻿" + good, ""],
+        (3, "train_FD003.txt"): ["\N{BYTE ORDER MARK}" + good, ""],
         (1, "train_FD005.txt"): [good],
         (1, "train_FD001.txt.bak"): [good],
         (1, "old/train_FD001.txt"): [good],

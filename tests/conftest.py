@@ -32,11 +32,36 @@ def awkward_dir(tmp_path_factory):
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["awkward_dir", "data_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(key, value):
+        previous[key] = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcasts(configure):
+    """Make every table count as too large to broadcast."""
+    configure(BROADCAST_SETTING, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every lookup table count as too large to broadcast."""
-    spark.conf.set(BROADCAST_SETTING, "0")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset(BROADCAST_SETTING)
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def uncoalesced(configure):
+    """Keep small shuffles spread over several partitions."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -1,5 +1,8 @@
-"""Comparison of Spark results with DuckDB statements and with each other."""
+"""Comparing results, reading plans and interrupting jobs."""
 
+import io
+from contextlib import redirect_stdout
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -33,12 +36,42 @@ def assert_matches_sql(df, data_dir, statement, tolerance=1e-9):
     assert_same_table(df.toArrow(), run_sql(data_dir, statement), tolerance)
 
 
+def assert_metrics_describe(metrics, predictions_folder, by, where="true"):
+    """A pandas table of metrics gives the errors of the stored predictions."""
+    stored = duckdb.sql(f"""
+        SELECT {", ".join(by)}, sqrt(avg((prediction - rul) ^ 2)) AS rmse, avg(abs(prediction - rul)) AS mae
+        FROM read_parquet('{predictions_folder}/*/*.parquet') WHERE {where} GROUP BY ALL""")
+    assert_same_table(pa.Table.from_pandas(metrics[[*by, "rmse", "mae"]], preserve_index=False), stored.to_arrow_table())
+
+
 def rows(df, *columns):
     """The rows of a small DataFrame as sorted tuples, nulls first."""
     picked = df.select(*columns) if columns else df
     return sorted(map(tuple, picked.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch, owner, method, number):
+    """Make one call of a method, counted from 1, raise ``Stopped`` instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == number:
+            raise Stopped
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, stopping)
+
+
 def _assert_same_values(actual, expected, name, tolerance):
     assert actual.is_null().equals(expected.is_null()), f"nulls of {name} differ"
     if pa.types.is_list(actual.type):
