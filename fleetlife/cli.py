@@ -7,7 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fleetlife.models.protocols import Protocol
-from fleetlife.plans import clustering, evaluation, explore, features, holdout, ingest, linear, recurrent, regressors, studies
+from fleetlife.plans import (
+    clustering,
+    evaluation,
+    explore,
+    features,
+    holdout,
+    ingest,
+    linear,
+    recurrent,
+    regressors,
+    studies,
+)
 from fleetlife.session import get_session
 from fleetlife.sources.workspace import Workspace
 from fleetlife.streaming import landing, monitors, tables
@@ -86,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--data", required=True, help="folder of the tables")
     job.add_argument("--output", help="folder for the job's own tables and for its result")
 
-    names = commands.add_parser("study", help="run a whole study on log files").add_subparsers(dest="name", required=True)
+    whole_study = commands.add_parser("study", help="run a whole study on log files")
+    names = whole_study.add_subparsers(dest="name", required=True)
     for name, run in STUDIES.items():
         study = names.add_parser(name, help=_summary(run))
         study.add_argument("--input", required=True, help="folder of the log files")

@@ -55,14 +55,16 @@ def rolling_std(columns: Iterable[str], size: int = WINDOW) -> list[LifeColumn]:
 
 def deltas(columns: Iterable[str], lag: int = 1) -> list[LifeColumn]:
     """``<column>_delta``: change since the row ``lag`` places earlier."""
-    return [LifeColumn(f"{column}_delta", f"{column} - lag({column}, {lag}) OVER ({{life}})", lag) for column in columns]
+    return [
+        LifeColumn(f"{column}_delta", f"{column} - lag({column}, {lag}) OVER ({{life}})", lag) for column in columns
+    ]
 
 
 def mean_deltas(columns: Iterable[str], size: int = WINDOW) -> list[LifeColumn]:
     """``<column>_mean_delta``: change of the rolling mean since the previous row."""
     return [
-        LifeColumn(f"{column}_mean_delta", f"avg({column}) {_frame(size - 1, 0)} - avg({column}) {_frame(size, 1)}", size)
-        for column in columns
+        LifeColumn(f"{c}_mean_delta", f"avg({c}) {_frame(size - 1, 0)} - avg({c}) {_frame(size, 1)}", size)
+        for c in columns
     ]
 
 
@@ -74,7 +76,8 @@ def preceding(column: str, length: int, name: str) -> list[LifeColumn]:
 def _rolling(aggregate: str, columns: Iterable[str], suffix: str, size: int) -> list[LifeColumn]:
     if size < 1:
         raise ValueError(f"a rolling window needs at least one row, got {size}")
-    return [LifeColumn(f"{column}_{suffix}", f"{aggregate}({column}) {_frame(size - 1, 0)}", size - 1) for column in columns]
+    reach = size - 1
+    return [LifeColumn(f"{column}_{suffix}", f"{aggregate}({column}) {_frame(reach, 0)}", reach) for column in columns]
 
 
 def _frame(oldest: int, newest: int) -> str:

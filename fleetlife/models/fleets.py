@@ -68,7 +68,7 @@ class FleetModels:
         """Add the unclipped ``prediction``; null where a feature is, or where the fleet has no model."""
         scorable = F.col("dataset").isin(list(self.models)) & F.expr(all_present(["dataset", *self.features]))
         vectors = assemble(df.where(scorable), self.features)
-        scored = [model.transform(for_fleet(vectors, dataset)).drop("features") for dataset, model in self.models.items()]
+        scored = [model.transform(for_fleet(vectors, name)).drop("features") for name, model in self.models.items()]
         return stack([df.where(~scorable).withColumn("prediction", F.expr("double(NULL)")), *scored])
 
     def save(self, spark: SparkSession, folder: str) -> None:

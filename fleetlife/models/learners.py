@@ -45,16 +45,16 @@ class Forest:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression on a label of 0 or 1; its prediction is the probability of 1.
+    """Logistic regression on scaled features and a label of 0 or 1; its prediction is the probability of 1.
 
     Reweighted least squares copes with nearly collinear sensors, on which gradient methods stall.
     The slight penalty keeps coefficients finite where the classes separate completely.
     """
 
-    penalty: float = 1e-6
+    penalty: float = 1e-9
 
     def estimator(self, label: str) -> Estimator:
-        return GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=self.penalty)
+        return GeneralizedLinearRegression(labelCol=label, family="binomial", regParam=self.penalty, tol=1e-2)
 
 
 type Learner = Linear | Boosted | Forest | Logistic
@@ -100,7 +100,8 @@ def fit_all(
 def _longest_like(learner: Learner, learners: Sequence[Learner]) -> Learner:
     if not isinstance(learner, Boosted):
         return learner
-    alike = [other for other in learners if isinstance(other, Boosted) and replace(other, trees=learner.trees) == learner]
+    ensembles = [other for other in learners if isinstance(other, Boosted)]
+    alike = [other for other in ensembles if replace(other, trees=learner.trees) == learner]
     return max(alike, key=lambda other: other.trees)
 
 

@@ -35,22 +35,19 @@ class LinearModels:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the unclipped ``prediction``; null where a feature is, or where the group has no model."""
-        return self.fits.join(df).selectExpr(*df.columns, f"{self.formula} AS prediction")
-
-    @property
-    def formula(self) -> str:
-        """The fitted value of a row that is joined to ``fits``."""
-        terms = [
-            f"coefficients[{i}] * ({feature} - lows[{i}]) / if(highs[{i}] > lows[{i}], highs[{i}] - lows[{i}], 1D)"
-            for i, feature in enumerate(self.features)
-        ]
-        return " + ".join(["intercept", *terms])
+        places = range(len(self.features))
+        slopes = [f"coalesce(try_divide(coefficients[{i}], highs[{i}] - lows[{i}]), 0D)" for i in places]
+        origin = " - ".join(["intercept", *(f"{slopes[i]} * lows[{i}]" for i in places)])
+        unscaled = self.fits.select(f"{origin} AS _origin", *(f"{slopes[i]} AS _slope{i}" for i in places))
+        fitted = " + ".join(["_origin", *(f"_slope{i} * {self.features[i]}" for i in places)])
+        return unscaled.join(df).selectExpr(*df.columns, f"{fitted} AS prediction")
 
     def terms(self) -> DataFrame:
         """One row per group and ``term``, with its ``coefficient`` and the range that it presumes."""
         fields = "struct('{}' AS term, {} AS coefficient, n_rows, {} AS min_value, {} AS max_value)"
         rows = [fields.format("intercept", "intercept", "double(NULL)", "double(NULL)")]
-        rows += [fields.format(f, f"coefficients[{i}]", f"lows[{i}]", f"highs[{i}]") for i, f in enumerate(self.features)]
+        for i, feature in enumerate(self.features):
+            rows.append(fields.format(feature, f"coefficients[{i}]", f"lows[{i}]", f"highs[{i}]"))
         return self.fits.table.selectExpr(*self.fits.on, f"inline({array_of(rows)})")
 
 

@@ -252,7 +252,8 @@ class _Trainer:
 
 def _train(trainer: _Trainer, train: _Shards, validation: _Shards, journal: Journal) -> Progress:
     schedule = trainer.schedule
-    progress = journal.latest() or Progress.start(trainer.architecture.initial_weights(np.random.default_rng(schedule.seed)))
+    initial = trainer.architecture.initial_weights(np.random.default_rng(schedule.seed))
+    progress = journal.latest() or Progress.start(initial)
     while not progress.is_finished(schedule):
         epoch = partial(trainer.run_epoch, state=progress.state, updates=progress.updates, epoch=progress.epoch)
         averaged = train.average(epoch)

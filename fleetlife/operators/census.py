@@ -65,7 +65,8 @@ def preview(readings: DataFrame, n: int = 10, cap: int | None = RUL_CAP) -> Data
     candidates = distinct_readings(Lookup(first_units, UNIT).join(readings, "inner"))
     shown = top_rows(candidates, ["dataset"], ["unit_id", "cycle"], n, "position")
     channels = [column for column in readings.columns if column not in READING]
-    return shown.selectExpr("dataset", "position", "unit_id", "cycle", f"{capped('last_cycle - cycle', cap)} AS rul", *channels)
+    rul = f"{capped('last_cycle - cycle', cap)} AS rul"
+    return shown.selectExpr("dataset", "position", "unit_id", "cycle", rul, *channels)
 
 
 def _merge_with_gaps(stretches: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -23,7 +23,9 @@ def fleet_traces(readings: DataFrame, sensor: str, width: int = 1000) -> DataFra
     segment = F.expr(f"(cycle - pmod(cycle, {width})) div {width} AS segment")
     points = F.expr("sort_array(collect_set(struct(cycle, value))) AS points")
     series = _values(readings, sensor).groupBy(*UNIT, segment).agg(points)
-    return series.selectExpr(*UNIT, "segment", "size(points) AS n_points", "points.cycle AS cycles", "points.value AS readings")
+    return series.selectExpr(
+        *UNIT, "segment", "size(points) AS n_points", "points.cycle AS cycles", "points.value AS readings"
+    )
 
 
 def thin_traces(readings: DataFrame, sensor: str, buckets: int = 50) -> DataFrame:

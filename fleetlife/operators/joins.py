@@ -1,6 +1,7 @@
 """Joins of readings to tables about their unit, fleet or regime, safe against hot keys."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,12 @@ class Lookup:
         self.table, self.on = materialise(table), list(on)
         self.is_small = self.table.count() * len(table.columns) < limit
 
+    def select(self, *expressions: str) -> "Lookup":
+        """The same keys with other values, so that what depends only on the key is not computed per reading."""
+        derived = copy(self)
+        derived.table = self.table.selectExpr(*self.on, *expressions)
+        return derived
+
     def join(self, readings: DataFrame, how: str = "left", panel: Panel = FLEET) -> DataFrame:
         """Join ``readings`` to the table; ``how`` is left, inner, semi or anti."""
         if self.is_small:

@@ -16,7 +16,9 @@ def regression_metrics(predictions: DataFrame, by: Sequence[str] = (), label: st
     Errors are prediction minus label. Rows that lack either only count towards ``n_skipped``, and
     ``r2`` is null if the labels are constant.
     """
-    errors = predictions.selectExpr(*by, f"prediction - {label} AS _error", f"if(prediction IS NULL, NULL, {label}) AS _label")
+    errors = predictions.selectExpr(
+        *by, f"prediction - {label} AS _error", f"if(prediction IS NULL, NULL, {label}) AS _label"
+    )
     return errors.groupBy(*by).agg(
         F.expr("count(_error) AS n_scored"),
         F.expr("count(*) - count(_error) AS n_skipped"),

@@ -80,4 +80,4 @@ def complete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def scaled_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows that have every feature, with those features min-max scaled per fleet; constants become 0."""
     complete = complete_rows(df, features)
-    return Ranges(complete, features, noise=ROUNDING_NOISE).scale(complete)
+    return Ranges(complete, features, noise=ROUNDING_NOISE).scale(complete, constant=0.0)

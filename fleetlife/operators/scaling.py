@@ -39,23 +39,23 @@ class Ranges:
         bounds = [F.expr(f"{end}({column}) AS {column}_{end}") for column in columns for end in ("min", "max")]
         self.bounds = Lookup(fit_on.groupBy(*by).agg(*bounds), by)
 
-    def scale(self, df: DataFrame, constant: float = 0.0, suffix: str = "", panel: Panel = FLEET) -> DataFrame:
-        """Map each column's range onto 0 to 1, and a constant column onto ``constant``.
+    def scale(self, df: DataFrame, constant: float | None = None, suffix: str = "", panel: Panel = FLEET) -> DataFrame:
+        """Map each column's range onto 0 to 1, without clipping values that lie outside it.
 
-        Values outside the fitted range are not clipped; beside a constant they keep their distance.
+        A column that was constant becomes ``constant``; without one, it is only shifted to 0.
         """
-        formulas = {
-            column + suffix: f"CASE WHEN {self._varies(column)} THEN ({column} - {column}_min) / ({column}_max - {column}_min)"
-            f" WHEN {column} >= {column}_min AND {column} <= {column}_max THEN {constant}D"
-            f" ELSE {constant}D + {column} - {column}_min END"
-            for column in self.columns
-        }
-        return self._apply(df, formulas, panel)
+        flat_span = "1D" if constant is None else "double('inf')"
+        terms, formulas = [], {}
+        for c in self.columns:
+            base = f"if({self._varies(c)}, 0D, {constant or 0}D)"
+            terms += [f"{c}_min", f"{self._span(c, flat_span)} AS {c}_span", f"{base} AS {c}_base"]
+            formulas[c + suffix] = f"({c} - {c}_min) / {c}_span" + (f" + {c}_base" if constant else "")
+        return _with_formulas(df, self.bounds.select(*terms), formulas, panel)
 
     def normalise(self, df: DataFrame, epsilon: float = EPSILON, panel: Panel = FLEET) -> DataFrame:
         """Add ``<column>_norm``, which divides by the range plus ``epsilon``."""
         formulas = {f"{c}_norm": normalised(c, f"{c}_min", f"{c}_max", epsilon) for c in self.columns}
-        return self._apply(df, formulas, panel)
+        return _with_formulas(df, self.bounds, formulas, panel)
 
     def as_rows(self, name: str = "sensor") -> DataFrame:
         """One row per group and column, with ``min_value`` and ``max_value``."""
@@ -65,18 +65,19 @@ class Ranges:
     def as_vectors(self) -> DataFrame:
         """One row per group, with the arrays of ``(x - feature_offset) / feature_span``."""
         offsets = array_of(f"{column}_min" for column in self.columns)
-        spans = array_of(f"if({self._varies(column)}, {column}_max - {column}_min, 1D)" for column in self.columns)
+        spans = array_of(self._span(column, "1D") for column in self.columns)
         return self.bounds.table.selectExpr(*self.by, f"{offsets} AS feature_offset", f"{spans} AS feature_span")
 
     def _varies(self, column: str) -> str:
         return f"{column}_max - {column}_min > {self.noise}D * abs({column}_max)"
 
-    def _apply(self, df: DataFrame, formulas: dict[str, str], panel: Panel) -> DataFrame:
-        columns = {column: column for column in df.columns} | formulas
-        return self.bounds.join(df, "left", panel).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    def _span(self, column: str, otherwise: str) -> str:
+        return f"if({self._varies(column)}, {column}_max - {column}_min, {otherwise})"
 
 
-def scale_vector(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None, noise: float = 0.0) -> DataFrame:
+def scale_vector(
+    df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None, noise: float = 0.0
+) -> DataFrame:
     """Replace the columns by one array ``features``, scaled per fleet; a constant feature becomes 0.5."""
     scaled = Ranges(df if fit_on is None else fit_on, columns, noise=noise).scale(df, MIDPOINT)
     return scaled.withColumn("features", F.expr(array_of(columns))).drop(*columns)
@@ -85,3 +86,8 @@ def scale_vector(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None
 def scale_by_regime(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
     """Add ``<column>_norm``: each value relative to its range in the same fleet and ``regime``."""
     return Ranges(df if fit_on is None else fit_on, columns, by=("dataset", "regime")).normalise(df)
+
+
+def _with_formulas(df: DataFrame, terms: Lookup, formulas: dict[str, str], panel: Panel) -> DataFrame:
+    columns = {column: column for column in df.columns} | formulas
+    return terms.join(df, "left", panel).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))

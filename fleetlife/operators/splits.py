@@ -86,8 +86,9 @@ def split_samples(strips: DataFrame, training_units: DataFrame, validation: floa
     """
     places = Lookup(place_tail(training_units, validation), UNIT)
     side = "CASE WHEN before IS NULL THEN 'test' WHEN before + start + i < n_train THEN 'train' ELSE 'validation' END"
-    samples = F.expr(f"transform(samples, (sample, i) -> struct(sample.cycle AS cycle, sample.rul AS rul, {side} AS split))")
-    return places.join(strips.withColumn("cycle", F.expr("samples[0].cycle"))).withColumn("samples", samples).select(*strips.columns)
+    sided = f"transform(samples, (sample, i) -> struct(sample.cycle AS cycle, sample.rul AS rul, {side} AS split))"
+    placed = places.join(strips.withColumn("cycle", F.expr("samples[0].cycle")))
+    return placed.withColumn("samples", F.expr(sided)).select(*strips.columns)
 
 
 def split_sizes(df: DataFrame) -> DataFrame:

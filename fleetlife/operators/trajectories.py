@@ -56,7 +56,8 @@ def cycle_blocks(readings: DataFrame, *aggregates: str, panel: Panel = FLEET) ->
         f"min({panel.time}) AS first_cycle",
         f"max({panel.time}) AS last_cycle",
     ]
-    return readings.groupBy(*panel.unit, panel.segment.alias("_segment"), block).agg(*map(F.expr, [*summary, *aggregates]))
+    blocks = readings.groupBy(*panel.unit, panel.segment.alias("_segment"), block)
+    return blocks.agg(*map(F.expr, [*summary, *aggregates]))
 
 
 def merge_stretches(stretches: DataFrame, by: Iterable[str], *aggregates: str) -> DataFrame:

@@ -96,7 +96,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
     if runs is None:
         runs = read_table(spark, data_dir, "model_runs")
-    return forecasts.label_forecasts(read_table(spark, data_dir, "forecasts"), runs, read_table(spark, data_dir, "telemetry"))
+    logged = read_table(spark, data_dir, "forecasts")
+    return forecasts.label_forecasts(logged, runs, read_table(spark, data_dir, "telemetry"))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +105,5 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measured_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression_metrics(_scored(spark, data_dir), ["run_id"]).join(read_table(spark, data_dir, "model_runs"), "run_id")
+    metrics = regression_metrics(_scored(spark, data_dir), ["run_id"])
+    return metrics.join(read_table(spark, data_dir, "model_runs"), "run_id")

@@ -62,7 +62,9 @@ FROM scored GROUP BY ALL
 
 WORST_PREDICTED_UNITS = f"""
 WITH {SCORED},
-units AS (SELECT run_id, dataset, unit_id, count(*) AS n_scored, {_RMSE} AS rmse, avg(error) AS bias FROM scored GROUP BY ALL)
+units AS (
+    SELECT run_id, dataset, unit_id, count(*) AS n_scored, {_RMSE} AS rmse, avg(error) AS bias
+    FROM scored GROUP BY ALL)
 SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY round(rmse, 6) DESC, unit_id))::INTEGER AS place,
        dataset, unit_id, n_scored, rmse, bias
 FROM units QUALIFY place <= 10
@@ -71,7 +73,8 @@ FROM units QUALIFY place <= 10
 FORECAST_JITTER = f"""
 WITH {SCORED},
 smoothed AS (
-    SELECT *, avg(prediction) OVER (PARTITION BY run_id, unit_id ORDER BY cycle ROWS 9 PRECEDING) AS smooth FROM scored),
+    SELECT *, avg(prediction) OVER (PARTITION BY run_id, unit_id ORDER BY cycle ROWS 9 PRECEDING) AS smooth
+    FROM scored),
 steps AS (
     SELECT *, prediction - lag(prediction) OVER series AS jump, smooth - lag(smooth) OVER series AS smooth_jump
     FROM smoothed WINDOW series AS (PARTITION BY run_id, unit_id ORDER BY cycle))

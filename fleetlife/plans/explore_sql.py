@@ -84,7 +84,8 @@ regimes AS (
     SELECT dataset, sensor, regime, min(value) AS low, max(value) AS high
     FROM sensor_values WHERE regime IS NOT NULL GROUP BY ALL),
 sensors AS (
-    SELECT dataset, sensor, count(low) AS n_regimes, max(high) - min(low) AS overall_range, max(high - low) AS widest_range
+    SELECT dataset, sensor, count(low) AS n_regimes,
+           max(high) - min(low) AS overall_range, max(high - low) AS widest_range
     FROM regimes GROUP BY ALL)
 SELECT *, CASE WHEN n_regimes = 0 THEN 'empty' WHEN overall_range = 0 THEN 'flat'
                WHEN widest_range = 0 THEN 'regime_only' ELSE 'varies' END AS verdict

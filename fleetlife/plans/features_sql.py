@@ -9,14 +9,16 @@ _DELTA = f"{{c}} - lag({{c}}) OVER ({LIFE})"
 _PRESENT = "{c} IS NOT NULL"
 
 # Held between its window's extremes, the mean of equal values is exactly that value.
-_EXACT_MEAN = f"least(greatest(avg({{c}}) OVER ({TEN_ROWS}), min({{c}}) OVER ({TEN_ROWS})), max({{c}}) OVER ({TEN_ROWS}))"
+_MEAN, _LEAST, _MOST = (f"{aggregate}({{c}}) OVER ({TEN_ROWS})" for aggregate in ("avg", "min", "max"))
+_EXACT_MEAN = f"least(greatest({_MEAN}, {_LEAST}), {_MOST})"
 
 _LOW, _HIGH = "min({c}) OVER (PARTITION BY dataset)", "max({c}) OVER (PARTITION BY dataset)"
 _SCALED = f"({{c}} - {_LOW}) / nullif({_HIGH} - {_LOW}, 0)"
 
 LABEL_REMAINING_LIFE = f"""
 WITH {LABELLED}
-SELECT dataset, unit_id, cycle, last_cycle, last_cycle - cycle AS rul_uncapped, rul, {each("{c}", SETTINGS + KEPT_SENSORS)}
+SELECT dataset, unit_id, cycle, last_cycle, last_cycle - cycle AS rul_uncapped, rul,
+       {each("{c}", SETTINGS + KEPT_SENSORS)}
 FROM labelled
 """
 
@@ -55,12 +57,14 @@ NORMALISE_WITHIN_REGIME = f"WITH {_NORMALISED} SELECT * EXCLUDE (rul) FROM norma
 
 REGIME_RECIPE_FEATURES = f"""
 WITH {_NORMALISED}
-SELECT dataset, unit_id, cycle, rul, regime, {each(f"avg({{c}}_norm) OVER ({TEN_ROWS}) AS {{c}}_norm_mean")} FROM normalised
+SELECT dataset, unit_id, cycle, rul, regime, {each(f"avg({{c}}_norm) OVER ({TEN_ROWS}) AS {{c}}_norm_mean")}
+FROM normalised
 """
 
 SETTINGS_RECIPE_FEATURES = f"""
 WITH {LABELLED},
-means AS (SELECT dataset, unit_id, cycle, rul, {each(_EXACT_MEAN + " AS {c}_mean", SETTINGS + KEPT_SENSORS)} FROM labelled)
+means AS (
+    SELECT dataset, unit_id, cycle, rul, {each(_EXACT_MEAN + " AS {c}_mean", SETTINGS + KEPT_SENSORS)} FROM labelled)
 SELECT dataset, unit_id, cycle, rul, [{each(f"coalesce({_SCALED}, 0.5)", WITH_SETTINGS)}] AS features
 FROM means WHERE {each(_PRESENT, WITH_SETTINGS, " AND ")}
 """

@@ -21,7 +21,8 @@ contents AS (
     SELECT delivery_id, file_name, dataset, count(cycle) AS n_well_formed, count(DISTINCT unit_id) AS n_units,
            count(DISTINCT (unit_id, cycle)) FILTER (cycle IS NOT NULL) AS n_readings,
            count(DISTINCT (unit_id, cycle)) FILTER (newest > delivery_id) AS n_superseded
-    FROM (SELECT DISTINCT delivery_id, file_name, dataset FROM split_lines) LEFT JOIN versions USING (delivery_id, dataset)
+    FROM (SELECT DISTINCT delivery_id, file_name, dataset FROM split_lines)
+    LEFT JOIN versions USING (delivery_id, dataset)
     GROUP BY ALL),
 listing AS (SELECT delivery_id, file_name, count(*) AS n_lines FROM log_lines GROUP BY ALL)
 SELECT delivery_id, file_name, dataset, n_lines, n_well_formed, n_units, n_readings, n_superseded

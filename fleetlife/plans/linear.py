@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.models.learners import Logistic, fit
 from fleetlife.models.linear import fit_linear, fit_linear_without_fold
+from fleetlife.models.protocols import Protocol
 from fleetlife.operators import recipes
 from fleetlife.operators.joins import Lookup, for_units, without_units
 from fleetlife.operators.metrics import regression_metrics
@@ -45,7 +46,8 @@ def classify_near_failure(spark: SparkSession, data_dir: str, horizon: int = 30)
     """
     means = recipes.smoothed(read_table(spark, data_dir, "telemetry"), cap=None)
     sided = with_listed_split(means, read_table(spark, data_dir, "reserved_units"))
-    rows = recipes.complete_rows(sided.withColumn("outcome", F.expr(f"double(rul <= {horizon})")), SMOOTHED)
+    labelled = recipes.complete_rows(sided.withColumn("outcome", F.expr(f"double(rul <= {horizon})")), SMOOTHED)
+    rows = Protocol.UNITS.scale(labelled, SMOOTHED)
     train = rows.where("split = 'train'")
     outcomes = train.groupBy("dataset").agg(F.expr("min(outcome) < max(outcome) AS has_both"))
     models = fit(Logistic(), Lookup(outcomes.where("has_both"), ["dataset"]).join(train, "semi"), SMOOTHED, "outcome")

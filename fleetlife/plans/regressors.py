@@ -118,7 +118,7 @@ def tune_boosted_trees(
     metrics = workspace.write(with_best(experiment.evaluate(), ["dataset"], "run_index"), "metrics")
     winners = metrics.where("is_best AND n_test < n_rows").select("dataset", "run_index").collect()
     best = {dataset: experiment.models[runs[index - 1]].models[dataset] for dataset, index in winners}
-    FleetModels(KEPT_SENSORS, best).save(spark, workspace.path("best_models"))
+    FleetModels(KEPT_SENSORS, best).save(spark, workspace.claim("best_models"))
     return metrics
 
 
@@ -201,7 +201,7 @@ def forecast_units_in_service(
     """
     workspace = Workspace(spark, output)
     archive = workspace.write(recipes.smoothed(read_table(spark, data_dir, "telemetry")), "model_input", ["dataset"])
-    fit(boosted, archive, SMOOTHED).save(spark, workspace.path("models"))
+    fit(boosted, archive, SMOOTHED).save(spark, workspace.claim("models"))
     models = FleetModels.load(spark, workspace.path("models"), GBTRegressionModel)
 
     messages = read_table(spark, data_dir, "service_feed").where(F.col("dataset").isin(list(models.models)))

@@ -11,7 +11,9 @@ SCHEMAS = {
     "failure_notices": "notice_id bigint, reported_at timestamp, dataset string, unit_id bigint, failed_cycle bigint",
     "reserved_units": "dataset string, unit_id bigint",
     "forecasts": "run_id bigint, unit_id bigint, cycle bigint, prediction double",
-    "model_runs": "run_id bigint, dataset string, study string, model string, max_depth int, max_iter int, rul_cap bigint",
+    "model_runs": (
+        "run_id bigint, dataset string, study string, model string, max_depth int, max_iter int, rul_cap bigint"
+    ),
     "baselines": "dataset string, baseline_rmse double",
 }
 

@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from fleetlife.sources import files
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -16,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fleetlife-")
     if context.getCheckpointDir() is None:
@@ -55,6 +62,19 @@ class Workspace:
         """Location of the table or folder called ``name``."""
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The ``path`` of something that a job is about to write, or to replace if an earlier run wrote it.
+
+        Names are noted in the folder when first claimed, so what no job created is never replaced.
+        """
+        top = name.partition("/")[0]
+        note = self.path(f"_written/{top}")
+        if not files.exists(self.spark, note):
+            if files.exists(self.spark, self.path(top)):
+                raise FileExistsError(f"{self.path(top)} was not written by a job; choose another output folder")
+            files.write_bytes(self.spark, note, b"")
+        return self.path(name)
+
     def write(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the content of a Parquet table, and return the table as written."""
         return self._write(df, name, partition_by, "static")
@@ -65,5 +85,5 @@ class Workspace:
 
     def _write(self, df: DataFrame, name: str, partition_by: Sequence[str], scope: str) -> DataFrame:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.partitionBy(*partition_by).parquet(self.path(name))
+        writer.partitionBy(*partition_by).parquet(self.claim(name))
         return read_parquet(self.spark, self.path(name), df.schema, partition_by)

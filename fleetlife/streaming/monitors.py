@@ -94,14 +94,12 @@ def out_of_range(messages: DataFrame, ranges: Ranges) -> DataFrame:
 
 def linear_scores(messages: DataFrame, models: LinearModels) -> DataFrame:
     """One row per message, with its ``prediction`` or a ``status`` that tells why there is none."""
-    complete = all_finite(models.features)
-    scores = models.fits.join(messages).selectExpr(
-        "message_id",
-        *READING,
-        f"CASE WHEN intercept IS NULL THEN 'no_model' WHEN {complete} THEN 'scored' ELSE 'incomplete' END AS status",
-        f"if({complete}, {models.formula}, NULL) AS prediction",
+    known = models.fits.select("true AS has_model").join(messages)
+    status = f"if(has_model, if({all_finite(models.features)}, 'scored', 'incomplete'), 'no_model') AS status"
+    distinct = known.selectExpr("message_id", *READING, status, *models.features).dropDuplicates(["message_id"])
+    return models.score(distinct).selectExpr(
+        "message_id", *READING, "status", "if(status = 'scored', prediction, NULL) AS prediction"
     )
-    return scores.dropDuplicates(["message_id"])
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

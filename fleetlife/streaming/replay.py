@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from fleetlife.operators.feed import MESSAGE_VERSION
 from fleetlife.sources import files
 from fleetlife.sources.tables import read_table
-from fleetlife.sources.workspace import Workspace
+from fleetlife.sources.workspace import Workspace, is_single_machine
 
 REPLAY_BATCHES = 3
 
@@ -60,8 +60,14 @@ def appending(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamW
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a writer, with ``STATE_SETTINGS`` wherever the session has no choice of its own."""
-    defaults = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    """Start a writer, with ``STATE_SETTINGS`` wherever the session has no choice of its own.
+
+    Every batch commits every partition of the state, so a single machine gets one per core.
+    """
+    wanted = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in defaults.items():
         spark.conf.set(key, value)
     try:

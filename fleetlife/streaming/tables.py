@@ -83,7 +83,8 @@ class LiveFeatures(LiveTable):
         readings = self.readings.resolve(touched.where("cycle >= since").union(lead_in))
         flagged = materialise(readings.selectExpr(*READING, *KEPT_SENSORS, f"int({BATCH} = {batch_id}) AS new"))
 
-        features = along_life(flagged, rolling_mean([*KEPT_SENSORS, "new"]), rolling_std(KEPT_SENSORS), deltas(KEPT_SENSORS))
+        windows = [rolling_mean([*KEPT_SENSORS, "new"]), rolling_std(KEPT_SENSORS), deltas(KEPT_SENSORS)]
+        features = along_life(flagged, *windows)
         revised = features.where("new_mean > 0").selectExpr(
             *READING,
             f"{array_of(SMOOTHED)} AS means",

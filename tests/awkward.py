@@ -62,7 +62,8 @@ def reading(draw, dataset, unit_id, cycle, wear=0.0, regimes=1, **overrides):
     for number, sensor in enumerate(SENSORS, start=1):
         signal = wear * (number % 3 - 0.5) + draw.gauss(0, 0.1) if sensor in KEPT_SENSORS else 0
         values[sensor] = 100.1 * number + 3 * regime + signal
-    return {"dataset": dataset, "unit_id": unit_id, "cycle": cycle} | {c: round(v, 4) for c, v in values.items()} | overrides
+    key = {"dataset": dataset, "unit_id": unit_id, "cycle": cycle}
+    return key | {channel: round(value, 4) for channel, value in values.items()} | overrides
 
 
 def life(draw, dataset, unit_id, cycles, **options):
@@ -98,11 +99,15 @@ def log_lines(draw):
     good = as_line(reading(draw, "FD001", 8, 1))
     fields = good.split()
     # Lines damaged on purpose, one flaw each.
-    damaged = ["", " \t ", "unit cycle", " ".join(fields[:25]), ";".join(fields), "\N{NO-BREAK SPACE}".join(fields), "7" * 20_000]
-    damaged += [f"{key} {' '.join(fields[1:])}" for key in ("-8", "8.0", "\N{FULLWIDTH DIGIT EIGHT}", "1" * 19, "\N{BYTE ORDER MARK}8")]
-    bad_numbers = ("NaN", "1e999", "41,7", "3.5d", ".", "1e", "0x10", "Infinity", "9" * 400, "1.5\u0085", "1.5\N{LINE SEPARATOR}")
+    damaged = ["", " \t ", "unit cycle", " ".join(fields[:25]), "7" * 20_000]
+    damaged += [separator.join(fields) for separator in (";", "\N{NO-BREAK SPACE}")]
+    bad_keys = ["-8", "8.0", "\N{FULLWIDTH DIGIT EIGHT}", "1" * 19, "\N{BYTE ORDER MARK}8"]
+    damaged += [f"{key} {' '.join(fields[1:])}" for key in bad_keys]
+    bad_numbers = ["NaN", "1e999", "41,7", "3.5d", ".", "1e", "0x10", "Infinity", "9" * 400]
+    bad_numbers += ["1.5\N{NEXT LINE}", "1.5\N{LINE SEPARATOR}"]
     damaged += [f"{' '.join(fields[:25])} {number}" for number in bad_numbers]
-    unusual = [f"\t008  0{cycle}\t{' '.join(fields[2:25])} {end}" for cycle, end in enumerate(("+.5", "5. ", "1E-999 x", "2e3"))]
+    endings = ["+.5", "5. ", "1E-999 x", "2e3"]
+    unusual = [f"\t008  0{cycle}\t{' '.join(fields[2:25])} {ending}" for cycle, ending in enumerate(endings)]
     unusual.append(f"8 9 {' '.join(fields[2:25])} {'9' * 200}")
 
     def lines(dataset, unit_id, cycles):
@@ -141,16 +146,19 @@ def service_feed(draw):
     records += life(draw, "FD002", 50, range(1000, 1050), regimes=7)
     records += life(draw, "FD003", 50, range(1, 40))
     records += [reading(draw, "FD001", 50, cycle) for cycle in draw.choices(range(1, 45), k=20)]
-    records += [reading(draw, *key) for key in [(None, 1, 1), ("FD001", None, 1), ("FD001", 50, None), ("", 1, 1), ("fd002", 50, 1)]]
+    odd_keys = [(None, 1, 1), ("FD001", None, 1), ("FD001", 50, None), ("", 1, 1), ("fd002", 50, 1)]
+    records += [reading(draw, *key) for key in odd_keys]
     records += [reading(draw, "FD001", 53, 1, setting_1=math.nan), reading(draw, "FD002", 50, 1050, sensor_9=1e6)]
     ids = draw.sample(range(10_000), len(records))
-    messages = [message(i, r, 12 * draw.randrange(20), draw.choice([1, 24, 24.001, 400, -3, None])) for i, r in zip(ids, records)]
+    delays = [1, 24, 24.001, 400, -3, None]
+    messages = [message(i, record, 12 * draw.randrange(20), draw.choice(delays)) for i, record in zip(ids, records)]
     return messages + draw.sample(messages, 30)
 
 
 def failure_notices(draw):
     reports = [(1, 5, "FD001", 50, 69), (2, 9, "FD001", 50, 60), (2, 9, "FD001", 50, 60), (3, 20, "FD001", 50, None)]
-    reports += [(5, 1, "FD002", 50, 1010), (6, 1, "FD002", 50, 1300), (7, 2, "FD004", 1, 5), (8, 2, None, 51, 5), (9, 3, "", 1, 1)]
+    reports += [(5, 1, "FD002", 50, 1010), (6, 1, "FD002", 50, 1300)]
+    reports += [(7, 2, "FD004", 1, 5), (8, 2, None, 51, 5), (9, 3, "", 1, 1)]
     return [notice(*report) for report in reports]
 
 
@@ -165,26 +173,30 @@ def notice(notice_id, hours, dataset, unit_id, failed_cycle):
 
 
 def reserved_units(draw):
-    listed = [(2, "FD001"), (2, "FD001"), (1, "FD002"), (1, ""), (1, "fd001"), (None, "FD001"), (5, None), (99, "FD002")]
+    listed = [(2, "FD001"), (2, "FD001"), (1, "FD002"), (1, "")]
+    listed += [(1, "fd001"), (None, "FD001"), (5, None), (99, "FD002")]
     return [{"unit_id": unit_id, "dataset": dataset} for unit_id, dataset in listed]
 
 
 def model_runs(draw):
-    runs = [(1, "FD001", "grid", "boosted", 125), (2, "FD001", "grid", "boosted", 125), (3, "FD001", "Grid", "lstm", 125)]
-    runs += [(4, "FD001", None, "linear", None), (5, "FD001", None, "lstm", None), (6, "FD002", "grid", "lstm", 110)]
-    runs += [(7, "FD002", "grid", "lstm", 110), (8, "", "grid", "forest", 0), (9, "FD009", "grid", "lstm", 125)]
+    runs = [(1, "FD001", "grid", "boosted", 125), (2, "FD001", "grid", "boosted", 125)]
+    runs += [(3, "FD001", "Grid", "lstm", 125), (4, "FD001", None, "linear", None), (5, "FD001", None, "lstm", None)]
+    runs += [(6, "FD002", "grid", "lstm", 110), (7, "FD002", "grid", "lstm", 110)]
+    runs += [(8, "", "grid", "forest", 0), (9, "FD009", "grid", "lstm", 125)]
     return [
-        {"run_id": i, "dataset": dataset, "study": study, "model": model, "max_depth": i, "max_iter": None, "rul_cap": cap}
-        for i, dataset, study, model, cap in runs
+        dict(zip(("run_id", "dataset", "study", "model", "rul_cap"), run), max_depth=run[0], max_iter=None)
+        for run in runs
     ]
 
 
 def forecasts(draw):
     flights = [(1, cycle) for cycle in range(1, 190, 2)] + [(2, cycle) for cycle in range(900, 1100, 3)] + [(77, 1)]
-    logged = [(run, *flight, draw.uniform(-5, 150)) for run in (1, 3, 4, 5, 8, 9, 99) for flight in draw.sample(flights, 120)]
+    runs = [1, 3, 4, 5, 8, 9, 99]
+    logged = [(run, *flight, draw.uniform(-5, 150)) for run in runs for flight in draw.sample(flights, 120)]
     logged += [(2, *rest) for run, *rest in logged if run == 1]
     logged += [(6, 2, 1500 * i * i, draw.uniform(0, 120)) for i in range(1, 40)]
-    logged += [(run, 1, 2 * i, value) for run in (1, 7) for i, value in enumerate([None, math.nan, math.inf, -math.inf])]
+    unusable = [None, math.nan, math.inf, -math.inf]
+    logged += [(run, 1, 2 * i, value) for run in (1, 7) for i, value in enumerate(unusable)]
     return [dict(zip(("run_id", "unit_id", "cycle", "prediction"), row)) for row in logged + draw.sample(logged, 50)]
 
 
@@ -195,7 +207,9 @@ def baselines(draw):
 def stored_networks(draw):
     scaling = {"feature_offset": [100.1 * int(sensor[7:]) for sensor in KEPT_SENSORS], "feature_span": [9.0] * 14}
     return [
-        {"dataset": dataset} | scaling | {name: [draw.gauss(0, 0.2) for _ in range(n)] for name, n in _NETWORK_SIZES.items()}
+        {"dataset": dataset}
+        | scaling
+        | {name: [draw.gauss(0, 0.2) for _ in range(n)] for name, n in _NETWORK_SIZES.items()}
         for dataset in ("FD001", "FD002", "FD004")
     ]
 

@@ -25,7 +25,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance=1e-9):
     """Same columns, types and rows in any order; floating-point values may differ by the tolerance."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [f.name for f in actual.schema if not (pa.types.is_floating(f.type) or pa.types.is_list(f.type))]
     order = [(name, "ascending") for name in exact]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
@@ -41,7 +41,8 @@ def assert_metrics_describe(metrics, predictions_folder, by, where="true"):
     stored = duckdb.sql(f"""
         SELECT {", ".join(by)}, sqrt(avg((prediction - rul) ^ 2)) AS rmse, avg(abs(prediction - rul)) AS mae
         FROM read_parquet('{predictions_folder}/*/*.parquet') WHERE {where} GROUP BY ALL""")
-    assert_same_table(pa.Table.from_pandas(metrics[[*by, "rmse", "mae"]], preserve_index=False), stored.to_arrow_table())
+    reported = pa.Table.from_pandas(metrics[[*by, "rmse", "mae"]], preserve_index=False)
+    assert_same_table(reported, stored.to_arrow_table())
 
 
 def rows(df, *columns):

@@ -11,7 +11,7 @@ from tests.helpers import assert_matches_sql
 
 def statement_of(job):
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 STATED = {name: job for name, job in jobs().items() if statement_of(job)}

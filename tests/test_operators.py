@@ -82,7 +82,8 @@ def test_constant_labels_have_no_r2(spark):
 
 
 def test_the_earlier_run_wins_a_tie_and_a_missing_score_loses(spark):
-    results = spark.createDataFrame([("a", 1, None), ("a", 3, 2.0), ("a", 2, 2.0), ("b", 4, None)], ["g", "run", "rmse"])
+    runs = [("a", 1, None), ("a", 3, 2.0), ("a", 2, 2.0), ("b", 4, None)]
+    results = spark.createDataFrame(runs, ["g", "run", "rmse"])
     assert rows(with_best(results, ["g"], "run").where("is_best"), "run") == [(2,), (4,)]
 
 

@@ -34,7 +34,8 @@ def textbook_output(network, means):
     for layer, size in (("lstm1", 64), ("lstm2", 32)):
         h, c, outputs = np.zeros(size), np.zeros(size), []
         for x in sequence:
-            i, f, g, o = np.split(through(x, f"{layer}_input") + through(h, f"{layer}_recurrent") + network[f"{layer}_bias"], 4)
+            sums = through(x, f"{layer}_input") + through(h, f"{layer}_recurrent") + network[f"{layer}_bias"]
+            i, f, g, o = np.split(sums, 4)
             c = sigmoid(f) * c + sigmoid(i) * np.tanh(g)
             h = sigmoid(o) * np.tanh(c)
             outputs.append(h)
@@ -61,7 +62,7 @@ def test_gradient_agrees_with_finite_differences():
         return network.gradient(at, batch, targets, np.random.default_rng(2))
 
     nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-6 for nudge in nudges]
+    slopes = [(loss_and_gradient(weights + step)[0] - loss_and_gradient(weights - step)[0]) / 2e-6 for step in nudges]
     np.testing.assert_allclose(loss_and_gradient(weights)[1], slopes, atol=1e-8)
     assert np.count_nonzero(slopes) > 0.9 * len(weights)
 
@@ -114,12 +115,14 @@ def test_stored_networks_score_the_feed(spark, request, monkeypatch, folder, rec
 
 
 def test_networks_learn_to_predict_unseen_engines(spark, data_dir, tmp_path):
-    scores = recurrent.predict_from_sequences(spark, data_dir, str(tmp_path), Schedule(epochs=8)).orderBy(*READING).toPandas()
+    predictions = recurrent.predict_from_sequences(spark, data_dir, str(tmp_path), Schedule(epochs=8))
+    scores = predictions.orderBy(*READING).toPandas()
     samples = run_sql(data_dir, f"SELECT * EXCLUDE (seq) FROM ({TRAINING_SEQUENCES}) ORDER BY ALL").to_pandas()
     assert scores[[*READING, "rul"]].equals(samples)
     for _, fleet in scores.groupby("dataset"):
         test, rest = fleet[fleet.split == "test"], fleet[fleet.split != "test"]
-        assert test.unit_id.nunique() == math.ceil(fleet.unit_id.nunique() / 5) and not rest.unit_id.isin(test.unit_id).any()
+        assert test.unit_id.nunique() == math.ceil(fleet.unit_id.nunique() / 5)
+        assert not rest.unit_id.isin(test.unit_id).any()
         assert list(rest.split == "train") == [i < len(rest) * 9 // 10 for i in range(len(rest))]
     metrics = spark.read.parquet(f"{tmp_path}/metrics").toPandas()
     assert len(metrics) == 4 and (metrics.rmse < 30).all()
@@ -144,7 +147,8 @@ def test_stored_weights_reproduce_the_best_validation_loss(spark, data_dir, tmp_
     monkeypatch.setattr(training, "FAN_IN", 2)
     stored = recurrent.fit_sequence_weights(spark, data_dir, str(tmp_path), Schedule(epochs=3))
     assert stored.dtypes == read_table(spark, data_dir, "stored_networks").dtypes
-    scores = recurrent.score_stored_network(spark, data_dir, networks=f"{tmp_path}/stored_networks").orderBy(*READING).toPandas()
+    predictions = recurrent.score_stored_network(spark, data_dir, networks=f"{tmp_path}/stored_networks")
+    scores = predictions.orderBy(*READING).toPandas()
     best_epochs = spark.read.parquet(f"{tmp_path}/training_history").where("is_best").collect()
     assert len(best_epochs) == 4
     for best in best_epochs:
@@ -159,12 +163,14 @@ def test_inputs_are_compared_on_the_same_samples(spark, awkward_dir, tmp_path):
     assert len(metrics) == 15 and len(metrics[["dataset", "n_samples", "n_test"]].drop_duplicates()) == 5
     assert metrics.n_samples.sum() == 3 * len(run_sql(awkward_dir, TRAINING_SEQUENCES))
     assert set(metrics.dropna().dataset) == {"FD001", "FD002"}
-    assert_metrics_describe(metrics.dropna(), f"{tmp_path}/test_predictions", ["dataset", "inputs"], "prediction IS NOT NULL")
+    by = ["dataset", "inputs"]
+    assert_metrics_describe(metrics.dropna(), f"{tmp_path}/test_predictions", by, "prediction IS NOT NULL")
 
 
 def test_network_and_trees_are_compared_on_the_same_readings(spark, tiny_dir, tmp_path):
     result = recurrent.sequence_versus_boosting(spark, tiny_dir, str(tmp_path), BRIEF, Boosted(trees=3)).toPandas()
     predictions = spark.read.parquet(f"{tmp_path}/test_predictions")
-    by_network, by_trees = (rows(predictions.where(f"model = '{model}'"), *READING, "rul") for model in ("lstm", "boosted"))
+    by_network = rows(predictions.where("model = 'lstm'"), *READING, "rul")
+    by_trees = rows(predictions.where("model = 'boosted'"), *READING, "rul")
     assert by_network == by_trees and len(by_trees) == result.n_test.sum()
     assert len(result.dropna()) == 4 and (result["diff"] == result.lstm_rmse - result.boosted_rmse).all()

@@ -17,7 +17,12 @@ def complete_readings(data_dir):
 
 def with_settings(spark, n, first_setting):
     return spark.range(n).selectExpr(
-        "'a' AS dataset", "1L AS unit_id", "id AS cycle", f"{first_setting} AS setting_1", "0D AS setting_2", "1D AS setting_3"
+        "'a' AS dataset",
+        "1L AS unit_id",
+        "id AS cycle",
+        f"{first_setting} AS setting_1",
+        "0D AS setting_2",
+        "1D AS setting_3",
     )
 
 
@@ -60,4 +65,5 @@ def test_cost_falls_until_the_true_number_of_regimes(spark, awkward_dir):
         assert own.cost[1] == own.total_cost[1] and (own.cost <= own.total_cost).all()
         if dataset == "FD002":
             assert list(own.sizes[6]) == list(fleet.regime.value_counts())
-            assert own.cost[6] == pytest.approx(((points - points.groupby(fleet.regime).transform("mean")) ** 2).sum().sum())
+            offsets = points - points.groupby(fleet.regime).transform("mean")
+            assert own.cost[6] == pytest.approx((offsets**2).sum().sum())

@@ -40,7 +40,8 @@ def test_a_shorter_ensemble_cut_from_a_longer_equals_one_fitted_alone(spark, tab
 
 def test_test_labels_never_reach_the_fit(spark, table):
     spoiled = table.withColumn("rul", F.expr("if(split = 'test', -1000, rul)"))
-    honest, blind = (Experiment.fit(Workspace(spark), t, [Run(SHORT, KEPT_SENSORS)]).predictions() for t in (table, spoiled))
+    honest = Experiment.fit(Workspace(spark), table, [Run(SHORT, KEPT_SENSORS)]).predictions()
+    blind = Experiment.fit(Workspace(spark), spoiled, [Run(SHORT, KEPT_SENSORS)]).predictions()
     assert rows(honest, *READING, "prediction") == rows(blind, *READING, "prediction")
 
 
@@ -82,7 +83,8 @@ def test_tuning_stores_each_fleets_winner(spark, data_dir, tmp_path, protocol):
     inputs = spark.read.parquet(f"{tmp_path}/model_input")
     stored = FleetModels.load(spark, f"{tmp_path}/best_models", GBTRegressionModel)
     scores = stored.score(inputs.where("split = 'test'")).toPandas()
-    np.testing.assert_allclose(((scores.prediction - scores.rul) ** 2).groupby(scores.dataset).mean() ** 0.5, winners.rmse)
+    squared_errors = (scores.prediction - scores.rul) ** 2
+    np.testing.assert_allclose(squared_errors.groupby(scores.dataset).mean() ** 0.5, winners.rmse)
     assert (inputs.count() < len(run_sql(data_dir, SCALED_SENSOR_VECTORS))) == (protocol is Protocol.UNITS)
 
 

@@ -62,11 +62,13 @@ def test_ingesting_again_adds_nothing_and_quarantines_every_bad_line(spark, awkw
     assert_matches_sql(quarantine, awkward_dir, f"SELECT delivery_id, reason, bad_field FROM ({QUARANTINE_BAD_LINES})")
 
 
-def test_a_job_leaves_other_files_in_its_output_folder_alone(spark, tmp_path):
-    write_text(tmp_path / "notes.txt", "mine")
+def test_a_job_replaces_its_own_tables_and_nothing_else(spark, tmp_path):
+    write_text(tmp_path / "metrics/notes.txt", "mine")
     for _ in range(2):
         assert Workspace(spark, str(tmp_path)).write(spark.range(3), "numbers").count() == 3
-    assert (tmp_path / "notes.txt").exists()
+    with pytest.raises(FileExistsError, match="not written by a job"):
+        Workspace(spark, str(tmp_path)).write(spark.range(3), "metrics")
+    assert (tmp_path / "metrics/notes.txt").exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -129,7 +131,8 @@ def test_deliveries_may_be_merged_singly_out_of_order_and_twice(spark, awkward_d
     telemetry, lines = (run_sql(awkward_dir, f"FROM {name}").to_pylist() for name in ("telemetry", "log_lines"))
     for step, deliveries in enumerate([{10}, {1}, {2, 3, 1}]):
         awkward.write_table(tmp_path / str(step), "telemetry", telemetry)
-        awkward.write_table(tmp_path / str(step), "log_lines", [line for line in lines if line["delivery_id"] in deliveries])
+        delivered = [line for line in lines if line["delivery_id"] in deliveries]
+        awkward.write_table(tmp_path / str(step), "log_lines", delivered)
         merged = ingest.merge_deliveries(spark, f"{tmp_path}/{step}", f"{tmp_path}/out")
     assert_matches_sql(merged, awkward_dir, MERGE_DELIVERIES)
 

@@ -83,7 +83,8 @@ def test_messages_delivered_again_after_a_restart_count_once(spark, awkward_dir,
 def test_messages_without_a_key_are_quarantined(spark, workspace, awkward_dir):
     live = tables.LiveReadings(workspace)
     live.apply(read_table(spark, awkward_dir, "service_feed"), 0)
-    assert rows(live.quarantine.read(), "dataset", "unit_id", "cycle") == [(None, 1, 1), ("FD001", None, 1), ("FD001", 50, None)]
+    keys = rows(live.quarantine.read(), "dataset", "unit_id", "cycle")
+    assert keys == [(None, 1, 1), ("FD001", None, 1), ("FD001", 50, None)]
 
 
 def test_a_late_reading_revises_itself_and_the_nine_after_it(workspace, as_table):
@@ -115,5 +116,6 @@ def test_each_delivered_file_lands_once(spark, workspace, tmp_path):
         (tmp_path / f"logs/{delivery}/train_FD002.txt").write_text("\n".join([*good, "too short"]))
         (tmp_path / f"logs/{delivery}/notes.txt").write_text(good[0])
         landed = landing.land_new_files(workspace, f"{tmp_path}/logs")
-    assert rows(landed, "dataset", "delivery_id", "cycle") == [("FD002", d, cycle) for d in (1, 2) for cycle in (1, 1, 2)]
-    assert rows(spark.read.parquet(workspace.path("quarantine")), "delivery_id", "reason") == [(1, "short"), (2, "short")]
+    assert rows(landed, "dataset", "delivery_id", "cycle") == [("FD002", d, c) for d in (1, 2) for c in (1, 1, 2)]
+    quarantine = spark.read.parquet(workspace.path("quarantine"))
+    assert rows(quarantine, "delivery_id", "reason") == [(1, "short"), (2, "short")]

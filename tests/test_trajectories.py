@@ -74,7 +74,8 @@ def test_windows_are_exact_across_segments(spark, width, size):
     for unit, series in lives.items():
         for i, (cycle, _) in enumerate(series):
             window = [x for _, x in series[max(i - size + 1, 0) : i + 1] if x is not None]
-            expected.append((unit, cycle, i + 1, len(series), series[-1][0], statistics.fmean(window) if window else None))
+            mean = statistics.fmean(window) if window else None
+            expected.append((unit, cycle, i + 1, len(series), series[-1][0], mean))
     columns = [life.position(), life.reading_count(), life.last_cycle(), life.rolling_mean(["x"], size)]
     result = along_life(as_frame(spark, lives), *columns, panel=Panel(segment_width=width))
     assert rows(result.drop("dataset", "x")) == expected
@@ -82,7 +83,7 @@ def test_windows_are_exact_across_segments(spark, width, size):
 
 def test_unit_lives_count_repeats_once(spark):
     lives = ragged_lives(5)
-    expected = [("a", unit, 2 * len(series), len(series), series[0][0], series[-1][0]) for unit, series in lives.items()]
+    expected = [("a", unit, 2 * len(log), len(log), log[0][0], log[-1][0]) for unit, log in lives.items()]
     assert rows(unit_lives(as_frame(spark, lives))) == expected
 
 
@@ -129,7 +130,7 @@ def test_strips_hold_exactly_the_sequences(spark, width, length, size):
 
 
 def test_strips_are_split_like_single_samples(spark):
-    readings = as_frame(spark, ragged_lives(3)).selectExpr("dataset", "unit_id", "cycle", "cycle AS rul", "1D * cycle AS x")
+    readings = as_frame(spark, ragged_lives(3)).drop("x").selectExpr("*", "cycle AS rul", "double(cycle) AS x")
     training = readings.where("unit_id != 2")
     sided = split_samples(strips(readings, ["x"]), sample_counts(training), validation=0.6).checkpoint()
     samples = sided.selectExpr("unit_id", "inline(samples)")
