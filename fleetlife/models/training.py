@@ -10,7 +10,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.models.fleets import concurrently
-from fleetlife.models.lstm import Architecture
+from fleetlife.models.lstm import Architecture, Network
 from fleetlife.models.networks import FleetNetworks, Samples
 from fleetlife.operators.selection import for_fleet
 from fleetlife.operators.sequences import one_side
@@ -31,6 +31,10 @@ from fleetlife.sources.workspace import materialise
 # Adam's decay rates for its two moments, and the floor under its denominator.
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 
+# Averaging n shards divides the noise of their steps by the root of n. The learning rate is raised
+# by as much, up to this factor, or an epoch would achieve less the more shards share it.
+MAX_RATE_GAIN = 4.0
+
 # The most task results that are added up in one place.
 FAN_IN = 32
 
@@ -139,7 +143,9 @@ def fit_networks(
         own = for_fleet(strips, fleet.dataset)
         train = _Shards(one_side(own, "train", length), fleet.n_train)
         validation = _Shards(one_side(own, "validation", length), fleet.n_validation)
-        trainer = _Trainer(architecture, schedule, length, fleet.label_mean, fleet.label_spread or 1.0)
+        rate = schedule.learning_rate * min(math.sqrt(train.count), MAX_RATE_GAIN)
+        paced = replace(schedule, learning_rate=rate)
+        trainer = _Trainer(architecture, paced, length, fleet.label_mean, fleet.label_spread or 1.0)
         identity = hashlib.sha256(repr((fleet, trainer)).encode()).hexdigest()[:16]
         return _train(trainer, train, validation, Journal(spark, f"{folder}/{identity}"))
 
@@ -224,12 +230,13 @@ class _Trainer:
         """One pass over a shard. Gives loss, update count and state, each times the number of samples."""
         rng = np.random.default_rng([self.schedule.seed, epoch, TaskContext.get().partitionId()])
         weights, first, second = state = state.copy()
+        network = Network(self.architecture, weights)
         seen, squared_errors = 0, 0.0
         for samples, labels in self._unpack(chunks):
             targets = ((labels - self.label_mean) / self.label_spread).astype(np.float32)
             order = rng.permutation(len(samples))
             for picks in np.split(order, range(self.schedule.batch, len(order), self.schedule.batch)):
-                loss, gradient = self.architecture.gradient(weights, samples.batch(picks), targets[picks], rng)
+                loss, gradient = network.gradient(samples.batch(picks), targets[picks], rng)
                 updates += 1
                 first += (1 - BETA1) * (gradient - first)
                 second += (1 - BETA2) * (gradient * gradient - second)

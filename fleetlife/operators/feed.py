@@ -11,15 +11,14 @@ MESSAGE_VERSION = ("received_at", "message_id")
 NOTICE_VERSION = ("reported_at", "notice_id")
 
 
-def clean_messages(messages: DataFrame) -> DataFrame:
-    """The messages that name a reading, with null in place of NaN and infinite values."""
-    channels = [f"{finite_or_null(channel)} AS {channel}" for channel in CHANNELS]
-    return messages.where(all_present(READING)).selectExpr(*READING, "message_id", "received_at", "flown_at", *channels)
-
-
 def current_readings(messages: DataFrame) -> DataFrame:
-    """The latest version of each reading. A correction replaces the whole row, nulls included."""
-    return latest(clean_messages(messages), READING, MESSAGE_VERSION)
+    """The latest message for each reading, with null in place of NaN and infinite values.
+
+    A correction replaces the whole row, nulls included. Messages that name no reading are left out.
+    """
+    channels = [f"{finite_or_null(channel)} AS {channel}" for channel in CHANNELS]
+    current = latest(messages.where(all_present(READING)), READING, MESSAGE_VERSION)
+    return current.selectExpr(*READING, "message_id", "received_at", "flown_at", *channels)
 
 
 def clean_notices(notices: DataFrame) -> DataFrame:

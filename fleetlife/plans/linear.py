@@ -39,17 +39,19 @@ def cross_validate_by_unit(spark: SparkSession, data_dir: str, folds: int = 5) -
     )
 
 
-def classify_near_failure(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+def classify_near_failure(
+    spark: SparkSession, data_dir: str, output: str | None = None, horizon: int = 30
+) -> DataFrame:
     """For each reading of a reserved engine, the probability that it fails within ``horizon`` flights.
 
     A fleet whose training rows show only one outcome gets no model.
     """
     means = recipes.smoothed(read_table(spark, data_dir, "telemetry"), cap=None)
     sided = with_listed_split(means, read_table(spark, data_dir, "reserved_units"))
-    labelled = recipes.complete_rows(sided.withColumn("outcome", F.expr(f"double(rul <= {horizon})")), SMOOTHED)
-    rows = Protocol.UNITS.scale(labelled, SMOOTHED)
-    train = rows.where("split = 'train'")
+    rows = recipes.complete_rows(sided.withColumn("outcome", F.expr(f"double(rul <= {horizon})")), SMOOTHED)
+    table = Workspace(spark, output).write(Protocol.UNITS.scale(rows, SMOOTHED), "model_input", ["dataset", "split"])
+    train = table.where("split = 'train'")
     outcomes = train.groupBy("dataset").agg(F.expr("min(outcome) < max(outcome) AS has_both"))
     models = fit(Logistic(), Lookup(outcomes.where("has_both"), ["dataset"]).join(train, "semi"), SMOOTHED, "outcome")
-    scored = models.score(rows.where("split = 'test'"))
+    scored = models.score(table.where("split = 'test'"))
     return scored.selectExpr(*READING, "outcome = 1 AS near_failure", "prediction AS probability")

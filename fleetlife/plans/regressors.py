@@ -106,8 +106,9 @@ def tune_boosted_trees(
     Under ``Protocol.UNITS`` the test engines stay out altogether, and a fifth of the others pick the winner.
     """
     workspace = Workspace(spark, output)
-    labelled = recipes.unsmoothed(read_table(spark, data_dir, "telemetry"))
-    sided = protocol.split(materialise(protocol.visible(protocol.split(labelled)).drop("split")))
+    labelled = materialise(recipes.unsmoothed(read_table(spark, data_dir, "telemetry")))
+    open_to_tuning = protocol.visible(protocol.split(labelled)).drop("split")
+    sided = protocol.split(open_to_tuning)
     ranges = protocol.ranges(sided, KEPT_SENSORS)
     workspace.write(ranges.as_rows(), "sensor_ranges")
     runs = [

@@ -1,6 +1,7 @@
-"""Small files and listings on any file system that Spark is set up to reach."""
+"""Listings, small files and arriving files on any file system that Spark is set up to reach."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,6 +45,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip those that arrive with a date over a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -36,7 +36,7 @@ def replay_table(
         pieces = batches * max(table.rdd.getNumPartitions(), 1)
         workspace.write(table.repartitionByRange(pieces, *arrival), f"incoming/{name}")
     n_files = files_per_batch(spark.read.schema(table.schema).parquet(folder), batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", n_files).parquet(folder)
+    return files.file_stream(spark, n_files).schema(table.schema).parquet(folder)
 
 
 def replay_feed(workspace: Workspace, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ class LiveReadings(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(batch.where(f"NOT {all_present(READING)}"), batch_id)
-        self.table.upsert(feed.clean_messages(batch), batch_id)
+        self.table.upsert(feed.current_readings(batch), batch_id)
 
 
 class LiveFeatures(LiveTable):
@@ -76,7 +76,7 @@ class LiveFeatures(LiveTable):
         self.table = ChangeLog(workspace, "rolling_features", fields, READING)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.readings.upsert(feed.clean_messages(batch), batch_id)
+        arrived = self.readings.upsert(feed.current_readings(batch), batch_id)
         starts = Lookup(arrived.groupBy(*UNIT).agg(F.min("cycle").alias("since")), UNIT)
         touched = starts.join(self.readings.history(), "inner")
         lead_in = _last_cycles(touched.where("cycle < since"), WINDOW - 1)
@@ -108,7 +108,7 @@ class LiveForecasts(LiveTable):
         self._networks = FleetNetworks.from_table(stored_networks, Architecture(len(SMOOTHED)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.readings.upsert(feed.clean_messages(batch), batch_id)
+        arrived = self.readings.upsert(feed.current_readings(batch), batch_id)
         history = self.readings.history()
         units = materialise(self._last_steps(_last_cycles(for_units(history, arrived), self.RECENT)))
         settled = f"n_readings < {self.RECENT} OR (n_steps = {SEQUENCE_LENGTH} AND first_position >= {WINDOW})"
@@ -151,7 +151,7 @@ class LiveLabels(LiveTable):
         self.table = ChangeLog(workspace, "labelled_readings", fields, READING, live="rul >= 0")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.readings.upsert(feed.clean_messages(batch), batch_id)
+        arrived = self.readings.upsert(feed.current_readings(batch), batch_id)
         reported = self.notices.upsert(feed.clean_notices(batch), batch_id)
         touched = (
             stack([arrived, reported])

@@ -7,7 +7,7 @@ import pytest
 
 from fleetlife.models import training
 from fleetlife.models.learners import Boosted
-from fleetlife.models.lstm import Architecture
+from fleetlife.models.lstm import Architecture, Network
 from fleetlife.models.training import Journal, Progress, Schedule
 from fleetlife.operators.recipes import SMOOTHED
 from fleetlife.plans import recurrent
@@ -54,12 +54,12 @@ def test_number_of_weights(n_features, n_weights):
 
 
 def test_gradient_agrees_with_finite_differences():
-    network, rng = Architecture(3, hidden=(4, 3), dense=5), np.random.default_rng(1)
-    weights = rng.normal(0, 0.6, len(network.initial_weights(rng)))
+    architecture, rng = Architecture(3, hidden=(4, 3), dense=5), np.random.default_rng(1)
+    weights = rng.normal(0, 0.6, len(architecture.initial_weights(rng)))
     batch, targets = rng.normal(size=(6, 3, 7)), rng.normal(size=7)
 
     def loss_and_gradient(at):
-        return network.gradient(at, batch, targets, np.random.default_rng(2))
+        return Network(architecture, at).gradient(batch, targets, np.random.default_rng(2))
 
     nudges = 1e-6 * np.eye(len(weights))
     slopes = [(loss_and_gradient(weights + step)[0] - loss_and_gradient(weights - step)[0]) / 2e-6 for step in nudges]

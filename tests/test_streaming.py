@@ -1,5 +1,6 @@
 """Streams survive stops, take late data, and write only what a batch changes."""
 
+import os
 import random
 
 import pytest
@@ -115,6 +116,8 @@ def test_each_delivered_file_lands_once(spark, workspace, tmp_path):
         (tmp_path / f"logs/{delivery}").mkdir(parents=True)
         (tmp_path / f"logs/{delivery}/train_FD002.txt").write_text("\n".join([*good, "too short"]))
         (tmp_path / f"logs/{delivery}/notes.txt").write_text(good[0])
+        # The later delivery carries the earlier date, by years.
+        os.utime(tmp_path / f"logs/{delivery}/train_FD002.txt", (0, 10**9 // delivery))
         landed = landing.land_new_files(workspace, f"{tmp_path}/logs")
     assert rows(landed, "dataset", "delivery_id", "cycle") == [("FD002", d, c) for d in (1, 2) for c in (1, 1, 2)]
     quarantine = spark.read.parquet(workspace.path("quarantine"))
