@@ -1,6 +1,7 @@
 """Running streams over stored data, as for a backfill."""
 
 import math
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so they are changed for one start at a time.
+_STARTING = threading.Lock()
+
 
 def replay_table(
     workspace: Workspace, data_dir: str, name: str, arrival: Sequence[str], batches: int = REPLAY_BATCHES
@@ -67,14 +71,15 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     wanted = dict(STATE_SETTINGS)
     if is_single_machine(spark):
         wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        return writer.start()
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+    with _STARTING:
+        defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        for key, value in defaults.items():
+            spark.conf.set(key, value)
+        try:
+            return writer.start()
+        finally:
+            for key in defaults:
+                spark.conf.unset(key)
 
 
 def catch_up(spark: SparkSession, *writers: DataStreamWriter) -> None:

@@ -6,10 +6,17 @@ from fleetlife.operators.joins import BROADCAST_SETTING
 from fleetlife.session import get_session
 from tests import awkward
 
+# Test queries end before the JVM's optimising compiler could repay its work, so it is turned off.
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
+    session = get_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

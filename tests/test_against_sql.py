@@ -6,7 +6,8 @@ import importlib.util
 import pytest
 
 from fleetlife.cli import jobs
-from tests.helpers import assert_matches_sql
+from fleetlife.models.fleets import concurrently
+from tests.helpers import assert_matches_sql, assert_same_table, run_sql
 
 
 def statement_of(job):
@@ -28,13 +29,11 @@ JOINING = [
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(STATED[name](spark, awkward_dir), awkward_dir, statement_of(STATED[name]))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_dir, name):
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, statement_of(STATED[name]))
+def test_on_awkward_and_sample_tables(spark, awkward_dir, data_dir, name):
+    folders = [awkward_dir, data_dir]
+    results = concurrently(spark, lambda folder: STATED[name](spark, folder).toArrow(), folders)
+    for folder, result in zip(folders, results):
+        assert_same_table(result, run_sql(folder, statement_of(STATED[name])))
 
 
 @pytest.mark.parametrize("name", JOINING)
