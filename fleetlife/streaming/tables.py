@@ -57,7 +57,7 @@ class LiveReadings(LiveTable):
 
     def __init__(self, workspace: Workspace):
         self.table = _readings_log(workspace)
-        self.quarantine = ChangeLog(workspace, "quarantine", SCHEMAS["service_feed"], ["message_id"])
+        self.quarantine = ChangeLog(workspace, "feed_quarantine", SCHEMAS["service_feed"], ["message_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.upsert(batch.where(f"NOT {all_present(READING)}"), batch_id)
