@@ -6,12 +6,7 @@ from fleetlife.operators.joins import BROADCAST_SETTING
 from fleetlife.session import get_session
 from tests import awkward
 
-# Test queries end before the JVM's optimising compiler could repay its work, so it is turned off.
-SETTINGS = {
-    "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-}
+SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
 
 
 @pytest.fixture(scope="session")
