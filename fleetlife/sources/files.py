@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -17,7 +17,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -25,7 +25,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Contents of a small file; empty if it is missing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return b""
     stream = system.open(location)
@@ -37,7 +37,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location)
     try:
         stream.write(content)
@@ -50,6 +50,7 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

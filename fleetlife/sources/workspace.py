@@ -44,7 +44,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, partition_b
     so that folder is read as the empty string.
     """
     folders = {name for name in partition_by if schema[name].dataType == StringType()}
-    columns = [f"coalesce({name}, '') AS {name}" if name in folders else name for name in schema.names]
+    columns = [f"coalesce({name}, '') AS {name}" if name in folders else f"`{name}`" for name in schema.names]
     return spark.read.schema(schema).parquet(path).selectExpr(*columns)
 
 
