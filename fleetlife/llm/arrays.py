@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -77,4 +78,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def places_in(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Where each key stands in ``table``; -1 if it is absent."""
-    return pc.index_in(keys, value_set=pa.array(table)).fill_null(-1).to_numpy().astype(np.int64)
+    index = pd.Index(table, copy=False)
+    if index.is_unique:
+        return index.get_indexer(keys)
+    firsts = np.flatnonzero(~index.duplicated())
+    return np.append(firsts, -1)[index[firsts].get_indexer(keys)]
+
+
+def first_appearances(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys numbered in order of first appearance, and whether each row is such a first."""
+    codes, _ = pd.factorize(keys, size_hint=len(keys))
+    return codes, np.diff(np.maximum.accumulate(codes), prepend=-1) > 0

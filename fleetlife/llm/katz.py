@@ -17,7 +17,6 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,8 @@ from fleetlife.llm.ngrams import (
     counts_of_counts,
     distinct_rows,
     rare_words,
+    routed_trigrams,
     shortened,
-    trigrams_of,
     word_hashes,
 )
 from fleetlife.llm.packets import PACKETS, Shards, gather, pack, unpack
@@ -121,11 +120,12 @@ def fit_katz(docs: DataFrame, folder: str) -> KatzModel:
 
 
 def frequent_words(words: DataFrame, frequent_from: int) -> Broadcast:
-    """The columns of the at most ``SHORT_IDS`` frequent words, as arrays in the order of their ids."""
+    """The columns of the at most ``SHORT_IDS`` frequent words, in the order of their ids, and their ``index``."""
     table = words.where(f"count >= {frequent_from} OR word = {END}").toArrow()
     columns = {name: table[name].to_numpy() if len(table) else np.zeros(1, np.int64) for name in table.column_names}
     order = np.lexsort([columns["word"], -columns["count"], columns["word"] != END])
-    return words.sparkSession.sparkContext.broadcast({name: column[order] for name, column in columns.items()})
+    columns = {name: column[order] for name, column in columns.items()}
+    return words.sparkSession.sparkContext.broadcast(columns | {"index": pd.Index(columns["word"])})
 
 
 def with_rare_words(shards: DataFrame, words: DataFrame, tables: ShardedTables, scratch: Scratch) -> DataFrame:
@@ -148,8 +148,10 @@ def word_values(ids: np.ndarray, name: str, frequent: Broadcast, rare: pa.ListSc
 def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = pa.chunked_array([word_hashes(block["text"])[0] for block in text_blocks([batch])], pa.int64())
-            yield pa.record_batch(pc.value_counts(hashes).flatten(), ["word", "count"])
+            hashes = np.concatenate([word_hashes(block["text"])[0] for block in text_blocks([batch])])
+            hashes.sort()
+            starts = run_starts(hashes)
+            yield pa.record_batch({"word": hashes[starts], "count": np.diff(starts, append=len(hashes))})
 
     return texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -167,10 +169,10 @@ def _count_ngrams(texts: DataFrame, frequent: Broadcast, shards: Shards) -> Data
     """Per shard: its packed ``ngrams``, its ``rare`` words, and the ``tallies`` of its bigram and trigram counts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = pd.Index(frequent.value["word"])
         for block in text_blocks(batches):
-            trigrams, places = distinct_rows(trigrams_of(shortened(word_hashes(block["text"])[0], index)))
-            yield shards.scatter(shards.of(*trigrams[:2]), [*trigrams, np.bincount(places)])
+            tokens = shortened(word_hashes(block["text"])[0], frequent.value["index"])
+            targets, trigrams, places = routed_trigrams(tokens, shards)
+            yield shards.scatter(targets, [*trigrams, np.bincount(places)])
 
     def add_up(packets: pa.Table) -> pa.Table:
         *trigrams, counts = gather(packets)

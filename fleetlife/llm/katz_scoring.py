@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlife.llm.arrays import offsets_of, places_in, row_hashes
 from fleetlife.llm.corpus import Corpus, Scratch
 from fleetlife.llm.katz import KatzModel, Ngrams, Parameters, frequent_words, with_rare_words, word_values
-from fleetlife.llm.ngrams import END, distinct_rows, rare_words, shortened, trigrams_of, word_hashes
+from fleetlife.llm.ngrams import END, rare_words, routed_trigrams, shortened, word_hashes
 from fleetlife.llm.packets import PACKETS, Shards, gather, pack, unpack
 from fleetlife.llm.sharded import ShardedTables
 from fleetlife.sources.workspace import materialise
@@ -52,7 +51,7 @@ def _blocks(texts: DataFrame, homes: Shards, frequent: Broadcast) -> DataFrame:
 
     def encode(block: pa.Table) -> pa.Table:
         hashes, lengths = word_hashes(block["text"].combine_chunks())
-        tokens = shortened(hashes, pd.Index(frequent.value["word"]))
+        tokens = shortened(hashes, frequent.value["index"])
         documents = pack([block["doc_id"].to_numpy(), lengths, tokens])
         return pa.table({"shard": block["shard"][:1], "documents": [documents], "rare": [rare_words(tokens)]})
 
@@ -60,20 +59,10 @@ def _blocks(texts: DataFrame, homes: Shards, frequent: Broadcast) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(encode, "shard int, documents binary, rare array<long>")
 
 
-def _requests(tokens: np.ndarray, shards: Shards) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The distinct trigrams in the order of their shards: those shards, the trigrams, and each token's ticket."""
-    trigrams, places = distinct_rows(trigrams_of(tokens))
-    targets = shards.of(*trigrams[:2])
-    order = np.argsort(targets.astype(np.min_scalar_type(shards.count)), kind="stable")
-    tickets = np.empty_like(order)
-    tickets[order] = np.arange(len(order))
-    return targets[order], [column[order] for column in trigrams], tickets[places]
-
-
 def _ask(blocks: DataFrame, shards: Shards) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for home, documents in (row for batch in batches for row in zip(batch["shard"], batch["documents"])):
-            targets, trigrams, _ = _requests(unpack(documents.as_py())[2], shards)
+            targets, trigrams, _ = routed_trigrams(unpack(documents.as_py())[2], shards)
             yield shards.scatter(targets, [np.full(len(targets), home.as_py()), np.arange(len(targets)), *trigrams])
 
     return blocks.select("shard", "documents").mapInArrow(ask, PACKETS)
@@ -103,7 +92,7 @@ def _evaluate(
 ) -> DataFrame:
     def evaluate(block: pa.Table, packets: pa.Table) -> pa.Table:
         (doc_ids, lengths, tokens), rare = unpack(block["documents"][0].as_py()), block["rare"][0]
-        bigrams, trigrams, pair_backoffs = _replies_by_token(packets, _requests(tokens, model.shards)[2])
+        bigrams, trigrams, pair_backoffs = _replies_by_token(packets, routed_trigrams(tokens, model.shards)[2])
         words = word_values(tokens, "count", frequent, rare)
         word_backoffs = np.where(words > 0, word_values(tokens, "backoff", frequent, rare), 1.0)
         counts = [words, bigrams, np.where(np.roll(tokens, 1) == END, 0, trigrams)]

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from fleetlife.llm.arrays import run_starts
+from fleetlife.llm.arrays import first_appearances, row_hashes, run_starts
+from fleetlife.llm.packets import Shards
 from fleetlife.llm.words import Words
 
 # The id of the token that ends a text. It also stands for the missing words before a text's first.
@@ -36,10 +37,19 @@ def shortened(hashes: np.ndarray, frequent: pd.Index) -> np.ndarray:
     return np.where(places < 0, hashes, places)
 
 
-def trigrams_of(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``second``, ``third`` and ``first`` word of the trigram that ends in each token, the order they are sorted in."""
+def routed_trigrams(tokens: np.ndarray, shards: Shards) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The distinct trigrams of a block, in the order of the shards that their last two words belong to.
+
+    Gives those shards, the trigrams' second, third and first words, and the place of each token's trigram.
+    """
     second = np.roll(tokens, 1)
-    return second, tokens, np.where(second == END, END, np.roll(second, 1))
+    trigrams = second, tokens, np.where(second == END, END, np.roll(second, 1))
+    places, is_first = first_appearances(row_hashes(*trigrams))
+    targets = shards.of(second, tokens)[is_first]
+    order = np.argsort(targets.astype(np.min_scalar_type(shards.count)), kind="stable")
+    ranks, ends = np.empty_like(order), np.flatnonzero(is_first)[order]
+    ranks[order] = np.arange(len(order))
+    return targets[order], [words[ends] for words in trigrams], ranks[places]
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:

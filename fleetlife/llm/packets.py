@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fleetlife.llm.arrays import offsets_of, row_hashes, run_starts, text_blocks
+from fleetlife.llm.arrays import first_appearances, offsets_of, row_hashes, run_starts, text_blocks
 
 PACKETS = "shard int, payload binary"
 
@@ -27,15 +27,20 @@ Columns = Sequence[np.ndarray]
 
 def pack(columns: Columns) -> bytes:
     """Compress 64-bit integer columns. Small values and rising columns take the least room."""
-    compress, parts = zstandard.ZstdCompressor(level=1).compress, []
+    # Planes gain from entropy coding and from long runs; a search for short matches would only cost time.
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=8)
+    compress, parts = zstandard.ZstdCompressor(compression_params=settings).compress, []
     for column in columns:
         values = column.astype(np.uint64)
         rising = bool((values[1:] >= values[:-1]).all())
         if rising:
             values[1:] = values[1:] - values[:-1]
-        planes = np.minimum(values, _WIDE).astype("<u4").view(np.uint8)
-        streams = (planes[0::4], planes[1::4], planes[2::4], values[values >= _WIDE])
-        parts += [bytes([rising]), *(compress(stream.tobytes()) for stream in streams)]
+        top, wide = int(values.max(initial=1)), b""
+        if top >= _WIDE:
+            wide, values = compress(values[values >= _WIDE].tobytes()), np.minimum(values, _WIDE)
+        values = values.astype(np.uint32)
+        planes = (compress((values >> shift).astype(np.uint8)) if top >> shift else b"" for shift in (0, 8, 16))
+        parts += [bytes([rising]), wide, *planes]
     return np.array([len(parts), *map(len, parts)], "<u4").tobytes() + b"".join(parts)
 
 
@@ -45,12 +50,13 @@ def unpack(payload: bytes) -> list[np.ndarray]:
     cuts = offsets_of(np.frombuffer(payload, "<u4", n_parts, 4)) + 4 * (n_parts + 1)
     parts, columns = [payload[start:stop] for start, stop in pairwise(cuts.tolist())], []
     for first in range(0, n_parts, 5):
-        *planes, wide = map(decompress, parts[first + 1 : first + 5])
-        values = np.zeros(len(planes[0]), "<i8")
-        for place, plane in enumerate(planes):
-            values.view(np.uint8)[place::8] = np.frombuffer(plane, np.uint8)
-        values[values == _WIDE] = np.frombuffer(wide, "<i8")
-        columns.append(np.cumsum(values, out=values) if parts[first][0] else values)
+        [rising], wide, lowest, *higher = parts[first : first + 5]
+        values = np.frombuffer(decompress(lowest), np.uint8).astype("<i8")
+        for place, plane in enumerate(filter(None, higher), start=1):
+            values.view(np.uint8)[place::8] = np.frombuffer(decompress(plane), np.uint8)
+        if wide:
+            values[values == _WIDE] = np.frombuffer(decompress(wide), "<i8")
+        columns.append(values.cumsum(out=values) if rising else values)
     return columns
 
 
@@ -111,25 +117,19 @@ def rows_with_repeated_key(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             keys, documents, *others = extract(block)
-            codes = _codes(keys)
-            is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+            codes, is_first = first_appearances(keys)
             repeated = np.bincount(codes)[codes] > 1
             yield shards.scatter(shards.of(np.where(is_first, keys, documents)), [repeated, keys, documents, *others])
 
     def keep_repeated(packets: pa.Table) -> pa.Table:
         repeated, *columns = gather(packets)
-        codes = _codes(columns[0])
+        codes, _ = first_appearances(columns[0])
         kept = np.flatnonzero(repeated | (np.bincount(codes)[codes] > 1))
         return pa.table(emit(*(column[kept] for column in columns)))
 
     return shards.deliver(texts.mapInArrow(send, PACKETS)).applyInArrow(keep_repeated, schema)
 
 
-def _codes(keys: np.ndarray) -> np.ndarray:
-    """Number the distinct keys in order of first appearance."""
-    return pa.array(keys).dictionary_encode().indices.to_numpy()
-
-
 def _packets(columns: Columns, span: int) -> pa.RecordBatch:
     """One packet per ``span`` shards. The first column holds each row's shard; rows keep their order."""
     targets = columns[0] // span
