@@ -1,5 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -19,3 +21,24 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """The running session, or a new one. Jobs work in any session; none of ``SETTINGS`` is required."""
     builder = SparkSession.builder.appName("fleetlife").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset; its set-up is then completed with a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_single_machine(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="fleetlife-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")

@@ -1,8 +1,17 @@
 """Listings, small files and arriving files on any file system that Spark is set up to reach."""
 
+import math
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A session may turn off the marker of a finished write, so writers whose work ``is_complete`` judges turn it on.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Session setting for the most bytes of files in one batch of a stream.
+BATCH_BYTES_SETTING = "spark.fleetlife.batchBytes"
+BATCH_BYTES = 4 << 30
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -11,7 +20,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
+    """Whether a write with ``MARK_SUCCESS`` to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -23,6 +32,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Contents of a small file; empty if it is missing."""
     system, location = locate(spark, path)
@@ -45,9 +60,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader of new files. By default Spark would skip those that arrive with a date over a week old."""
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def file_stream(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
+    """A reader of new files, which takes those below ``folder`` in at least about ``batches`` batches of bounded size.
+
+    By default Spark would skip files that arrive with a date over a week old.
+    """
+    system, location = locate(spark, folder)
+    most = int(spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    share = math.ceil(system.getContentSummary(location).getLength() / batches) if batches > 1 else most
+    return spark.readStream.options(maxBytesPerTrigger=min(share or most, most), maxFileAge="36500d")
 
 
 def locate(spark: SparkSession, path: str):

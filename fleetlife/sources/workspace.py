@@ -1,36 +1,15 @@
 """Where jobs put their tables and checkpoints."""
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from fleetlife.session import shared_folder
 from fleetlife.sources import files
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether the session runs its tasks in its own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not is_single_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fleetlife-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -84,6 +63,6 @@ class Workspace:
         return self._write(df, name, partition_by, "dynamic")
 
     def _write(self, df: DataFrame, name: str, partition_by: Sequence[str], scope: str) -> DataFrame:
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope).option(files.MARK_SUCCESS, "true")
         writer.partitionBy(*partition_by).parquet(self.claim(name))
         return read_parquet(self.spark, self.path(name), df.schema, partition_by)

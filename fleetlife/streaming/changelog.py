@@ -1,8 +1,8 @@
 """An upsert sink for streams, on plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,10 @@ from fleetlife.sources.workspace import Workspace
 BATCH = "_batch"
 SNAPSHOT_EVERY = 50
 
+# Session setting for the buckets of a new table. A table keeps the number that it began with.
+BUCKETS_SETTING = "spark.fleetlife.streamBuckets"
+BUCKETS = 16
+
 
 class ChangeLog:
     """A keyed table, stored as one folder of changed rows per batch.
@@ -21,9 +25,10 @@ class ChangeLog:
     rewrite nearly everything. Here an upsert writes only its own rows. A folder counts once it is
     complete, and a repeated batch replaces its folder, so a stop neither loses nor repeats rows.
 
-    Per key, the row that is greatest in ``version`` is current, unless it fails ``live``. Every
-    ``snapshot_every`` batches the current rows are written out as a snapshot. Older folders are
-    not read after that, and can be left to the storage's retention rules.
+    Per key, the row that is greatest in ``version`` is current, unless it fails ``live``. Rows are
+    filed in buckets by the key columns in ``bucket_by``, so that a few units can be read without the
+    others. The buckets take turns, each once in ``snapshot_every`` batches, to have their current rows
+    written out as a snapshot. Their older files are not read after that, and may be expired.
     """
 
     def __init__(
@@ -35,31 +40,29 @@ class ChangeLog:
         version: Sequence[str] = (BATCH,),
         live: str = "true",
         snapshot_every: int = SNAPSHOT_EVERY,
+        bucket_by: Sequence[str] = (),
     ):
         self.workspace, self.name, self.snapshot_every = workspace, name, snapshot_every
-        self.key, self.version, self.live = key, version, live
+        self.key, self.version, self.live, self.bucket_by = key, version, live, bucket_by
         self.schema = StructType.fromDDL(f"{fields}, {BATCH} bigint")
+        self.n_buckets = self._stored_bucket_count() if bucket_by else 1
 
     def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        rows = changes.withColumn(BATCH, F.lit(batch_id).cast("bigint")).select(*self.schema.names)
-        stored = self.workspace.write(rows, f"{self.name}/{batch_id:012d}-changes")
-        if (batch_id + 1) % self.snapshot_every == 0:
-            snapshot = f"{self.name}/{batch_id:012d}-snapshot"
-            if not files.is_complete(self.workspace.spark, self.workspace.path(snapshot)):
-                self.workspace.write(self.resolve(self.history()), snapshot)
+        stored = self._write(changes.withColumn(BATCH, F.lit(batch_id).cast("bigint")), f"{batch_id:012d}-changes")
+        snapshot = f"{batch_id:012d}-snapshot"
+        if (due := self._due(batch_id)) and not files.is_complete(self.workspace.spark, self._path(snapshot)):
+            self._write(self.resolve(self._history(due)), snapshot)
         return stored
 
-    def history(self) -> DataFrame:
-        """All stored versions, to be narrowed down to the keys of interest before ``resolve`` shuffles them."""
-        spark, folders = self.workspace.spark, []
-        for child in sorted(files.children(spark, self.workspace.path(self.name)), reverse=True):
-            folder = self.workspace.path(f"{self.name}/{child}")
-            if files.is_complete(spark, folder):
-                folders.append(folder)
-                if child.endswith("-snapshot"):
-                    break
-        return spark.read.schema(self.schema).parquet(*folders)
+    def history(self, near: DataFrame | None = None) -> DataFrame:
+        """All stored versions, or those in the buckets of the rows of ``near``.
+
+        Narrow them down to the keys of interest before ``resolve`` shuffles them.
+        """
+        if near is None:
+            return self._history(range(self.n_buckets))
+        return self._history(bucket for (bucket,) in near.select(self._bucket).distinct().collect())
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         """The current rows among some of the ``history``, which must include all versions of their keys."""
@@ -68,3 +71,36 @@ class ChangeLog:
     def read(self) -> DataFrame:
         """The table's current rows."""
         return self.resolve(self.history()).drop(BATCH)
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self.bucket_by), F.lit(self.n_buckets))
+
+    def _path(self, child: str) -> str:
+        return self.workspace.path(f"{self.name}/{child}")
+
+    def _stored_bucket_count(self) -> int:
+        spark, path = self.workspace.spark, self.workspace.claim(f"{self.name}/_buckets")
+        if not files.read_bytes(spark, path):
+            files.write_bytes(spark, path, spark.conf.get(BUCKETS_SETTING, str(BUCKETS)).encode())
+        return int(files.read_bytes(spark, path))
+
+    def _due(self, batch_id: int) -> range:
+        """The buckets that get a snapshot after this batch."""
+        laps, turn = divmod(batch_id + 1, self.snapshot_every)
+        return range(turn, self.n_buckets if laps else 0, self.snapshot_every)
+
+    def _write(self, rows: DataFrame, child: str) -> DataFrame:
+        filed = rows.select(*self.schema.names, self._bucket.alias("bucket"))
+        return self.workspace.write(filed, f"{self.name}/{child}", ["bucket"]).drop("bucket")
+
+    def _history(self, buckets: Iterable[int]) -> DataFrame:
+        spark, wanted, paths = self.workspace.spark, set(buckets), []
+        for child in sorted(files.children(spark, self.workspace.path(self.name)), reverse=True):
+            batch_id, _, kind = child.partition("-")
+            if wanted and kind and files.is_complete(spark, self._path(child)):
+                present = set(files.children(spark, self._path(child)))
+                paths += [self._path(f"{child}/{name}") for name in present & {f"bucket={n}" for n in wanted}]
+                if kind == "snapshot":
+                    wanted -= set(self._due(int(batch_id)))
+        return spark.read.schema(self.schema).parquet(*sorted(paths), recursiveFileLookup=True)

@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 from fleetlife.operators import deliveries
 from fleetlife.schema import CHANNEL_FIELDS, READING_FIELDS, UNIT
 from fleetlife.sources import files
-from fleetlife.sources.logs import read_log_lines, stream_log_lines, write_log_files
-from fleetlife.sources.tables import read_table
+from fleetlife.sources.logs import stream_log_lines, write_log_files
 from fleetlife.sources.workspace import Workspace, read_parquet
-from fleetlife.streaming.replay import appending, catch_up, files_per_batch
+from fleetlife.streaming.replay import REPLAY_BATCHES, appending, catch_up, stage_new_files
+
+_LINE = ["delivery_id", "file_name", "line_no"]
 
 
 def landing_writers(lines: DataFrame, workspace: Workspace) -> list[DataStreamWriter]:
@@ -25,7 +26,7 @@ def landing_writers(lines: DataFrame, workspace: Workspace) -> list[DataStreamWr
 def land_new_files(workspace: Workspace, folder: str) -> DataFrame:
     """Land the log files below ``folder`` that no earlier call has, and return the whole landed table."""
     spark = workspace.spark
-    lines = stream_log_lines(spark, folder, files_per_batch(read_log_lines(spark, folder)))
+    lines = stream_log_lines(spark, folder, REPLAY_BATCHES)
     catch_up(spark, *landing_writers(lines, workspace))
     schema = StructType.fromDDL(f"{READING_FIELDS}, delivery_id bigint, {CHANNEL_FIELDS}")
     return read_parquet(spark, workspace.path("landed"), schema)
@@ -34,9 +35,17 @@ def land_new_files(workspace: Workspace, folder: str) -> DataFrame:
 def stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restore the delivered files from the table of their lines, land them, and sum up each unit's delivery."""
     workspace = Workspace(spark, output)
-    folder = workspace.path("deliveries")
-    if not files.is_complete(spark, folder):
-        write_log_files(read_table(spark, data_dir, "log_lines"), workspace, "deliveries")
+    folder = workspace.claim("deliveries")
+
+    def restore(lines: DataFrame, lot: str) -> None:
+        restored = workspace.path("restored_lines")
+        earlier = [f"{restored}/{other}" for other in files.children(spark, restored) if other != lot]
+        new = lines.join(spark.read.parquet(*earlier), _LINE, "anti") if earlier else lines
+        write_log_files(new, workspace, f"deliveries/{lot}")
+        workspace.write(new.select(*_LINE), f"restored_lines/{lot}")
+
+    files.make_folder(spark, folder)
+    stage_new_files(workspace, data_dir, "log_lines", restore)
     return (
         land_new_files(workspace, folder)
         .groupBy("delivery_id", *UNIT)

@@ -1,16 +1,18 @@
 """Running streams over stored data, as for a backfill."""
 
+import json
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetlife.operators.feed import MESSAGE_VERSION
+from fleetlife.session import is_single_machine
 from fleetlife.sources import files
-from fleetlife.sources.tables import read_table
-from fleetlife.sources.workspace import Workspace, is_single_machine
+from fleetlife.sources.tables import SCHEMAS, read_table
+from fleetlife.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
@@ -26,31 +28,45 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def replay_table(
-    workspace: Workspace, data_dir: str, name: str, arrival: Sequence[str], batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def stage_new_files(workspace: Workspace, data_dir: str, name: str, stage: Callable[[DataFrame, str], object]) -> None:
+    """Hand ``stage`` the rows of the table's files that are new or changed since last time, and a name for them.
 
-    The first run cuts the table into files by ``arrival`` below ``incoming/<name>``. Files that are
-    added to that folder later are picked up by the next run.
+    The files are noted only afterwards. After a stop they come again under the same name, so ``stage`` must replace it.
     """
-    spark, folder = workspace.spark, workspace.path(f"incoming/{name}")
+    spark, folder, known = workspace.spark, workspace.claim(f"staged/{name}"), set()
+    for number in count():
+        try:
+            known.update(json.loads(files.read_bytes(spark, f"{folder}/lot_{number}.json")))
+        except json.JSONDecodeError:
+            break
     table = read_table(spark, data_dir, name)
-    if not files.is_complete(spark, folder):
-        pieces = batches * max(table.rdd.getNumPartitions(), 1)
-        workspace.write(table.repartitionByRange(pieces, *arrival), f"incoming/{name}")
-    n_files = files_per_batch(spark.read.schema(table.schema).parquet(folder), batches)
-    return files.file_stream(spark, n_files).schema(table.schema).parquet(folder)
+    identity = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    if new := sorted({file for (file,) in table.selectExpr(identity).distinct().collect()} - known):
+        stage(table.where(f"{identity} IN ({', '.join(map(str, new))})"), f"lot_{number}")
+        files.write_bytes(spark, f"{folder}/lot_{number}.json", json.dumps(new).encode())
 
 
-def replay_feed(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The table ``service_feed`` as a stream."""
-    return replay_table(workspace, data_dir, "service_feed", MESSAGE_VERSION)
+def replay_table(workspace: Workspace, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table as a stream of at least about ``batches`` batches, even if it is a single file.
+
+    Each run cuts the files that the table has gained into pieces below ``incoming/<name>``, without a shuffle.
+    A file that was rewritten is replayed whole; its old rows are then repeats, which all jobs here ignore.
+    """
+    spark, folder = workspace.spark, workspace.claim(f"incoming/{name}")
 
+    def cut(rows: DataFrame, lot: str) -> None:
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches))
+        writer.parquet(f"{folder}/{lot}", "overwrite")
 
-def files_per_batch(waiting: DataFrame, batches: int = REPLAY_BATCHES) -> int:
-    """How many files a batch must take for those of ``waiting`` to fill about ``batches`` batches."""
-    return max(math.ceil(len(waiting.inputFiles()) / batches), 1)
+    files.make_folder(spark, folder)
+    stage_new_files(workspace, data_dir, name, cut)
+    reader = files.file_stream(spark, folder, batches).schema(SCHEMAS[name])
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def replay_feed(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The table ``service_feed`` as a stream."""
+    return replay_table(workspace, data_dir, "service_feed")
 
 
 def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:

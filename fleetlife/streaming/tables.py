@@ -56,7 +56,7 @@ class LiveReadings(LiveTable):
     """The current version of every reading in ``table``; messages that name none go to ``quarantine``."""
 
     def __init__(self, workspace: Workspace):
-        self.table = _readings_log(workspace)
+        self.table = _readings_log(workspace, "live_readings", bucket_by=())
         self.quarantine = ChangeLog(workspace, "feed_quarantine", SCHEMAS["service_feed"], ["message_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +78,7 @@ class LiveFeatures(LiveTable):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.readings.upsert(feed.current_readings(batch), batch_id)
         starts = Lookup(arrived.groupBy(*UNIT).agg(F.min("cycle").alias("since")), UNIT)
-        touched = starts.join(self.readings.history(), "inner")
+        touched = starts.join(self.readings.history(starts.table), "inner")
         lead_in = _last_cycles(touched.where("cycle < since"), WINDOW - 1)
         readings = self.readings.resolve(touched.where("cycle >= since").union(lead_in))
         flagged = materialise(readings.selectExpr(*READING, *KEPT_SENSORS, f"int({BATCH} = {batch_id}) AS new"))
@@ -109,7 +109,7 @@ class LiveForecasts(LiveTable):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.readings.upsert(feed.current_readings(batch), batch_id)
-        history = self.readings.history()
+        history = self.readings.history(arrived)
         units = materialise(self._last_steps(_last_cycles(for_units(history, arrived), self.RECENT)))
         settled = f"n_readings < {self.RECENT} OR (n_steps = {SEQUENCE_LENGTH} AND first_position >= {WINDOW})"
         unsettled = units.where(f"NOT ({settled})")
@@ -159,7 +159,8 @@ class LiveLabels(LiveTable):
             .agg(F.expr("min(cycle) AS since"), F.expr("count(notice_id) > 0 AS reported"))
         )
         failures = Lookup(touched.join(self.notices.read().drop("reported_at"), list(UNIT)), UNIT)
-        due = self.readings.resolve(failures.join(self.readings.history(), "inner").where("reported OR cycle >= since"))
+        versions = failures.join(self.readings.history(failures.table), "inner")
+        due = self.readings.resolve(versions.where("reported OR cycle >= since"))
         self.table.upsert(due.withColumn("rul", F.expr(capped("failed_cycle - cycle", RUL_CAP))), batch_id)
 
 
@@ -185,14 +186,14 @@ def stream_sequence_scores(spark: SparkSession, data_dir: str, output: str | Non
 def stream_labels_on_failure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Labels for the feed's readings of failed engines, with the message and notice behind each."""
     workspace = Workspace(spark, output)
-    notices = replay_table(workspace, data_dir, "failure_notices", NOTICE_VERSION)
+    notices = replay_table(workspace, data_dir, "failure_notices")
     labelled = LiveLabels(workspace).catch_up(replay_feed(workspace, data_dir), notices)
     return labelled.select(*READING, "message_id", "notice_id", "rul")
 
 
-def _readings_log(workspace: Workspace, name: str = "live_readings") -> ChangeLog:
+def _readings_log(workspace: Workspace, name: str, bucket_by: tuple[str, ...] = UNIT) -> ChangeLog:
     fields = f"{READING_FIELDS}, message_id bigint, received_at timestamp, flown_at timestamp, {CHANNEL_FIELDS}"
-    return ChangeLog(workspace, name, fields, READING, MESSAGE_VERSION)
+    return ChangeLog(workspace, name, fields, READING, MESSAGE_VERSION, bucket_by=bucket_by)
 
 
 def _last_cycles(versions: DataFrame, n: int) -> DataFrame:

@@ -45,7 +45,7 @@ def configure(spark):
     previous = {}
 
     def change(key, value):
-        previous[key] = spark.conf.get(key, None)
+        previous.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change

@@ -2,17 +2,23 @@
 
 import os
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetlife.cli import jobs
+from fleetlife.sources import files
+from fleetlife.sources.logs import stream_log_lines
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace
 from fleetlife.streaming import landing, monitors, monitors_sql, tables, tables_sql
-from fleetlife.streaming.changelog import BATCH, ChangeLog
-from fleetlife.streaming.replay import STATE_SETTINGS
+from fleetlife.streaming.changelog import BATCH, BUCKETS_SETTING, ChangeLog
+from fleetlife.streaming.replay import STATE_SETTINGS, catch_up, checkpointed
 from tests import awkward
-from tests.helpers import assert_matches_sql, rows, run_sql, stop_at_call
+from tests.helpers import assert_matches_sql, assert_same_table, rows, run_sql, stop_at_call
+from tests.test_against_sql import statement_of
 
 
 @pytest.fixture
@@ -71,6 +77,75 @@ def test_a_job_stopped_in_its_second_batch_resumes(
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_resumed_job_takes_in_what_its_tables_gained(spark, awkward_dir, tmp_path, configure, name):
+    configure(files.MARK_SUCCESS, "false")
+    data, growing = tmp_path / "data", ("service_feed", "failure_notices", "log_lines")
+    shutil.copytree(awkward_dir, data, ignore=lambda *_: [f"{table}.parquet" for table in growing])
+    whole = {table: pq.read_table(f"{awkward_dir}/{table}.parquet") for table in growing}
+
+    def deliver(part, stretch):
+        for table, content in whole.items():
+            (data / f"{table}.parquet").mkdir(exist_ok=True)
+            chosen = [row for row in range(len(content)) if row % 3 in stretch]
+            pq.write_table(content.take(chosen), data / f"{table}.parquet/{part}.parquet")
+
+    def resumed():
+        deliver("first", {0})
+        STREAMS[name](spark, str(data), f"{tmp_path}/out")
+        deliver("first", {0, 1})
+        deliver("second", {2})
+        return STREAMS[name](spark, str(data), f"{tmp_path}/out")
+
+    statement = statement_of(STREAMS[name])
+    expected = run_sql(awkward_dir, statement) if statement else STREAMS[name](spark, awkward_dir).toArrow()
+    assert_same_table(resumed().toArrow(), expected, tolerance=1e-6)
+
+
+def test_batches_are_bounded_in_bytes(spark, workspace, tmp_path, configure):
+    configure(files.BATCH_BYTES_SETTING, "25")
+    for delivery in range(8):
+        (tmp_path / f"logs/{delivery}").mkdir(parents=True)
+        (tmp_path / f"logs/{delivery}/train_FD001.txt").write_text("ten bytes\n")
+    sizes, lines = [], stream_log_lines(spark, f"{tmp_path}/logs")
+    catch_up(spark, checkpointed(lines, workspace, "sizes").foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [2, 2, 2, 2]
+
+
+def test_buckets_are_compacted_in_turn(spark, workspace, configure):
+    configure(BUCKETS_SETTING, "4")
+    table = ChangeLog(workspace, "stock", "item long, amount int", ["item"], snapshot_every=2, bucket_by=["item"])
+    for batch_id in range(4):
+        table.upsert(spark.range(batch_id, 20).selectExpr("id AS item", f"{batch_id} AS amount"), batch_id)
+    assert rows(table.read()) == [(item, min(item, 3)) for item in range(20)]
+    assert 20 < table.history().count() < 37
+    configure(BUCKETS_SETTING, "9")
+    assert ChangeLog(workspace, "stock", "item long, amount int", ["item"], bucket_by=["item"]).n_buckets == 4
+
+
+@pytest.mark.parametrize("kind", [tables.LiveFeatures, tables.LiveForecasts, tables.LiveLabels])
+def test_one_message_reads_only_the_bucket_of_its_unit(spark, workspace, as_table, awkward_dir, tmp_path, kind):
+    networks = [read_table(spark, awkward_dir, "stored_networks")] if kind is tables.LiveForecasts else []
+    live, draw = kind(workspace, *networks), random.Random(0)
+
+    def apply(batch_id, units):
+        messages = [awkward.message(99 * batch_id + u, awkward.reading(draw, "FD001", u, batch_id + 1)) for u in units]
+        notices = as_table("failure_notices", [awkward.notice(batch_id, 1, "FD001", 7, 5)])
+        live.apply(as_table("service_feed", messages).unionByName(notices, allowMissingColumns=True), batch_id)
+        return tmp_path.glob(f"out/{live.readings.name}/{batch_id:012d}-changes/*/*.parquet")
+
+    everything, [own] = list(apply(0, range(60))), apply(1, [7])
+    others = [path for path in everything if path.parent.name != own.parent.name]
+    # With the other buckets damaged on purpose, a batch succeeds only if it opens none of them.
+    for path in others:
+        path.write_text("damaged")
+    apply(2, [7])
+    assert len(others) > 10 and rows(live.table.history().where(f"{BATCH} = 2").select("unit_id").distinct()) == [(7,)]
+
+
 def test_messages_delivered_again_after_a_restart_count_once(spark, awkward_dir, tmp_path):
     messages = run_sql(awkward_dir, "FROM service_feed").to_pylist()
     awkward.write_table(tmp_path / "data", "telemetry", run_sql(awkward_dir, "FROM telemetry").to_pylist())
