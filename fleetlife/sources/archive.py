@@ -1,100 +1,117 @@
 """A Parquet table of readings that takes upserts without being rewritten whole."""
 
+import json
+import uuid
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fleetlife.operators.joins import Lookup
-from fleetlife.schema import READING
+from fleetlife.schema import READING, UNIT
 from fleetlife.sources import files
 from fleetlife.sources.workspace import Workspace, read_parquet
 
-PARTITIONS = ("dataset", "shard")
+SHARD_UNITS = 32
+MAX_SHARDS = 4096
+
+# A very long life moves on through stretches of about a million cycles, so that a change need not rewrite it all.
+_STRETCH = "pmod(shiftright(cycle, 20), 1024)"
 
-# Neighbouring units share a shard, and a very long life moves on through the shards. Their number
-# per dataset is bounded, so that scattered unit ids cannot give every unit a folder.
-SHARD = "pmod(shiftright(unit_id, 18) + shiftright(cycle, 24), 4096)"
+_PARTITIONS = ("dataset", "shard", "stretch", "version")
+_SHARD_NAME = "concat_ws('/', xxhash64(dataset), shard)"
+_FOLDER_NAME = f"concat_ws('/', {_SHARD_NAME}, stretch)"
 
 
 class Archive:
-    """A table with one row per reading, partitioned by dataset and shard.
+    """A table with one row per reading, partitioned by dataset, shard of units and stretch of cycles.
 
-    An upsert first writes the new content of the shards it touches to a journal, and only then
-    swaps them in. If it stops before the journal is whole, the table is unchanged. If it stops
-    later, ``read`` takes those shards from the journal, and the next upsert finishes the swap.
-    One job at a time may write.
+    An upsert writes each folder that it touches once, as a new version, and then a small manifest that names the
+    current version of every folder. A stop before the manifest is whole leaves the table unchanged. Versions
+    that the latest manifest does not name are never read again, and may be expired. One job at a time may write.
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: StructType):
         self.workspace, self.name, self.columns = workspace, name, schema.names
-        self._stored_schema = StructType([*schema, StructField("shard", LongType())])
-        self._journal = f"{name}_journal"
+        self._stored_schema = StructType([*schema, *StructType.fromDDL("shard long, stretch long, version string")])
 
     def exists(self) -> bool:
         """Whether the table has been created in full."""
-        return files.exists(self.workspace.spark, self._state_path)
+        return self._manifest() is not None
+
+    def create(self, rows: DataFrame, shard_units: int = SHARD_UNITS, max_shards: int = MAX_SHARDS) -> None:
+        """Make ``rows`` the table's content. The layout is stored with the table.
 
-    def create(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content."""
-        self.workspace.write(_sharded(rows.select(*self.columns)), self.name, PARTITIONS)
-        self._mark(b"settled")
+        ``shard_units`` neighbouring units share a shard, and after ``max_shards`` the shards of a dataset are reused.
+        """
+        manifest = {"shard_units": shard_units, "max_shards": max_shards, "versions": {}}
+        self._commit(_by_folder(rows.select(*self.columns), manifest), manifest)
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        stored = self._read(self.name)
-        if self._is_swapping():
-            journal = self._read(self._journal)
-            stored = _shards_of(journal).join(stored, "anti").unionByName(journal)
-        return stored.select(*self.columns)
+        return self._read(self._manifest()["versions"]).select(*self.columns)
+
+    def read_units(self, units: DataFrame) -> DataFrame:
+        """The stored rows of the units that occur in ``units``. Only their shards are scanned."""
+        wanted, manifest = Lookup(units.select(*UNIT).distinct(), UNIT), self._manifest()
+        shards = _names(_with_shard(wanted.table, manifest), _SHARD_NAME)
+        versions = {name: v for name, v in manifest["versions"].items() if name.rpartition("/")[0] in shards}
+        return wanted.join(self._read(versions), "semi").select(*self.columns)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The stored rows for the readings named in ``keys``. Only their shards are scanned."""
-        self._finish_swap()
+        """The stored rows for the readings named in ``keys``. Only their folders are scanned."""
         wanted = Lookup(keys.select(*READING), READING)
-        return wanted.join(self._read_shards(wanted.table), "semi").select(*self.columns)
+        return wanted.join(self._read_folders(wanted.table, self._manifest()), "semi").select(*self.columns)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace or add rows by their key. ``changes`` is read twice, so it should be stored."""
-        self._finish_swap()
-        replaced = Lookup(changes.select(*READING), READING)
-        kept = replaced.join(self._read_shards(replaced.table), "anti")
+        replaced, manifest = Lookup(changes.select(*READING), READING), self._manifest()
+        kept = replaced.join(self._read_folders(replaced.table, manifest).drop("version"), "anti")
         # A broadcast leaves the kept rows gathered by folder, as they were read.
-        kept = kept if replaced.is_small else _sharded(kept)
-        self.workspace.write(kept.unionByName(_sharded(changes.select(*self.columns))), self._journal, PARTITIONS)
-        self._mark(b"swapping")
-        self._finish_swap()
+        kept = kept if replaced.is_small else _by_folder(kept, manifest)
+        self._commit(kept.unionByName(_by_folder(changes.select(*self.columns), manifest)), manifest)
+
+    def _manifest(self) -> dict | None:
+        """The latest manifest that was written in full."""
+        spark, folder = self.workspace.spark, self.workspace.path(f"{self.name}/_manifests")
+        for name in sorted(files.children(spark, folder), reverse=True):
+            with suppress(json.JSONDecodeError):
+                return json.loads(files.read_bytes(spark, f"{folder}/{name}"))
+        return None
+
+    def _commit(self, rows: DataFrame, manifest: dict) -> None:
+        version, path = f"v{uuid.uuid4().hex}", self.workspace.claim(self.name)
+        rows.withColumn("version", F.lit(version)).write.parquet(path, "append", list(_PARTITIONS))
+        written = _names(self._all_versions().where(F.col("version") == version), _FOLDER_NAME)
+        self._publish(manifest | {"versions": manifest["versions"] | dict.fromkeys(written, version)})
 
-    @property
-    def _state_path(self) -> str:
-        return self.workspace.path(f"{self.name}/_state")
+    def _publish(self, manifest: dict) -> None:
+        spark, folder = self.workspace.spark, self.workspace.path(f"{self.name}/_manifests")
+        number = int(max(files.children(spark, folder), default="0").removesuffix(".json")) + 1
+        files.write_bytes(spark, f"{folder}/{number:012d}.json", json.dumps(manifest).encode())
 
-    def _mark(self, state: bytes) -> None:
-        files.write_bytes(self.workspace.spark, self._state_path, state)
+    def _all_versions(self) -> DataFrame:
+        return read_parquet(self.workspace.spark, self.workspace.path(self.name), self._stored_schema, ["dataset"])
 
-    def _is_swapping(self) -> bool:
-        return files.read_bytes(self.workspace.spark, self._state_path) == b"swapping"
+    def _read(self, versions: dict[str, str]) -> DataFrame:
+        current = ", ".join(f"'{name}/{version}'" for name, version in versions.items()) or "NULL"
+        return self._all_versions().where(f"concat_ws('/', {_FOLDER_NAME}, version) IN ({current})")
 
-    def _finish_swap(self) -> None:
-        if self._is_swapping():
-            self.workspace.write_partitions(self._read(self._journal), self.name, PARTITIONS)
-            self._mark(b"settled")
+    def _read_folders(self, keys: DataFrame, manifest: dict) -> DataFrame:
+        touched = _names(_with_shard(keys, manifest).withColumn("stretch", F.expr(_STRETCH)), _FOLDER_NAME)
+        return self._read({name: version for name, version in manifest["versions"].items() if name in touched})
 
-    def _read(self, name: str) -> DataFrame:
-        return read_parquet(self.workspace.spark, self.workspace.path(name), self._stored_schema, PARTITIONS)
 
-    def _read_shards(self, keys: DataFrame) -> DataFrame:
-        """All stored rows of the shards that ``keys`` fall in, which are at most 4096 per dataset."""
-        touched = keys.groupBy("dataset").agg(F.collect_set(F.expr(SHARD))).collect()
-        wanted = F.lit(False)
-        for dataset, shards in touched:
-            wanted |= (F.col("dataset") == dataset) & F.col("shard").isin(shards)
-        return self._read(self.name).where(wanted)
+def _with_shard(rows: DataFrame, manifest: dict) -> DataFrame:
+    return rows.withColumn("shard", F.expr(f"pmod(unit_id div {manifest['shard_units']}, {manifest['max_shards']})"))
 
 
-def _sharded(rows: DataFrame) -> DataFrame:
-    """Add the shard and gather rows by folder; unlike a repartition, this splits a large folder over tasks."""
-    return rows.withColumn("shard", F.expr(SHARD)).hint("rebalance", *PARTITIONS)
+def _by_folder(rows: DataFrame, manifest: dict) -> DataFrame:
+    """Gather rows by folder; unlike a repartition, this splits a large folder over tasks."""
+    return _with_shard(rows, manifest).withColumn("stretch", F.expr(_STRETCH)).hint("rebalance", *_PARTITIONS[:-1])
 
 
-def _shards_of(rows: DataFrame) -> Lookup:
-    return Lookup(rows.select(*PARTITIONS).distinct(), PARTITIONS)
+def _names(rows: DataFrame, name: str) -> set[str]:
+    """The shards or folders that the rows fall in, whose number the layout bounds."""
+    return {found for (found,) in rows.selectExpr(name).distinct().collect()}

@@ -8,16 +8,19 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from fleetlife.operators import recipes
-from fleetlife.plans import features, ingest
+from fleetlife.plans import features, holdout, ingest
 from fleetlife.plans.ingest_sql import INGEST_LOG_FILES, MERGE_DELIVERIES, QUARANTINE_BAD_LINES
+from fleetlife.plans.shared_sql import each
 from fleetlife.schema import CHANNELS, READING, READING_FIELDS
+from fleetlife.session import shared_folder
 from fleetlife.sources.archive import Archive
 from fleetlife.sources.logs import read_log_lines, read_telemetry
-from fleetlife.sources.workspace import Workspace, shared_folder
+from fleetlife.sources.workspace import Workspace
 from tests import awkward
 from tests.helpers import Stopped, assert_matches_sql, assert_same_table, rows, run_sql, stop_at_call
 
 FIELDS = f"{READING_FIELDS}, x int"
+UNRESERVED = "telemetry ANTI JOIN reserved_units USING (dataset, unit_id)"
 
 
 def write_text(path, *lines):
@@ -48,6 +51,39 @@ def test_delivery_and_dataset_come_from_the_path(spark, tmp_path):
     assert rows(read_log_lines(spark, folder, ["FD002"]), "line") == [(names[1],)]
 
 
+def test_an_input_folder_named_like_a_number_is_no_delivery(spark, tmp_path):
+    old, new = (awkward.life(random.Random(seed), "FD001", 1, [1])[0] for seed in (1, 2))
+    write_text(tmp_path / "2025/train_FD001.txt", awkward.as_line(old))
+    write_text(tmp_path / "2025/7/train_FD001.txt", awkward.as_line(new))
+    for folder in (f"{tmp_path}/2025", f"file://{tmp_path}/2025/"):
+        assert rows(read_log_lines(spark, folder), "delivery_id") == [(0,), (7,)]
+    loaded = ingest.load_log_folder(Workspace(spark), f"{tmp_path}/2025")
+    assert rows(loaded, "delivery_id", "sensor_2") == [(7, new["sensor_2"])]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (holdout.reserved_unit_readings, "other_readings", f"SELECT DISTINCT * FROM {UNRESERVED}"),
+        (
+            features.scaled_sensor_vectors,
+            "incomplete_readings",
+            f"SELECT DISTINCT * FROM telemetry WHERE {each('{c} IS NULL', between=' OR ')}",
+        ),
+        (
+            features.scale_on_training_units,
+            "sensor_ranges",
+            f"""SELECT dataset, sensor, min(x) AS min_value, max(x) AS max_value
+                FROM (FROM {UNRESERVED}) UNPIVOT INCLUDE NULLS (x FOR sensor IN ({each("{c}")})) GROUP BY ALL""",
+        ),
+    ],
+    ids=["other_readings", "incomplete_readings", "sensor_ranges"],
+)
+def test_tables_that_jobs_store_on_the_side(spark, awkward_dir, tmp_path, job, table, statement):
+    job(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/{table}"), awkward_dir, statement)
+
+
 def test_readings_survive_a_trip_through_log_files(spark, tmp_path):
     records = awkward.life(random.Random(1), "FD003", 4, range(1, 30))
     write_text(tmp_path / "logs/train_FD003.txt", *map(awkward.as_line, records))
@@ -100,31 +136,39 @@ def changes(spark):
 UPSERTED = [("a", 1, 1, 0), ("a", 1, 2, 7), ("a", 1, 3, 7), ("a", 10**6, 1, 0), ("b", 1, 1, 0)]
 
 
-def test_an_upsert_rewrites_only_the_shards_that_it_touches(archive, changes, tmp_path):
-    before = set(tmp_path.glob("archive/*/*/*.parquet"))
+def test_an_upsert_writes_only_the_shard_that_it_touches_and_only_once(spark, changes, tmp_path):
+    archive = Archive(Workspace(spark, str(tmp_path)), "archive", StructType.fromDDL(FIELDS))
+    archive.create(spark.range(100).selectExpr("'a' AS dataset", "id AS unit_id", "2L AS cycle", "0 AS x"), 10)
+    before = set(tmp_path.rglob("*.parquet"))
     archive.upsert(changes)
-    assert rows(archive.read()) == UPSERTED
-    assert {path.parent for path in before if not path.exists()} == {tmp_path / "archive/dataset=a/shard=0"}
+    written = set(tmp_path.rglob("*.parquet")) ^ before
+    assert {path.parents[2] for path in written} == {tmp_path / "archive/dataset=a/shard=0"}
+    assert spark.read.parquet(*map(str, written)).count() == 11
+    assert rows(archive.read()) == sorted([("a", unit, 2, 0) for unit in range(100) if unit != 1] + rows(changes))
+
+    # With all older files damaged on purpose, a read succeeds only if it opens none of them.
+    for path in before:
+        path.write_text("damaged")
+    assert rows(archive.read_units(changes)) == rows(changes)
 
 
-def test_a_stop_before_the_swap_changes_nothing(archive, changes, monkeypatch):
+def test_a_stop_before_the_manifest_changes_nothing(archive, changes, monkeypatch):
     before = rows(archive.read())
-    stop_at_call(monkeypatch, Archive, "_mark", 1)
+    stop_at_call(monkeypatch, Archive, "_publish", 1)
     with pytest.raises(Stopped):
         archive.upsert(changes)
     assert rows(archive.read()) == before
+    archive.upsert(changes)
+    assert rows(archive.read()) == UPSERTED
 
 
-def test_a_stop_in_the_middle_of_the_swap_loses_nothing(spark, archive, changes, tmp_path, monkeypatch):
-    stop_at_call(monkeypatch, Workspace, "write_partitions", 1)
-    with pytest.raises(Stopped):
-        archive.upsert(changes)
-    # As if the swap had got as far as clearing the shard.
-    for path in tmp_path.glob("archive/dataset=a/shard=0/*.parquet"):
-        path.unlink()
-    assert rows(archive.read()) == UPSERTED
+def test_a_stop_in_the_middle_of_the_manifest_loses_nothing(archive, changes, tmp_path):
+    before = rows(archive.read())
+    (tmp_path / "archive/_manifests/000000000002.json").write_text('{"shard_un')
+    assert rows(archive.read()) == before
+    archive.upsert(changes)
     archive.upsert(changes.limit(0))
-    assert rows(spark.read.parquet(f"{tmp_path}/archive"), *READING, "x") == UPSERTED
+    assert rows(archive.read()) == UPSERTED
 
 
 def test_deliveries_may_be_merged_singly_out_of_order_and_twice(spark, awkward_dir, tmp_path):
