@@ -20,10 +20,10 @@ from fleetlife.sources.workspace import materialise
 
 MAX_CONCURRENT_FITS = 12
 
-# An iterative fit passes over its rows hundreds of times. Below the first number of rows a task
-# costs more to launch than to run; above the second, its cached rows crowd an executor.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 1_000_000
+# Session setting for the rows in one partition of a fit. MLlib draws its samples per partition, so like the seed
+# this is part of a model's recipe. Fits of many millions of rows go faster with a larger number.
+FIT_ROWS_SETTING = "spark.fleetlife.fitPartitionRows"
+FIT_ROWS = 20_000
 
 
 def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
@@ -47,12 +47,12 @@ def assemble(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fitting_rows(df: DataFrame, n_rows: int, key: Sequence[str], features: Sequence[str], *others: str) -> DataFrame:
-    """Store ``features`` and the other columns for an iterative fit, in partitions of a fitting size.
+    """Store ``features`` and the other columns for an iterative fit, in partitions of about ``FIT_ROWS``.
 
-    Place and order of the rows depend on ``key`` alone, so that a seeded fit is repeatable.
+    Place and order of the rows depend only on their keys and on that setting, so the same rows and seed give the
+    same model on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(math.ceil(n_rows / MIN_PARTITION_ROWS), cores), math.ceil(n_rows / MAX_PARTITION_ROWS))
+    partitions = math.ceil(n_rows / int(df.sparkSession.conf.get(FIT_ROWS_SETTING, str(FIT_ROWS))))
     placed = df.repartition(partitions, *key).sortWithinPartitions(*key)
     return materialise(assemble(placed, features).select("features", *others))
 
@@ -78,6 +78,11 @@ class FleetModels:
         index = {"features": self.features, "datasets": list(self.models)}
         files.write_bytes(spark, f"{folder}/index.json", json.dumps(index).encode())
 
+    @staticmethod
+    def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether a ``save`` to this folder ran to its end."""
+        return bool(files.read_bytes(spark, f"{folder}/index.json"))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, model_class: type[Model]) -> "FleetModels":
         """Read models of the given MLlib class that ``save`` stored."""

@@ -1,8 +1,8 @@
 """Data-parallel training of the recurrent network, with early stopping and resumption.
 
-A fleet's samples are dealt into shards. In each epoch every shard runs minibatch Adam (Kingma and
-Ba, 2015) from the same weights in a task of its own, and the results are averaged by sample count
-(McMahan et al., 2017). Only weights and optimiser moments leave the executors.
+An epoch takes a fleet's samples in rounds, and each round is dealt into shards. Every shard runs minibatch
+Adam (Kingma and Ba, 2015) from the same weights in a task of its own, and the results are averaged by sample
+count (McMahan et al., 2017). Only weights and optimiser moments leave the executors.
 """
 
 import hashlib
@@ -10,7 +10,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,15 +26,11 @@ from fleetlife.operators.selection import for_fleet
 from fleetlife.operators.sequences import one_side
 from fleetlife.schema import SEED, SEQUENCE_LENGTH
 from fleetlife.sources import files
-from fleetlife.sources.workspace import materialise
+from fleetlife.sources.workspace import Workspace, materialise
 
 # Adam's decay rates for its two moments, and the floor under its denominator.
 BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 
-# Averaging n shards divides the noise of their steps by the root of n. The learning rate is raised
-# by as much, up to this factor, or an epoch would achieve less the more shards share it.
-MAX_RATE_GAIN = 4.0
-
 # The most task results that are added up in one place.
 FAN_IN = 32
 
@@ -46,13 +42,19 @@ HISTORY_FIELDS = (
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long and how fast to train. Training ends after ``patience`` epochs without a lower validation loss."""
+    """How long and how fast to train. Training ends after ``patience`` epochs without a lower validation loss.
+
+    ``shards`` tasks train side by side, and are averaged after at most about ``local_steps`` batches each. More
+    shards finish an epoch sooner but make fewer updates in it. No field changes with the data or the cluster.
+    """
 
     epochs: int = 100
     patience: int = 10
     batch: int = 64
     learning_rate: float = 0.001
     seed: int = SEED
+    shards: int = 2
+    local_steps: int = 200
 
 
 @dataclass(frozen=True)
@@ -141,13 +143,11 @@ def fit_networks(
 
     def fit_fleet(fleet: Row) -> Progress:
         own = for_fleet(strips, fleet.dataset)
-        train = _Shards(one_side(own, "train", length), fleet.n_train)
-        validation = _Shards(one_side(own, "validation", length), fleet.n_validation)
-        rate = schedule.learning_rate * min(math.sqrt(train.count), MAX_RATE_GAIN)
-        paced = replace(schedule, learning_rate=rate)
-        trainer = _Trainer(architecture, paced, length, fleet.label_mean, fleet.label_spread or 1.0)
+        rounds = _rounds(one_side(own, "train", length), fleet.n_train, schedule)
+        validation = _Shards.deal(one_side(own, "validation", length), schedule.shards).stored()
+        trainer = _Trainer(architecture, schedule, length, fleet.label_mean, fleet.label_spread or 1.0)
         identity = hashlib.sha256(repr((fleet, trainer)).encode()).hexdigest()[:16]
-        return _train(trainer, train, validation, Journal(spark, f"{folder}/{identity}"))
+        return _train(trainer, rounds, validation, Journal(spark, f"{folder}/{identity}"))
 
     fits = list(zip(fleets, concurrently(spark, fit_fleet, fleets)))
     history = [
@@ -179,21 +179,24 @@ def _describe(strips: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class _Shards:
-    """Samples dealt into stored partitions.
+    """Samples dealt into ``count`` partitions, in an order that depends on their keys alone."""
 
-    More shards finish an epoch sooner but make fewer updates in it. Their number grows with the
-    square root of the samples, so that both the tasks and the updates per epoch keep growing.
-    """
+    samples: DataFrame
+    count: int
 
-    def __init__(self, strips: DataFrame, n_samples: int):
-        self.n_samples, self.count = n_samples, math.ceil(math.sqrt(n_samples / 512))
+    @classmethod
+    def deal(cls, strips: DataFrame, count: int) -> "_Shards":
         mixed = strips.withColumn("draw", F.xxhash64("unit_id", "start"))
-        dealt = mixed.repartition(self.count, "draw").sortWithinPartitions("draw")
-        self._stored = materialise(dealt.selectExpr("samples.rul AS labels", "cast(steps AS array<float>) AS steps"))
+        dealt = mixed.repartition(count, "draw").sortWithinPartitions("draw")
+        return cls(dealt.selectExpr("samples.rul AS labels", "cast(steps AS array<float>) AS steps"), count)
+
+    def stored(self) -> "_Shards":
+        return _Shards(materialise(self.samples), self.count)
 
-    def average(self, work: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
-        """Run ``work`` on every shard, add up the vectors it gives in a tree, and divide by the samples."""
+    def total(self, work: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
+        """Run ``work`` on every shard, and add up the vectors that it gives in a tree."""
 
         def pack(produce: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> Callable:
             return lambda batches: iter([pd.DataFrame({"total": [np.asarray(produce(batches), np.float64).tobytes()]})])
@@ -201,11 +204,20 @@ class _Shards:
         def add(batches: Iterator[pd.DataFrame]) -> np.ndarray:
             return sum(np.frombuffer(total) for batch in batches for total in batch["total"])
 
-        totals, count = self._stored.mapInPandas(pack(work), "total binary"), self.count
+        totals, count = self.samples.mapInPandas(pack(work), "total binary"), self.count
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
             totals = totals.repartition(count).mapInPandas(pack(add), "total binary")
-        return sum(np.frombuffer(row.total) for row in totals.collect()) / self.n_samples
+        return sum(np.frombuffer(row.total) for row in totals.collect())
+
+
+def _rounds(strips: DataFrame, n_samples: int, schedule: Schedule) -> list[_Shards]:
+    """Store the samples in one folder per round, so that a round reads only its own."""
+    n_rounds = math.ceil(n_samples / (schedule.shards * schedule.local_steps * schedule.batch))
+    numbered = strips.withColumn("round", F.expr(f"pmod(xxhash64(start, unit_id), {n_rounds})"))
+    stored = Workspace(strips.sparkSession).write(numbered.hint("rebalance", "round"), "rounds", ["round"])
+    numbers = sorted(number for (number,) in stored.select("round").distinct().collect())
+    return [_Shards.deal(stored.where(f"round = {number}"), schedule.shards) for number in numbers]
 
 
 @dataclass(frozen=True)
@@ -226,9 +238,9 @@ class _Trainer:
         output[-1] += self.label_mean
         return converted
 
-    def run_epoch(self, chunks: Iterator[pd.DataFrame], state: np.ndarray, updates: int, epoch: int) -> np.ndarray:
-        """One pass over a shard. Gives loss, update count and state, each times the number of samples."""
-        rng = np.random.default_rng([self.schedule.seed, epoch, TaskContext.get().partitionId()])
+    def run_round(self, chunks: Iterator[pd.DataFrame], state: np.ndarray, updates: int) -> np.ndarray:
+        """One pass over a shard. Gives its number of samples, and that times loss, update count and state."""
+        rng = np.random.default_rng([self.schedule.seed, updates, TaskContext.get().partitionId()])
         weights, first, second = state = state.copy()
         network = Network(self.architecture, weights)
         seen, squared_errors = 0, 0.0
@@ -244,12 +256,12 @@ class _Trainer:
                 weights -= rate * first / (np.sqrt(second) + EPSILON)
                 seen += len(picks)
                 squared_errors += loss * len(picks) * self.label_spread**2
-        return np.concatenate([[squared_errors, seen * updates], seen * state.ravel().astype(np.float64)])
+        return np.concatenate([[seen, squared_errors, seen * updates], seen * state.ravel().astype(np.float64)])
 
     def squared_errors(self, chunks: Iterator[pd.DataFrame], weights: np.ndarray) -> np.ndarray:
-        """The sum of squared errors over a shard, for weights with their output in cycles."""
+        """A shard's number of samples and sum of squared errors, for weights with their output in cycles."""
         errors = (samples.predict(self.architecture, weights) - labels for samples, labels in self._unpack(chunks))
-        return np.array([sum(error @ error for error in errors)])
+        return sum((np.array([len(error), error @ error]) for error in errors), np.zeros(2))
 
     def _unpack(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple[Samples, np.ndarray]]:
         for chunk in chunks:
@@ -257,16 +269,20 @@ class _Trainer:
             yield samples, np.concatenate(list(chunk["labels"]))
 
 
-def _train(trainer: _Trainer, train: _Shards, validation: _Shards, journal: Journal) -> Progress:
+def _train(trainer: _Trainer, rounds: list[_Shards], validation: _Shards, journal: Journal) -> Progress:
     schedule = trainer.schedule
     initial = trainer.architecture.initial_weights(np.random.default_rng(schedule.seed))
     progress = journal.latest() or Progress.start(initial)
     while not progress.is_finished(schedule):
-        epoch = partial(trainer.run_epoch, state=progress.state, updates=progress.updates, epoch=progress.epoch)
-        averaged = train.average(epoch)
-        state = averaged[2:].reshape(progress.state.shape).astype(np.float32)
+        state, updates, n_trained, train_errors = progress.state, progress.updates, 0, 0.0
+        for shards in rounds:
+            totals = shards.total(partial(trainer.run_round, state=state, updates=updates))
+            n_samples, squared_errors, steps = totals[:3]
+            state = (totals[3:] / n_samples).reshape(state.shape).astype(np.float32)
+            updates, n_trained = math.ceil(steps / n_samples), n_trained + n_samples
+            train_errors += squared_errors
         weights = trainer.in_cycles(state[0])
-        [validation_loss] = validation.average(partial(trainer.squared_errors, weights=weights))
-        progress = progress.advance(state, math.ceil(averaged[1]), (averaged[0], validation_loss), weights)
+        n_validated, errors = validation.total(partial(trainer.squared_errors, weights=weights))
+        progress = progress.advance(state, updates, (train_errors / n_trained, errors / n_validated), weights)
         journal.record(progress)
     return progress

@@ -24,7 +24,8 @@ def label_forecasts(forecasts: DataFrame, runs: DataFrame, readings: DataFrame)
 
     ``error`` is null where a forecast cannot be scored: it is not finite, or its unit is unknown.
     """
-    registered = forecasts.join(runs.select("run_id", "dataset", "rul_cap"), "run_id")
+    register = Lookup(runs.select("run_id", "dataset", "rul_cap"), ["run_id"])
+    registered = register.join(forecasts, "inner", Panel(unit=("run_id", "unit_id")))
     labelled = Lookup(last_cycles(readings), UNIT).join(registered)
     return labelled.selectExpr(
         *FORECASTS.key,

@@ -39,11 +39,13 @@ def smoothed(
     return features.select(*READING, "rul", *keep, *suffixed(channels, "mean"))
 
 
-def enriched(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW) -> DataFrame:
+def enriched(
+    readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, size: int = WINDOW, cap: int | None = RUL_CAP
+) -> DataFrame:
     """Keys, ``rul``, rolling means, rolling deviations and changes; the last two are 0 where undefined."""
     features = along_life(
         readings.select(*READING, *channels),
-        remaining_life(),
+        remaining_life(cap),
         rolling_mean(channels, size),
         rolling_std(channels, size),
         deltas(channels),
@@ -66,6 +68,17 @@ def latest_means(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, si
     return recent.groupBy(*UNIT).agg(F.max("cycle").alias("last_cycle"), *means)
 
 
+def final_signatures(readings: DataFrame, channels: Sequence[str] = KEPT_SENSORS, cycles: int = WINDOW) -> DataFrame:
+    """Per unit, the mean of each channel over its last ``cycles``, normalised within its ``regime``.
+
+    Units that lack a mean are left out. Only those last readings are shuffled.
+    """
+    last = Lookup(last_cycles(readings), UNIT).join(readings).where(f"last_cycle - cycle < {cycles}")
+    final = last.select(*READING, "regime", *channels).distinct()
+    means = [F.avg(f"{channel}_norm").alias(channel) for channel in channels]
+    return scale_by_regime(final, channels, fit_on=readings).groupBy(*UNIT).agg(*means).where(all_present(channels))
+
+
 def relabelled(features: DataFrame, readings: DataFrame, cap: int | None = RUL_CAP) -> DataFrame:
     """Features that were built from only some of ``readings``, with ``rul`` taken from all of them."""
     lives = Lookup(last_cycles(readings), UNIT)

@@ -39,6 +39,13 @@ class Ranges:
         bounds = [F.expr(f"{end}({column}) AS {column}_{end}") for column in columns for end in ("min", "max")]
         self.bounds = Lookup(fit_on.groupBy(*by).agg(*bounds), by)
 
+    @classmethod
+    def from_rows(cls, stored: DataFrame, columns: Sequence[str], noise: float = 0.0) -> "Ranges":
+        """The ranges per fleet that ``as_rows`` gave."""
+        ends = stored.selectExpr("dataset", "sensor", "explode(array(min_value, max_value)) AS value")
+        spread = ends.selectExpr("dataset", *(f"if(sensor = '{c}', value, NULL) AS {c}" for c in columns))
+        return cls(spread, columns, noise=noise)
+
     def scale(self, df: DataFrame, constant: float | None = None, suffix: str = "", panel: Panel = FLEET) -> DataFrame:
         """Map each column's range onto 0 to 1, without clipping values that lie outside it.
 

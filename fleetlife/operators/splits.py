@@ -96,6 +96,12 @@ def split_sizes(df: DataFrame) -> DataFrame:
     return df.groupBy("dataset", "split").agg(F.count("*").alias("n_rows"))
 
 
+def side_counts(df: DataFrame, *aggregates: str) -> DataFrame:
+    """``n_train`` and ``n_test`` of each fleet, and any other aggregates."""
+    sides = [f"count_if(split = '{side}') AS n_{side}" for side in ("train", "test")]
+    return df.groupBy("dataset").agg(*map(F.expr, [*sides, *aggregates]))
+
+
 def unit_overlap(df: DataFrame, split: str = "split") -> DataFrame:
     """Per fleet: its units, those with test rows, and those with rows on both sides."""
     units = df.groupBy(*UNIT).agg(

@@ -84,11 +84,14 @@ def in_segments(readings: DataFrame, reach: int, panel: Panel = FLEET) -> DataFr
     which refer to the whole life.
     """
     directory = Lookup(_segment_directory(readings, reach, panel), [*panel.unit, "_home"])
-    if not directory.table.where("_crowded").isEmpty():
-        readings = readings.dropDuplicates(list(panel.key))
+    homed, crowded = readings.withColumn("_home", panel.segment), directory.table.where("_crowded")
+    if not crowded.isEmpty():
+        crowded = Lookup(crowded.select(*directory.on), directory.on)
+        thinned = crowded.join(homed, "semi", panel).dropDuplicates(list(panel.key))
+        homed = crowded.join(homed, "anti", panel).unionByName(thinned)
 
     destinations = f"if({panel.time} >= _lend_from, concat(array(_home), _borrowers), array(_home))"
-    routed = directory.join(readings.withColumn("_home", panel.segment), "left", panel).selectExpr(
+    routed = directory.join(homed, "left", panel).selectExpr(
         "*", f"explode({destinations}) AS _segment" if reach else "_home AS _segment"
     )
 

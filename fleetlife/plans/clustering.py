@@ -1,20 +1,26 @@
-"""Jobs that discover operating regimes from the settings."""
+"""Jobs that discover operating regimes from the settings, and ways of failing from the sensors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.functions.scalar import all_present
-from fleetlife.models.regimes import assign_regimes, fit_regimes, setting_points
-from fleetlife.schema import READING, SETTINGS
+from fleetlife.functions.scalar import all_present, array_of
+from fleetlife.models.fleets import concurrently
+from fleetlife.models.regimes import assign_regimes, fit_regimes, setting_points, weighted_points
+from fleetlife.operators import recipes
+from fleetlife.operators.joins import Lookup
+from fleetlife.operators.metrics import stack
+from fleetlife.operators.screening import with_nominal_regime
+from fleetlife.schema import KEPT_SENSORS, READING, SEED, SETTINGS, UNIT
 from fleetlife.sources.tables import read_table
-from fleetlife.sources.workspace import Workspace
+from fleetlife.sources.workspace import Workspace, materialise
 
 
 def cluster_operating_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each flight's regime and its centre. The centres are stored with their sizes."""
     readings = read_table(spark, data_dir, "telemetry").select(*READING, *SETTINGS).where(all_present(SETTINGS))
-    regimes = Workspace(spark, output).write(fit_regimes(setting_points(readings)), "regimes")
-    return assign_regimes(readings.distinct(), regimes).drop(*SETTINGS)
+    distinct = Workspace(spark).write(readings.distinct(), "settings")
+    regimes = Workspace(spark, output).write(fit_regimes(weighted_points(distinct, SETTINGS)), "regimes")
+    return assign_regimes(distinct, regimes).drop(*SETTINGS)
 
 
 def compare_regime_counts(spark: SparkSession, data_dir: str, max_k: int = 8) -> DataFrame:
@@ -27,3 +33,30 @@ def compare_regime_counts(spark: SparkSession, data_dir: str, max_k: int = 8) ->
     )
     total = "max(if(k = 1, cost, NULL)) OVER (PARTITION BY dataset) AS total_cost"
     return fits.selectExpr("dataset", "k", "n_points", total, "cost", "sizes")
+
+
+def cluster_failure_modes(spark: SparkSession, data_dir: str, seed: int = SEED, starts: int = 3) -> DataFrame:
+    """Sort each fleet's engines into two ways of failing, by how their sensors look in their last ten cycles.
+
+    K-means runs from several ``starts``, since one engine with a spike can capture a centre, and the tightest
+    result stays. Mode 0 is that of the fleet's first engine, and ``distance`` is to the mode's mean signature.
+    """
+    readings = with_nominal_regime(read_table(spark, data_dir, "telemetry"))
+    # An engine is a panel of a single row here.
+    signatures = materialise(recipes.final_signatures(readings).withColumn("cycle", F.lit(0)))
+    points = weighted_points(signatures, KEPT_SENSORS)
+
+    def attempt(start: int) -> DataFrame:
+        return fit_regimes(points, [2], KEPT_SENSORS, seed + start).withColumn("start", F.lit(start))
+
+    attempts = stack(concurrently(spark, attempt, range(starts)))
+    costed = attempts.withColumn("total", F.expr("sum(cost) OVER (PARTITION BY dataset, start)"))
+    best = costed.withColumn("place", F.expr("rank() OVER (PARTITION BY dataset ORDER BY total, start)"))
+    assigned = assign_regimes(signatures, best.where("place = 1"), 2, KEPT_SENSORS)
+
+    mean = F.expr(f"{array_of(f'avg({sensor})' for sensor in KEPT_SENSORS)} AS mean")
+    clusters = assigned.groupBy("dataset", "regime").agg(F.min("unit_id").alias("first_unit"), mean)
+    modes = clusters.withColumn("mode", F.expr("row_number() OVER (PARTITION BY dataset ORDER BY first_unit) - 1"))
+    squares = " + ".join(f"pow({sensor} - mean[{i}], 2)" for i, sensor in enumerate(KEPT_SENSORS))
+    columns = [f"{array_of(KEPT_SENSORS)} AS signature", "mode", f"sqrt({squares}) AS distance"]
+    return Lookup(modes, ["dataset", "regime"]).join(assigned).selectExpr(*UNIT, *columns)

@@ -24,7 +24,7 @@ from fleetlife.operators.scaling import MIDPOINT, scale_by_regime
 from fleetlife.operators.selection import distinct_units
 from fleetlife.operators.splits import unit_overlap
 from fleetlife.operators.trajectories import along_life
-from fleetlife.schema import KEPT_SENSORS, READING, SETTINGS, UNIT, suffixed
+from fleetlife.schema import KEPT_SENSORS, READING, SEED, SETTINGS, UNIT, Constants, suffixed
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace, materialise
 
@@ -46,10 +46,10 @@ def compare_regressors(
     boosted: Boosted = UNTUNED,
 ) -> DataFrame:
     """Test errors of a linear model, boosted trees and a random forest on the unsmoothed sensors."""
-    table = protocol.prepare(recipes.unsmoothed(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
+    table = recipes.unsmoothed(read_table(spark, data_dir, "telemetry"))
     learners = {"linear": Linear(), "boosted": boosted, "forest": Forest()}
     runs = [Run(learner, KEPT_SENSORS, {"model": name}) for name, learner in learners.items()]
-    return Experiment.fit(Workspace(spark, output), table, runs).evaluate()
+    return Experiment.fit(Workspace(spark, output), table, runs, protocol).evaluate()
 
 
 def compare_label_caps(
@@ -67,7 +67,7 @@ def compare_label_caps(
         Run(learners[name], KEPT_SENSORS, {"label": label, "model": name}, label)
         for label, name in product(labels, learners)
     ]
-    experiment = Experiment.fit(Workspace(spark, output), protocol.prepare(labelled, KEPT_SENSORS), runs)
+    experiment = Experiment.fit(Workspace(spark, output), labelled, runs, protocol)
     highest = experiment.table.groupBy("dataset").agg(*(F.max(label).alias(label) for label in labels))
     metrics = experiment.evaluate().join(highest.unpivot("dataset", labels, "label", "max_label"), ["dataset", "label"])
     return metrics.select("dataset", "label", "model", "max_label", "n_rows", "n_test", "rmse", "mae", "r2")
@@ -83,7 +83,7 @@ def compare_smoothing(
     """Test errors of boosted trees on raw sensors and on their ten-flight means, over the same rows."""
     both = recipes.smoothed(read_table(spark, data_dir, "telemetry"), keep=KEPT_SENSORS)
     runs = [Run(boosted, KEPT_SENSORS, {"features": "raw"}), Run(boosted, SMOOTHED, {"features": "smoothed"})]
-    return Experiment.fit(Workspace(spark, output), protocol.prepare(both, KEPT_SENSORS + SMOOTHED), runs).evaluate()
+    return Experiment.fit(Workspace(spark, output), both, runs, protocol).evaluate()
 
 
 def compare_recipes_on_unseen_units(
@@ -147,8 +147,8 @@ def predict_from_smoothed_sensors(
     boosted: Boosted = TUNED,
 ) -> DataFrame:
     """Remaining life of every reading, by boosted trees on the kept sensors' ten-flight means."""
-    table = protocol.prepare(recipes.smoothed(read_table(spark, data_dir, "telemetry")), SMOOTHED)
-    return _predict_all(Workspace(spark, output), table, Run(boosted, SMOOTHED))
+    table = recipes.smoothed(read_table(spark, data_dir, "telemetry"))
+    return _predict_all(Workspace(spark, output), table, Run(boosted, SMOOTHED), protocol)
 
 
 def predict_from_settings_and_sensors(
@@ -160,7 +160,7 @@ def predict_from_settings_and_sensors(
 ) -> DataFrame:
     """Remaining life of every reading, by boosted trees that also see the smoothed settings."""
     means = recipes.smoothed(read_table(spark, data_dir, "telemetry"), SETTINGS + KEPT_SENSORS)
-    return _predict_all(Workspace(spark, output), protocol.prepare(means, WITH_SETTINGS), Run(boosted, WITH_SETTINGS))
+    return _predict_all(Workspace(spark, output), means, Run(boosted, WITH_SETTINGS), protocol)
 
 
 def predict_from_regime_features(
@@ -189,8 +189,8 @@ def predict_with_forest(
     forest: Forest = Forest(),
 ) -> DataFrame:
     """Remaining life of every reading, by a random forest on the unsmoothed sensors."""
-    table = protocol.prepare(recipes.unsmoothed(read_table(spark, data_dir, "telemetry")), KEPT_SENSORS)
-    return _predict_all(Workspace(spark, output), table, Run(forest, KEPT_SENSORS))
+    table = recipes.unsmoothed(read_table(spark, data_dir, "telemetry"))
+    return _predict_all(Workspace(spark, output), table, Run(forest, KEPT_SENSORS), protocol)
 
 
 def forecast_units_in_service(
@@ -213,27 +213,30 @@ def forecast_units_in_service(
     return workspace.write(forecast, "forecasts")
 
 
-def evaluate_recipes(workspace: Workspace, readings: DataFrame, protocol: Protocol, boosted: Boosted) -> DataFrame:
+def evaluate_recipes(
+    workspace: Workspace, readings: DataFrame, protocol: Protocol, boosted: Boosted, constants: Constants = Constants()
+) -> DataFrame:
     """Test errors of boosted trees for three ways to treat operating conditions: ignore, show or normalise.
 
     One shuffle computes the features of all three, and all use the same rows and split.
     """
-    normalised = _normalised(protocol.split(readings), protocol)
-    means = recipes.smoothed(normalised, SETTINGS + KEPT_SENSORS + suffixed(KEPT_SENSORS, "norm"), keep=["split"])
+    normalised = _normalised(protocol.split(readings, seed=constants.seed), protocol, constants.seed)
+    channels = SETTINGS + KEPT_SENSORS + suffixed(KEPT_SENSORS, "norm")
+    means = recipes.smoothed(normalised, channels, constants.window, constants.cap, keep=["split"])
     table = protocol.scale(recipes.complete_rows(means, WITH_SETTINGS + BY_REGIME), WITH_SETTINGS)
     runs = [Run(boosted, features, {"recipe": recipe}) for recipe, features in RECIPES.items()]
     return Experiment.fit(workspace, table, runs).evaluate()
 
 
-def _normalised(sided: DataFrame, protocol: Protocol) -> DataFrame:
+def _normalised(sided: DataFrame, protocol: Protocol, seed: int = SEED) -> DataFrame:
     """Add the kept sensors normalised within clusters of the settings."""
-    placed = with_regime(sided, fit_on=protocol.visible(sided))
+    placed = with_regime(sided, seed=seed, fit_on=protocol.visible(sided))
     return scale_by_regime(placed, KEPT_SENSORS, fit_on=protocol.visible(placed))
 
 
-def _predict_all(workspace: Workspace, table: DataFrame, run: Run) -> DataFrame:
+def _predict_all(workspace: Workspace, table: DataFrame, run: Run, protocol: Protocol | None = None) -> DataFrame:
     """Fit one run, store its ``predictions`` for all rows and its test ``metrics``, and return the former."""
-    experiment = Experiment.fit(workspace, table, [run])
+    experiment = Experiment.fit(workspace, table, [run], protocol)
     predictions = workspace.write(experiment.predictions(), "predictions", ["dataset"])
     workspace.write(experiment.metrics(predictions), "metrics")
     return predictions

@@ -1,5 +1,7 @@
 """Column names of a sensor reading, and the constants that all studies share."""
 
+from dataclasses import dataclass
+
 UNIT = ("dataset", "unit_id")
 READING = (*UNIT, "cycle")
 
@@ -21,6 +23,16 @@ CHANNEL_FIELDS = ", ".join(f"{channel} double" for channel in CHANNELS)
 READING_FIELDS = "dataset string, unit_id bigint, cycle bigint"
 
 
+@dataclass(frozen=True)
+class Constants:
+    """The hand-picked numbers of a study: label ``cap``, rolling ``window``, sequence ``length`` and ``seed``."""
+
+    cap: int = RUL_CAP
+    window: int = WINDOW
+    length: int = SEQUENCE_LENGTH
+    seed: int = SEED
+
+
 def suffixed(columns: tuple[str, ...], *suffixes: str) -> tuple[str, ...]:
     """Names of derived columns: all of ``columns`` with the first suffix, then all with the next."""
     return tuple(f"{column}_{suffix}" for suffix in suffixes for column in columns)

@@ -1,6 +1,7 @@
 """The recurrent network: its arithmetic, distributed training, and scoring with stored weights."""
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -10,12 +11,13 @@ from fleetlife.models.learners import Boosted
 from fleetlife.models.lstm import Architecture, Network
 from fleetlife.models.training import Journal, Progress, Schedule
 from fleetlife.operators.recipes import SMOOTHED
-from fleetlife.plans import recurrent
+from fleetlife.plans import holdout, recurrent
 from fleetlife.plans.features_sql import PUBLISH_SMOOTHED_FEATURES, TRAINING_SEQUENCES
 from fleetlife.schema import READING, UNIT
 from fleetlife.sources.tables import read_table
 from fleetlife.streaming.tables import LiveForecasts, stream_sequence_scores
 from fleetlife.streaming.tables_sql import STREAM_ROLLING_FEATURES
+from tests import awkward
 from tests.helpers import Stopped, assert_metrics_describe, rows, run_sql, stop_at_call
 
 BRIEF = Schedule(epochs=2)
@@ -119,9 +121,12 @@ def test_networks_learn_to_predict_unseen_engines(spark, data_dir, tmp_path):
     scores = predictions.orderBy(*READING).toPandas()
     samples = run_sql(data_dir, f"SELECT * EXCLUDE (seq) FROM ({TRAINING_SEQUENCES}) ORDER BY ALL").to_pandas()
     assert scores[[*READING, "rul"]].equals(samples)
-    for _, fleet in scores.groupby("dataset"):
+    units = run_sql(data_dir, "SELECT DISTINCT dataset, unit_id FROM telemetry").to_pandas().groupby("dataset").size()
+    drawn = set(rows(holdout.split_units(spark, data_dir).where("split = 'test'"), *UNIT))
+    for dataset, fleet in scores.groupby("dataset"):
         test, rest = fleet[fleet.split == "test"], fleet[fleet.split != "test"]
-        assert test.unit_id.nunique() == math.ceil(fleet.unit_id.nunique() / 5)
+        held_out = {unit_id for own, unit_id in drawn if own == dataset}
+        assert len(held_out) == math.ceil(units[dataset] / 5) and set(test.unit_id) == held_out & set(fleet.unit_id)
         assert not rest.unit_id.isin(test.unit_id).any()
         assert list(rest.split == "train") == [i < len(rest) * 9 // 10 for i in range(len(rest))]
     metrics = spark.read.parquet(f"{tmp_path}/metrics").toPandas()
@@ -129,6 +134,42 @@ def test_networks_learn_to_predict_unseen_engines(spark, data_dir, tmp_path):
     assert_metrics_describe(metrics, f"{tmp_path}/predictions", ["dataset"], "split = 'test'")
 
 
+def test_units_too_short_for_a_sample_count_towards_the_held_out_fifth(spark):
+    lives = spark.range(11).selectExpr("'a' AS dataset", "id AS unit_id", "if(id < 5, 40, 3) AS life")
+    readings = lives.selectExpr("*", "explode(sequence(1L, life)) AS cycle")
+    totals = recurrent.sample_totals(recurrent.hold_out(readings, readings))
+    assert rows(totals, "n_samples", "n_test_units") == [(5 * 10, math.ceil(11 / 5))]
+
+
+@pytest.mark.parametrize("shards", [1, 5])
+def test_the_given_learning_rate_is_the_one_used(spark, tmp_path, shards):
+    draw, architecture = random.Random(0), Architecture(len(SMOOTHED))
+    lives = [awkward.life(draw, "FD001", unit, range(1, 200)) for unit in range(12)]
+    awkward.write_table(tmp_path, "telemetry", sum(lives, []))
+    schedule = Schedule(epochs=1, batch=10_000, learning_rate=0.003, shards=shards)
+    stored = recurrent.fit_sequence_weights(spark, str(tmp_path), schedule=schedule).first()
+    # Adam's first step moves no weight by more than the rate, and those with a clear gradient by just that.
+    initial = architecture.initial_weights(np.random.default_rng(schedule.seed))[: len(stored.lstm1_input)]
+    assert np.abs(stored.lstm1_input - initial).max() == pytest.approx(0.003, rel=0.01)
+
+
+def test_shards_are_averaged_within_an_epoch_and_reserved_units_stay_out(spark, data_dir, monkeypatch):
+    passes, total = [], training._Shards.total
+
+    def recorded(shards, work):
+        passes.append(result := total(shards, work))
+        return result
+
+    monkeypatch.setattr(training._Shards, "total", recorded)
+    history = recurrent.sequence_training_history(spark, data_dir, schedule=Schedule(epochs=1, local_steps=5))
+    unreserved = f"FROM ({TRAINING_SEQUENCES}) ANTI JOIN reserved_units USING (dataset, unit_id)"
+    samples = run_sql(data_dir, f"SELECT dataset FROM ({unreserved})").to_pandas().groupby("dataset").size()
+    expected = [(dataset, n * 9 // 10, n - n * 9 // 10) for dataset, n in samples.items()]
+    assert rows(history, "dataset", "n_train", "n_validation") == expected
+    rounds = [result[0] for result in passes if len(result) > 2]
+    assert sum(rounds) == sum(n_train for _, n_train, _ in expected) and np.mean(rounds) <= 2 * 5 * 64
+
+
 def test_training_resumes_after_a_stop_and_ends_as_an_unbroken_run(spark, tiny_dir, tmp_path, monkeypatch):
     schedule = Schedule(epochs=3)
     unbroken = rows(recurrent.sequence_training_history(spark, tiny_dir, schedule=schedule))
@@ -162,7 +203,7 @@ def test_inputs_are_compared_on_the_same_samples(spark, awkward_dir, tmp_path):
     assert set(zip(metrics.inputs, metrics.n_features)) == {("unscaled", 14), ("scaled", 14), ("enriched", 42)}
     assert len(metrics) == 15 and len(metrics[["dataset", "n_samples", "n_test"]].drop_duplicates()) == 5
     assert metrics.n_samples.sum() == 3 * len(run_sql(awkward_dir, TRAINING_SEQUENCES))
-    assert set(metrics.dropna().dataset) == {"FD001", "FD002"}
+    assert set(metrics.dropna().dataset) == set(metrics.query("0 < n_test < n_samples").dataset) != set()
     by = ["dataset", "inputs"]
     assert_metrics_describe(metrics.dropna(), f"{tmp_path}/test_predictions", by, "prediction IS NOT NULL")
 

@@ -1,12 +1,13 @@
-"""Clustering of operating conditions."""
+"""Clustering of operating conditions and of ways to fail."""
 
 import numpy as np
 import pytest
 
 from fleetlife.models.regimes import fit_regimes, setting_points, with_regime
 from fleetlife.plans import clustering
+from fleetlife.plans.features_sql import NORMALISE_WITHIN_REGIME
 from fleetlife.plans.shared_sql import READINGS
-from fleetlife.schema import READING, SETTINGS
+from fleetlife.schema import KEPT_SENSORS, READING, SETTINGS, UNIT, suffixed
 from tests.helpers import rows, run_sql
 
 
@@ -67,3 +68,18 @@ def test_cost_falls_until_the_true_number_of_regimes(spark, awkward_dir):
             assert list(own.sizes[6]) == list(fleet.regime.value_counts())
             offsets = points - points.groupby(fleet.regime).transform("mean")
             assert own.cost[6] == pytest.approx((offsets**2).sum().sum())
+
+
+def test_engines_are_grouped_by_their_last_ten_cycles(spark, any_dir):
+    modes = clustering.cluster_failure_modes(spark, any_dir).orderBy(*UNIT).toPandas()
+    lives = "SELECT dataset, unit_id, max(cycle) AS last_cycle FROM telemetry GROUP BY ALL"
+    final = f"FROM ({NORMALISE_WITHIN_REGIME}) JOIN ({lives}) USING (dataset, unit_id) WHERE cycle >= last_cycle - 9"
+    expected = run_sql(any_dir, final).to_pandas().groupby(list(UNIT))[list(suffixed(KEPT_SENSORS, "norm"))].mean()
+    np.testing.assert_allclose(np.stack(modes.signature), expected.dropna(), atol=1e-9)
+    for _, fleet in modes.groupby("dataset"):
+        points, mode = np.stack(fleet.signature), fleet["mode"].to_numpy()
+        assert mode[0] == 0 and len(set(mode)) == min(2, len(np.unique(points, axis=0)))
+        means = np.array([points[mode == number].mean(axis=0) for number in sorted(set(mode))])
+        distances = np.linalg.norm(points[:, None] - means, axis=2)
+        assert list(distances.argmin(axis=1)) == list(mode)
+        np.testing.assert_allclose(fleet.distance, distances.min(axis=1), atol=1e-9)

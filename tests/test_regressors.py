@@ -8,13 +8,14 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from fleetlife.models.experiments import Experiment, Run
-from fleetlife.models.fleets import FleetModels
+from fleetlife.models.fleets import FIT_ROWS_SETTING, FleetModels, fitting_rows
 from fleetlife.models.learners import Boosted, Forest, fit, fit_all
 from fleetlife.models.protocols import Protocol
 from fleetlife.operators import recipes
 from fleetlife.operators.recipes import SMOOTHED
 from fleetlife.plans import regressors
-from fleetlife.plans.features_sql import LABEL_REMAINING_LIFE, SCALED_SENSOR_VECTORS
+from fleetlife.plans.features_sql import PUBLISH_SMOOTHED_FEATURES, SCALED_SENSOR_VECTORS, SETTINGS_RECIPE_FEATURES
+from fleetlife.plans.shared_sql import LABELLED, MEANS
 from fleetlife.schema import KEPT_SENSORS, READING
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace
@@ -23,6 +24,11 @@ from tests.helpers import assert_metrics_describe, rows, run_sql
 
 SHORT = Boosted(depth=5, trees=4)
 
+MEANS_OF_ROWS_WITH_SETTINGS = f"""
+WITH {LABELLED}
+SELECT dataset, unit_id, cycle, rul, {MEANS} FROM labelled WHERE setting_1 + setting_2 + setting_3 IS NOT NULL
+"""
+
 
 @pytest.fixture(scope="module")
 def table(spark, tiny_dir):
@@ -38,6 +44,18 @@ def test_a_shorter_ensemble_cut_from_a_longer_equals_one_fitted_alone(spark, tab
     assert rows(cut.score(table), *READING, "prediction") == rows(alone.score(table), *READING, "prediction")
 
 
+def test_a_fit_on_several_partitions_does_not_depend_on_the_cores(spark, table, configure, monkeypatch):
+    configure(FIT_ROWS_SETTING, "100")
+    assert fitting_rows(table, table.count(), READING, KEPT_SENSORS).rdd.getNumPartitions() > 2
+    learners, results = [Forest(trees=10), Boosted(trees=3)], []
+    for cores in (1, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        fitted = fit_all(learners, table.repartition(cores), KEPT_SENSORS)
+        results.append([[row[-1] for row in rows(fitted[each].score(table))] for each in learners])
+    np.testing.assert_allclose(*results, rtol=1e-12)
+
+
 def test_test_labels_never_reach_the_fit(spark, table):
     spoiled = table.withColumn("rul", F.expr("if(split = 'test', -1000, rul)"))
     honest = Experiment.fit(Workspace(spark), table, [Run(SHORT, KEPT_SENSORS)]).predictions()
@@ -105,18 +123,22 @@ def test_normalising_by_regime_helps_fleets_with_several_conditions(spark, data_
 
 
 @pytest.mark.parametrize(
-    ("job", "learner"),
+    ("job", "learner", "statement"),
     [
-        (regressors.predict_from_smoothed_sensors, SHORT),
-        (regressors.predict_from_settings_and_sensors, SHORT),
-        (regressors.predict_from_regime_features, SHORT),
-        (regressors.predict_with_forest, Forest()),
+        (regressors.predict_from_smoothed_sensors, SHORT, PUBLISH_SMOOTHED_FEATURES),
+        (regressors.predict_from_settings_and_sensors, SHORT, SETTINGS_RECIPE_FEATURES),
+        (regressors.predict_from_regime_features, SHORT, MEANS_OF_ROWS_WITH_SETTINGS),
+        (regressors.predict_with_forest, Forest(), SCALED_SENSOR_VECTORS),
     ],
+    ids=["smoothed", "settings", "regime", "forest"],
 )
-def test_predictions_cover_the_archive_with_true_labels(spark, data_dir, tmp_path, job, learner):
+def test_predictions_cover_the_archive_with_true_labels(spark, data_dir, tmp_path, job, learner, statement):
     predictions = job(spark, data_dir, str(tmp_path), Protocol.ROWS, learner).toPandas()
-    labels = run_sql(data_dir, LABEL_REMAINING_LIFE).to_pandas()
-    assert len(predictions.merge(labels, on=[*READING, "rul"], validate="1:1")) == len(predictions) > 0.97 * len(labels)
+    labels = run_sql(data_dir, statement).to_pandas().dropna()
+    assert len(predictions.merge(labels, on=[*READING, "rul"], validate="1:1")) == len(predictions) == len(labels)
+    if isinstance(learner, Forest):
+        for _, fleet in predictions.groupby("dataset"):
+            assert fleet.prediction.between(*fleet.rul[fleet.split == "train"].agg(["min", "max"])).all()
     assert predictions.prediction.notna().all()
     metrics = spark.read.parquet(f"{tmp_path}/metrics").toPandas()
     assert len(metrics) == 4 and (metrics.rmse < 30).all()

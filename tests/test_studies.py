@@ -1,14 +1,18 @@
-"""The three studies from log files to metrics, and the command line."""
+"""The studies from log files to metrics, and the command line."""
+
+import math
 
 import pytest
 
 from fleetlife import cli
 from fleetlife.models.experiments import Experiment
 from fleetlife.models.learners import Boosted
+from fleetlife.models.protocols import Protocol
 from fleetlife.models.training import Schedule
 from fleetlife.plans import studies
 from fleetlife.plans.explore_sql import FLEET_SUMMARY
 from fleetlife.plans.ingest_sql import INGEST_LOG_FILES
+from fleetlife.schema import Constants
 from tests.helpers import Stopped, assert_matches_sql, assert_metrics_describe, run_sql, stop_at_call
 
 SHORT = Boosted(depth=5, trees=4)
@@ -51,6 +55,33 @@ def test_sequence_models_study(spark, data_dir, delivered, tmp_path):
     assert_metrics_describe(metrics, f"{tmp_path}/test_predictions", ["dataset", "n_features"])
 
 
+def test_networks_are_set_against_measured_baselines_under_other_constants(spark, data_dir, delivered, tmp_path):
+    options = {"boosted": SHORT, "schedule": Schedule(epochs=1), "constants": Constants(cap=60, window=4, length=12)}
+    metrics = studies.study_measured_baselines(spark, data_dir, str(tmp_path), **options).toPandas()
+    lives = delivered.groupby(["dataset", "unit_id"]).size().groupby("dataset")
+    expected = {(name, n.sum(), (n - 12).clip(0).sum(), math.ceil(len(n) / 5)) for name, n in lives}
+    assert set(zip(metrics.dataset, metrics.n_rows, metrics.n_samples, metrics.n_test_units)) == expected
+    measured = metrics.merge(spark.read.parquet(f"{tmp_path}/recipes/metrics").toPandas(), on=["dataset", "recipe"])
+    assert len(measured) == 12 and measured["diff"].equals(measured.lstm_rmse - measured.rmse)
+    for study in ("recipes", "sequences"):
+        assert spark.read.parquet(f"{tmp_path}/{study}/test_predictions").selectExpr("max(rul)").first()[0] == 60
+
+
+def test_the_test_engines_never_pick_the_best_of_the_grid(spark, data_dir, tmp_path):
+    options = {"grid": [Boosted(1, 1), Boosted(3, 2)], "boosted": Boosted(1, 1), "protocol": Protocol.UNITS}
+    metrics = studies.study_single_dataset(spark, data_dir, str(tmp_path), **options).toPandas()
+    tested, tuned = (spark.read.parquet(f"{tmp_path}/{part}test_predictions").toPandas() for part in ("", "tuning/"))
+    assert set(tested.unit_id).isdisjoint(tuned.unit_id)
+    errors = ((tuned.prediction - tuned.rul) ** 2).groupby(tuned.run).mean()
+    assert list(metrics.run[metrics.best_of_grid]) == [errors.idxmin()]
+
+
+def test_clean_logs_are_converted_from_the_command_line(spark, tmp_path):
+    (tmp_path / "pump.log").write_text("1 2 0.5\n")
+    cli.main(["convert", "--input", f"{tmp_path}/pump.log", "--output", f"{tmp_path}/out", "--channels", "heat"])
+    assert spark.read.parquet(f"{tmp_path}/out/readings").first().asDict() == {"unit_id": 1, "cycle": 2, "heat": 0.5}
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     cli.main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
