@@ -1,8 +1,9 @@
-"""Command line: ``python -m fleetlife list``, ``... job NAME`` and ``... study NAME``."""
+"""Command line: ``python -m fleetlife list``, ``... job NAME``, ``... study NAME`` and ``... convert``."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,13 @@ from fleetlife.plans import (
     linear,
     recurrent,
     regressors,
+    sensitivity,
+    serving,
     studies,
 )
+from fleetlife.schema import CHANNELS, Constants
 from fleetlife.session import get_session
+from fleetlife.sources.logs import read_telemetry
 from fleetlife.sources.workspace import Workspace
 from fleetlife.streaming import landing, monitors, tables
 
@@ -32,6 +37,8 @@ JOB_MODULES = (
     linear,
     regressors,
     recurrent,
+    sensitivity,
+    serving,
     evaluation,
     studies,
     landing,
@@ -43,6 +50,7 @@ STUDIES = {
     "single-dataset": studies.run_single_dataset,
     "fleet-recipes": studies.run_fleet_recipes,
     "sequence-models": studies.run_sequence_models,
+    "measured-baselines": studies.run_measured_baselines,
 }
 
 
@@ -66,20 +74,42 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name}: {_summary(job)}")
         return
-    result = _run_job(options) if options.command == "job" else _run_study(options)
-    result.show(truncate=40)
+    commands = {"job": _run_job, "study": _run_study, "convert": _convert}
+    commands[options.command](options).show(truncate=40)
 
 
 def _run_job(options: argparse.Namespace) -> DataFrame:
     spark, job = get_session(options.master), jobs()[options.name]
-    writes = "output" in inspect.signature(job).parameters
-    result = job(spark, options.data, output=options.output) if writes else job(spark, options.data)
+    extras = {"tuned": options.tuned} if options.tuned else {}
+    if _constants(options) != Constants():
+        extras["constants"] = _constants(options)
+    accepted = inspect.signature(job).parameters
+    if refused := extras.keys() - accepted.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(refused))} option")
+    if "output" in accepted:
+        extras["output"] = options.output
+    result = job(spark, options.data, **extras)
     return Workspace(spark, options.output).write(result, "result") if options.output else result
 
 
 def _run_study(options: argparse.Namespace) -> DataFrame:
     extras = {name: value for name, value in vars(options).items() if name in ("dataset", "baselines", "protocol")}
-    return STUDIES[options.name](get_session(options.master), options.input, options.output, **extras)
+    run = STUDIES[options.name]
+    return run(get_session(options.master), options.input, options.output, constants=_constants(options), **extras)
+
+
+def _convert(options: argparse.Namespace) -> DataFrame:
+    spark = get_session(options.master)
+    return Workspace(spark, options.output).write(read_telemetry(spark, options.input, options.channels), "readings")
+
+
+def _constants(options: argparse.Namespace) -> Constants:
+    return Constants(**{name: getattr(options, name) for name in asdict(Constants())})
+
+
+def _add_constants(parser: argparse.ArgumentParser) -> None:
+    for name, default in asdict(Constants()).items():
+        parser.add_argument(f"--{name}", type=int, default=default, help=f"default {default}")
 
 
 def _summary(function: Callable) -> str:
@@ -96,6 +126,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=jobs(), metavar="NAME")
     job.add_argument("--data", required=True, help="folder of the tables")
     job.add_argument("--output", help="folder for the job's own tables and for its result")
+    job.add_argument("--tuned", help="output folder of an earlier tuning, to score with")
+    _add_constants(job)
+
+    convert = commands.add_parser("convert", help="turn clean log files of any width into a Parquet table")
+    convert.add_argument("--input", required=True, help="a log file, or a folder of them")
+    convert.add_argument("--output", required=True, help="folder for the table")
+    convert.add_argument("--channels", nargs="+", default=CHANNELS, help="names of the fields after unit and cycle")
 
     whole_study = commands.add_parser("study", help="run a whole study on log files")
     names = whole_study.add_subparsers(dest="name", required=True)
@@ -103,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         study = names.add_parser(name, help=_summary(run))
         study.add_argument("--input", required=True, help="folder of the log files")
         study.add_argument("--output", required=True, help="folder for the study's tables")
+        _add_constants(study)
     for name in ("single-dataset", "fleet-recipes"):
         names.choices[name].add_argument("--protocol", type=Protocol, choices=list(Protocol), default=Protocol.ROWS)
     names.choices["single-dataset"].add_argument("--dataset", default="FD001", help="the fleet to study")
