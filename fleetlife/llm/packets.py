@@ -101,15 +101,11 @@ class Shards:
 
 
 def rows_with_repeated_key(
-    texts: DataFrame,
-    shards: Shards,
-    extract: Callable[[pa.RecordBatch], Columns],
-    emit: Callable[..., dict],
-    schema: str,
+    texts: DataFrame, shards: Shards, extract: Callable[[pa.RecordBatch], Columns], names: Sequence[str]
 ) -> DataFrame:
     """Of the rows that ``extract`` makes from each block of texts, keep those whose key occurs again anywhere.
 
-    The first two columns are the key and the document. ``emit`` turns the kept columns into those of ``schema``.
+    The columns are 64-bit integers with these ``names``; the first two are the key and the document.
     A block sends a key to its shard only once. Its other rows with that key are known to be repeats and are
     spread by document, so that no key can fill a shard.
     """
@@ -125,8 +121,9 @@ def rows_with_repeated_key(
         repeated, *columns = gather(packets)
         codes, _ = first_appearances(columns[0])
         kept = np.flatnonzero(repeated | (np.bincount(codes)[codes] > 1))
-        return pa.table(emit(*(column[kept] for column in columns)))
+        return pa.table([column[kept] for column in columns], list(names))
 
+    schema = ", ".join(f"{name} long" for name in names)
     return shards.deliver(texts.mapInArrow(send, PACKETS)).applyInArrow(keep_repeated, schema)
 
 

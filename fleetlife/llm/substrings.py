@@ -129,12 +129,9 @@ def _shared_windows(corpus: Corpus, repeats: Repeats) -> DataFrame:
         windows = np.concatenate(parts, axis=1)
         return windows[:, np.argsort(windows[1], kind="stable")].copy()
 
-    def emit(min_hash: np.ndarray, doc_id: np.ndarray, *others: np.ndarray) -> dict:
-        return {"min_hash": min_hash, "doc_id": doc_id} | dict(zip(places, np.array(others, np.int32)))
-
     shards = corpus.shards(rows_per_word=2 * repeats.hashes / (repeats.width + 1))
-    schema = "min_hash long, doc_id long, " + ", ".join(f"{place} int" for place in places)
-    return rows_with_repeated_key(corpus.texts, shards, extract, emit, schema)
+    windows = rows_with_repeated_key(corpus.texts, shards, extract, ["min_hash", "doc_id", *places])
+    return windows.withColumns({place: F.col(place).cast("int") for place in places})
 
 
 def _candidates(windows: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
