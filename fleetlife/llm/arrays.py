@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 # A task works on about this much text at a time, which bounds its memory.
 BLOCK_BYTES = 4 << 20
 
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of whole rows with about ``BLOCK_BYTES`` in their ``text`` column."""
@@ -33,6 +35,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def leading_bytes(padded: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight of the ``sizes`` bytes from each start, as one integer. The bytes must end in eight spare ones."""
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     values = values.view(np.uint64)

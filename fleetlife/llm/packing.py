@@ -12,15 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from fleetlife.llm.arrays import ranges, text_blocks
 from fleetlife.llm.bins import best_fit_decreasing, lower_bound
 from fleetlife.llm.corpus import Corpus, Scratch
-from fleetlife.llm.segment_cache import SegmentCache, once_per_worker
+from fleetlife.llm.segment_cache import once_per_worker
+from fleetlife.llm.word_encoder import WordEncoder
 from fleetlife.sources.workspace import Workspace, materialise
 
 SEQUENCE_TOKENS = 4096
@@ -77,7 +76,7 @@ def token_pieces(
     A null or empty text is just the end id. Rows without an id are left out, rows with one id count once, and
     other columns are ignored.
     """
-    encoder = once_per_worker(docs.sparkSession, tokenizer_path, _Encoder)
+    encoder = once_per_worker(docs.sparkSession, tokenizer_path, WordEncoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -131,34 +130,6 @@ def place_pieces(
     return placed.selectExpr(*_PIECE, f"bin * {n_parts} + part AS sequence_id", "offset"), _certificates(placed)
 
 
-class _Encoder:
-    """A tokenizer within a task. One that drops white space and marks word ends sees each distinct word once."""
-
-    def __init__(self, tokenizer_file: bytes):
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = "It's  two\twords,\r\n\v\f'til 42 ."
-        whole, *words = self._encode_each([probe, *probe.split()])
-        self._cache = SegmentCache(self._encode_words) if whole == sum(words, []) else None
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._cache is None:
-            return pa.array(self._encode_each(texts.to_pylist()), pa.list_(pa.int32()))
-        words = pc.ascii_split_whitespace(texts)
-        return self._cache.encode(words.values, words.offsets.to_numpy())
-
-    def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = [[] for _ in words]
-        for word, number in zip(encoding.word_ids, encoding.ids):
-            ids[word].append(number)
-        return ids
-
-
 def _certificates(placed: DataFrame) -> DataFrame:
     return placed.where("bin = 0 AND offset = 0").select("part", "n_sequences", "lower_bound")
 

@@ -7,43 +7,48 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from fleetlife.llm.arrays import lists, offsets_of
+from fleetlife.llm.arrays import leading_bytes, lists, row_hashes, utf8
 from fleetlife.sources import files
 
 # New segments become Python objects only this many at a time.
 _STEP = 512
 
+_SLOT_BITS = 23
+
 
 class SegmentCache:
-    """Remembers the ids of text segments that a tokenizer treats on their own; starts afresh at ``capacity`` bytes."""
+    """Remembers the ids of text segments that a tokenizer treats on their own; starts afresh at ``capacity`` bytes.
+
+    A hash names a slot, and the slot the last segment that came there. The two segments are then compared in
+    full, so a collision costs a second encoding and never a wrong id.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], capacity: int = 64 << 20):
         self._encode, self._capacity = encode, capacity
         self._forget()
 
     def encode(self, segments: pa.Array, bounds: np.ndarray) -> pa.ListArray:
-        """The ids of each text, whose segments are ``bounds[i]:bounds[i + 1]``."""
+        """The ids of each text, whose segments are ``bounds[i]:bounds[i + 1]``. An empty segment has none."""
         if self._segments.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
-        coded = segments.dictionary_encode()
-        places = self._learn(coded.dictionary.cast(pa.string()))
-        ids = self._ids.take(places).take(coded.indices)
-        return lists(offsets_of(ids.value_lengths().to_numpy())[bounds], ids.flatten())
+        segments, slots = segments.cast(pa.string()), _slots(segments)
+        places = self._places.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self._segments.take(places), segments))
+        new = segments.take(missed).dictionary_encode()
+        places[missed] = len(self._segments) + new.indices.to_numpy()
+        self._learn(new.dictionary)
+        self._places[slots[missed]] = places[missed]
+        ids = self._ids.take(places)
+        return lists(ids.offsets.to_numpy()[bounds], ids.values)
 
     def _forget(self) -> None:
-        self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def _learn(self, distinct: pa.Array) -> np.ndarray:
-        """Where each of these segments is remembered, once the new ones have been added."""
-        wanted = pc.index_in(self._segments, value_set=distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._segments) + np.arange(len(new))
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._segments, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
+
+    def _learn(self, new: pa.Array) -> None:
         ids = (self._encode(new[at : at + _STEP].to_pylist()) for at in range(0, len(new), _STEP))
-        self._segments = pa.concat_arrays([self._segments, new])
         self._ids = pa.concat_arrays([self._ids, *(pa.array(part, self._ids.type) for part in ids)])
-        return places
+        self._segments = pa.concat_arrays([self._segments, new])
 
 
 def once_per_worker[T](spark: SparkSession, path: str, build: Callable[[bytes], T]) -> Callable[[], T]:
@@ -61,3 +66,12 @@ def once_per_worker[T](spark: SparkSession, path: str, build: Callable[[bytes],
         return shared.value["built"]
 
     return built
+
+
+def _slots(segments: pa.Array) -> np.ndarray:
+    """A hash of each segment's size, its first eight bytes and its last."""
+    data, offsets = utf8(segments)
+    padded, sizes = np.pad(data, (0, 8)), np.diff(offsets)
+    head = leading_bytes(padded, offsets[:-1], sizes)
+    tail = leading_bytes(padded, np.maximum(offsets[:-1], offsets[1:] - 8), sizes)
+    return (row_hashes(head, tail + sizes.view(np.uint64)) >> 64 - _SLOT_BITS).view(np.int64)

@@ -10,11 +10,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from fleetlife.llm.arrays import mix, offsets_of, ranges, utf8
+from fleetlife.llm.arrays import leading_bytes, mix, offsets_of, ranges, utf8
 
 # Words of up to this many bytes are hashed all at once, eight bytes a step; longer ones singly.
 _SHORT_WORD = 32
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -46,14 +45,12 @@ class Words:
         """One hash per word."""
         lower = np.zeros(len(self.data) + 8, np.uint8)
         lower[:-8] = self.data | ((self.data >= ord("A")) & (self.data <= ord("Z"))).view(np.uint8) * 0x20
-        eight_bytes = np.ndarray(len(self.data) + 1, "<u8", lower, strides=(1,))
         sizes = self.ends - self.starts
-        hashes = mix(mix(sizes) ^ (eight_bytes[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]))
+        hashes = mix(mix(sizes) ^ leading_bytes(lower, self.starts, sizes))
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _SHORT_WORD, 8):
             left = sizes[longer] - done
-            part = eight_bytes[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = mix(hashes[longer] ^ part)
+            hashes[longer] = mix(hashes[longer] ^ leading_bytes(lower, self.starts[longer] + done, left))
             longer = longer[left > 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(lower[self.starts[word] : self.ends[word]])
