@@ -15,10 +15,14 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks of whole rows with about ``BLOCK_BYTES`` in their ``text`` column."""
+    """Cut batches into blocks of whole rows with about ``BLOCK_BYTES`` in their ``text`` column.
+
+    What Arrow used for a block goes back to the system before the next, since workers outlive their tasks.
+    """
     for batch in batches:
         for first, stop in block_bounds(batch["text"]):
             yield batch[first:stop]
+            pa.default_memory_pool().release_unused()
 
 
 def block_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:

@@ -13,7 +13,9 @@ from fleetlife.sources import files
 # New segments become Python objects only this many at a time.
 _STEP = 512
 
-_SLOT_BITS = 23
+_SLOT_BITS = 22
+
+Encode = Callable[[list[str]], list[list[int]]]
 
 
 class SegmentCache:
@@ -23,11 +25,11 @@ class SegmentCache:
     full, so a collision costs a second encoding and never a wrong id.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], capacity: int = 64 << 20):
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, capacity: int = 64 << 20):
+        self._capacity = capacity
         self._forget()
 
-    def encode(self, segments: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    def encode(self, segments: pa.Array, bounds: np.ndarray, encode_new: Encode) -> pa.ListArray:
         """The ids of each text, whose segments are ``bounds[i]:bounds[i + 1]``. An empty segment has none."""
         if self._segments.nbytes + self._ids.nbytes > self._capacity:
             self._forget()
@@ -36,7 +38,7 @@ class SegmentCache:
         missed = np.flatnonzero(pc.not_equal(self._segments.take(places), segments))
         new = segments.take(missed).dictionary_encode()
         places[missed] = len(self._segments) + new.indices.to_numpy()
-        self._learn(new.dictionary)
+        self._learn(new.dictionary, encode_new)
         self._places[slots[missed]] = places[missed]
         ids = self._ids.take(places)
         return lists(ids.offsets.to_numpy()[bounds], ids.values)
@@ -45,8 +47,8 @@ class SegmentCache:
         self._places = np.zeros(1 << _SLOT_BITS, np.int32)
         self._segments, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.int32()))
 
-    def _learn(self, new: pa.Array) -> None:
-        ids = (self._encode(new[at : at + _STEP].to_pylist()) for at in range(0, len(new), _STEP))
+    def _learn(self, new: pa.Array, encode: Encode) -> None:
+        ids = (encode(new[at : at + _STEP].to_pylist()) for at in range(0, len(new), _STEP))
         self._ids = pa.concat_arrays([self._ids, *(pa.array(part, self._ids.type) for part in ids)])
         self._segments = pa.concat_arrays([self._segments, new])
 

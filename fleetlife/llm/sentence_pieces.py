@@ -88,7 +88,7 @@ class PieceModel:
         special = {*self._bytes, *self._controls, library.unk_id()}
         self._ids = {pieces[number].replace(SPACE, " "): number for number in numbers if number not in special}
         self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
-        self._cache = SegmentCache(self._encode_segments)
+        self._cache = SegmentCache()
 
         probe = " Ａ  ﬁ\n\t "
         keeps_text = library.normalize(probe) == f" {probe}".replace(" ", SPACE)
@@ -113,7 +113,7 @@ class PieceModel:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return self._cache.encode(segments, np.searchsorted(cuts, offsets))
+        return self._cache.encode(segments, np.searchsorted(cuts, offsets), self._encode_segments)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Control ids spell nothing, and a byte that is not valid UTF-8 becomes U+FFFD."""

@@ -31,14 +31,14 @@ class WordEncoder:
         if tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None:
             self._spelling = {ord(character): self._as_model_input(character) for character in _LETTERS + _MARKS}
             if sum(self._encode_words(_PROBE.split()), []) == self._encode_whole(_PROBE):
-                self._cache = SegmentCache(self._encode_words)
+                self._cache = SegmentCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
         if self._cache is None:
             return pa.array(map(self._encode_whole, texts.to_pylist()), pa.list_(pa.int32()))
         words = pc.ascii_split_whitespace(texts)
-        return self._cache.encode(words.values, words.offsets.to_numpy())
+        return self._cache.encode(words.values, words.offsets.to_numpy(), self._encode_words)
 
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

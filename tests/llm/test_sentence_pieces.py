@@ -53,9 +53,10 @@ def test_a_wrong_merge_is_caught_by_the_check(monkeypatch):
 
 
 def test_a_full_cache_starts_afresh():
-    cache = SegmentCache(lambda words: [list(word.encode()) for word in words], capacity=10)
+    cache = SegmentCache(capacity=10)
     for words in (["ab", "", "ab", "c"], ["c", "de", "ab", "c"]):
-        assert cache.encode(pa.array(words), np.array([0, 0, 4])).to_pylist() == [[], list("".join(words).encode())]
+        ids = cache.encode(pa.array(words), np.array([0, 0, 4]), lambda new: [list(word.encode()) for word in new])
+        assert ids.to_pylist() == [[], list("".join(words).encode())]
 
 
 def test_whole_documents_equal_the_library(spark, sample_texts, tmp_path):
