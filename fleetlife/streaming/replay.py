@@ -9,21 +9,13 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fleetlife.session import is_single_machine
+from fleetlife.session import state_settings
 from fleetlife.sources import files
 from fleetlife.sources.tables import SCHEMAS, read_table
 from fleetlife.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
-# State has an entry for every message ever seen, so it belongs on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 # A query copies the session's settings as it starts, so they are changed for one start at a time.
 _STARTING = threading.Lock()
 
@@ -80,13 +72,8 @@ def appending(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamW
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a writer, with ``STATE_SETTINGS`` wherever the session has no choice of its own.
-
-    Every batch commits every partition of the state, so a single machine gets one per core.
-    """
-    wanted = dict(STATE_SETTINGS)
-    if is_single_machine(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    """Start a writer, with the ``state_settings`` wherever the session has no choice of its own."""
+    wanted = state_settings(spark)
     with _STARTING:
         defaults = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
         for key, value in defaults.items():

@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetlife.cli import jobs
+from fleetlife.session import STATE_SETTINGS
 from fleetlife.sources import files
 from fleetlife.sources.logs import stream_log_lines
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace
 from fleetlife.streaming import landing, monitors, monitors_sql, tables, tables_sql
 from fleetlife.streaming.changelog import BATCH, BUCKETS_SETTING, ChangeLog
-from fleetlife.streaming.replay import STATE_SETTINGS, catch_up, checkpointed
+from fleetlife.streaming.replay import catch_up, checkpointed
 from tests import awkward
 from tests.helpers import assert_matches_sql, assert_same_table, rows, run_sql, stop_at_call
 from tests.test_against_sql import statement_of
