@@ -55,6 +55,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
 
 
+def hashed(notes: DataFrame) -> DataFrame:
+    """Mark small rows, one per document or piece, for a join with the texts or ids that they are about.
+
+    They grow with the corpus, so they are never broadcast. Hashing them per partition spares the large side a sort.
+    """
+    return notes.hint("shuffle_hash")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the local folder that ``TOKENIZER_DIR`` names."""
     return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.arrays import ranges, text_blocks
 from fleetlife.llm.bins import best_fit_decreasing, lower_bound
-from fleetlife.llm.corpus import Corpus, Scratch
+from fleetlife.llm.corpus import Corpus, Scratch, hashed
 from fleetlife.llm.segment_cache import once_per_worker
 from fleetlife.llm.word_encoder import WordEncoder
 from fleetlife.sources.workspace import Workspace, materialise
@@ -45,7 +45,7 @@ class Packing:
 
     def placed_pieces(self) -> DataFrame:
         """The pieces with their ``sequence_id`` and ``offset``."""
-        return self.pieces.join(self.placements, _PIECE)
+        return self.pieces.join(hashed(self.placements), _PIECE)
 
     def sequences(self) -> DataFrame:
         """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.llm.arrays import mix, text_blocks
 from fleetlife.llm.compact_windows import compact_windows
-from fleetlife.llm.corpus import Corpus, Scratch
+from fleetlife.llm.corpus import Corpus, Scratch, hashed
 from fleetlife.llm.packets import Columns, rows_with_repeated_key
 from fleetlife.llm.words import Words
 from fleetlife.sources.workspace import materialise
@@ -80,7 +80,7 @@ def cut_repeats(docs: DataFrame, repeats: Repeats = Repeats(), report: bool = Fa
     """
     corpus = Corpus.of(docs)
     rows = corpus.docs.selectExpr("doc_id", "struct(*) AS row")
-    joined = rows.join(_repeated_spans(corpus, repeats), "doc_id", "left")
+    joined = rows.join(hashed(_repeated_spans(corpus, repeats)), "doc_id", "left")
     shortened = F.arrow_udf(_without_spans, "string")(F.expr("if(spans IS NULL, NULL, row.text)"), "spans")
     row = F.col("row").withField("text", F.coalesce(shortened, "row.text"))
     if report:
@@ -169,7 +169,7 @@ def _source_pages(texts: DataFrame, candidates: DataFrame, repeats: Repeats, scr
                 ]
             )
 
-    pages = texts.join(requests, "doc_id").mapInArrow(cut_pages, "source long, page long, shingles binary")
+    pages = texts.join(hashed(requests), "doc_id").mapInArrow(cut_pages, "source long, page long, shingles binary")
     return wanted.distinct().join(scratch.store(pages), ["source", "page"])
 
 
