@@ -37,11 +37,12 @@ PLAIN = (
 )
 
 # A DER key begins with the byte 0x30, which is M in base64; the other beginning is that of an OpenSSH key.
+# A token's pattern also takes runs with too few parts, so that a long run is read once and not from every start in it.
 STRUCTURAL = (
     Detector("pem_key", r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]+-----", is_base64_key),
     Detector("base64_key", r"\b((?:M|b3BlbnNzaC1)[A-Za-z0-9+/_-]{50,}=*)", is_base64_key),
     Detector("hex_key", r"\b(?:0x)?(30[0-9A-Fa-f]{76,})", is_hex_key),
-    Detector("signed_token", r"\b(e[wy][A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)", is_signed_token),
+    Detector("signed_token", r"\b(e[wy][A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]+){0,2})", is_signed_token),
     Detector("basic_auth", r"(?i:authorization)[\"':= ]+Basic +([A-Za-z0-9+/]+=*)", is_basic_credentials),
 )
 

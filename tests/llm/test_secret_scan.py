@@ -71,6 +71,12 @@ def test_structural_kinds_are_reported_and_their_lookalikes_are_not(spark):
     assert [spans for _, spans in found] == expected
 
 
+def test_a_token_is_found_after_a_long_run_of_false_starts(spark):
+    run, signed = "ey-" * 1_000_000 + " ", token(b'{"alg":"HS256"}', 32)
+    [(spans,)] = rows(documents(spark, [run + signed]).select(secret_spans("text")))
+    assert spans == [("signed_token", len(run), len(run + signed))]
+
+
 def test_plain_kinds_equal_a_direct_search(spark, sample_texts, tmp_path):
     tricky = [
         "é\U0001f600 PassWord' : \"abc.def-1\" token=short api_key=token=abcdefgh apikey:" + "a" * 24,
