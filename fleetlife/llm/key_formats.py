@@ -13,6 +13,11 @@ _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The frame of a PEM file (RFC 7468), and the headers of one that is encrypted as a whole (RFC 1421).
+PEM = r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]+-----"
+_ENCRYPTED_BODY = r"Proc-Type: *4,ENCRYPTED\s+DEK-Info: *(AES|DES)[A-Z0-9-]*-CBC,([0-9A-Fa-f]+)\s(.+)"
+_BLOCK_BYTES = {"AES": 16, "DES": 8}
+
 # Signature sizes in bytes, by the algorithm that a token's header names (RFC 7518, RFC 8037).
 _RSA_SIZES = range(128, 1025)
 _SIGNATURE_SIZES = {
@@ -31,6 +36,20 @@ def is_base64_key(text: str) -> bool:
     return is_private_key(_from_base64(re.sub(r"\s|\\[rn]", "", text)))
 
 
+def is_wrapped_key(text: str) -> bool:
+    """Whether this base64 holds a PEM file with a private key, as cluster and deployment settings do."""
+    return any(map(is_base64_key, re.findall(PEM, _from_base64(text).decode("latin-1"), re.ASCII)))
+
+
+def is_encrypted_pem(text: str) -> bool:
+    """Whether a PEM body names a block cipher, and holds one block as its initial vector and whole blocks after it."""
+    parts = re.fullmatch(_ENCRYPTED_BODY, re.sub(r"\\[rn]", "\n", text), re.DOTALL)
+    if parts is None:
+        return False
+    block, data = _BLOCK_BYTES[parts[1]], _from_base64("".join(parts[3].split()))
+    return len(parts[2]) == 2 * block and len(data) > 0 and len(data) % block == 0
+
+
 def is_hex_key(text: str) -> bool:
     """Whether these hex digits spell a private key."""
     return len(text) % 2 == 0 and is_private_key(bytes.fromhex(text))

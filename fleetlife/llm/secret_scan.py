@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlife.llm.key_formats import is_base64_key, is_basic_credentials, is_hex_key, is_signed_token
+from fleetlife.llm.key_formats import (
+    PEM,
+    is_base64_key,
+    is_basic_credentials,
+    is_encrypted_pem,
+    is_hex_key,
+    is_signed_token,
+    is_wrapped_key,
+)
 
 REDACTED = "[REDACTED]"
 
@@ -36,10 +44,16 @@ PLAIN = (
     Detector("hex", r"([0-9a-f]{24,})"),
 )
 
-# A DER key begins with the byte 0x30, which is M in base64; the other beginning is that of an OpenSSH key.
+# In base64, a PEM file begins with LS0tLS1CRUdJTi, a DER key with M, and an OpenSSH key with b3BlbnNzaC1.
 # A token's pattern also takes runs with too few parts, so that a long run is read once and not from every start in it.
 STRUCTURAL = (
-    Detector("pem_key", r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z0-9 ]+-----", is_base64_key),
+    Detector("pem_key", PEM, is_base64_key),
+    Detector(
+        "encrypted_key",
+        r"-----BEGIN [A-Z]+ PRIVATE KEY-----[\s\\rn]+(Proc-Type:(?:-?[^-])+)-----END [A-Z]+ PRIVATE KEY-----",
+        is_encrypted_pem,
+    ),
+    Detector("wrapped_key", r"\b(LS0tLS1CRUdJTi[A-Za-z0-9+/]+=*)", is_wrapped_key),
     Detector("base64_key", r"\b((?:M|b3BlbnNzaC1)[A-Za-z0-9+/_-]{50,}=*)", is_base64_key),
     Detector("hex_key", r"\b(?:0x)?(30[0-9A-Fa-f]{76,})", is_hex_key),
     Detector("signed_token", r"\b(e[wy][A-Za-z0-9_-]{10,}(?:\.[A-Za-z0-9_-]+){0,2})", is_signed_token),

@@ -34,6 +34,15 @@ def pem(label, data):
     return f"-----BEGIN {label}-----\n{base64.encodebytes(data).decode()}-----END {label}-----"
 
 
+def encrypted_pem(cipher, vector_bytes, data_bytes):
+    headers = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: {cipher},{'A1' * vector_bytes}\n\n"
+    return pem("RSA PRIVATE KEY", b"e" * data_bytes).replace("\n", f"\n{headers}", 1)
+
+
+def wrapped(*files):
+    return base64.b64encode("\n".join(files).encode()).decode()
+
+
 P, Q = 2**521 - 1, 2**607 - 1
 RSA = numbers(0, P * Q, 65537, 5, P, Q, 1, 2, 3)
 ED25519 = der(0x30, der(2, b"\0"), der(0x30, der(6, b"\x2b\x65\x70")), der(4, der(4, b"k" * 32)))
@@ -58,6 +67,9 @@ def test_structural_kinds_are_reported_and_their_lookalikes_are_not(spark):
     secrets = [
         ("pem_key", pem("RSA PRIVATE KEY", RSA)),
         ("pem_key", pem("OPENSSH PRIVATE KEY", OPENSSH).replace("\n", "\\n")),
+        ("encrypted_key", encrypted_pem("AES-128-CBC", 16, 640)),
+        ("encrypted_key", encrypted_pem("DES-EDE3-CBC", 8, 616).replace("\n", "\\n")),
+        ("wrapped_key", wrapped(pem("PUBLIC KEY", PUBLIC), pem("PRIVATE KEY", ED25519))),
         ("base64_key", base64.b64encode(ED25519).decode()),
         ("hex_key", ELLIPTIC.hex().upper()),
         ("signed_token", token(b'{"alg":"HS256"}', 32)),
@@ -65,6 +77,8 @@ def test_structural_kinds_are_reported_and_their_lookalikes_are_not(spark):
     ]
     lookalikes = [pem("PUBLIC KEY", PUBLIC), pem("RSA PRIVATE KEY", RSA[:-3]), "M" + "x" * 80, "30" + "AB" * 50]
     lookalikes += [token(b'{"alg":"HS256"}', 31), token(b'{"alg":["x"]}', 32), "Authorization: Basic bm9jb2xvbg=="]
+    lookalikes += [encrypted_pem("AES-128-CBC", 8, 640), encrypted_pem("AES-128-CBC", 16, 616)]
+    lookalikes += [wrapped(pem("PUBLIC KEY", PUBLIC)), "eyewitnesses", "eyewitnesses.agree"]
     texts = [f"\U0001f600é {text} end" for text in [text for _, text in secrets] + lookalikes]
     found = rows(documents(spark, texts).select("doc_id", secret_spans("text")))
     expected = [[(kind, 3, 3 + len(text))] for kind, text in secrets] + [[]] * len(lookalikes)
