@@ -1,7 +1,7 @@
 """URL filters: a hand-kept list of hosts and paths, and association rules mined from labelled URLs."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -38,9 +38,11 @@ class Mining:
     """Which rules are worth keeping.
 
     A rule of at most ``max_size`` tokens must cover ``min_support`` of the blocked URLs and ``min_count`` of them,
-    and be right for ``min_confidence`` of the labelled URLs it covers. Combinations are mined among each URL's
-    ``max_tokens`` most telling tokens. That bounds them, at any number of labels, by ``2 ** max_tokens / min_support``,
-    so they can be collected and broadcast. Support, confidence and matching use all tokens.
+    and be right for ``min_confidence`` of the labelled URLs it covers. At any number of labels, there are thus at most
+    ``1 / min_support`` times as many rules as an average blocked URL has combinations, so they can be broadcast.
+
+    FP-growth lists combinations of every size, so it gets each URL's ``max_tokens`` most telling tokens. An exact
+    pass adds the rules that this hides in longer URLs, so ``max_tokens`` changes the cost but never the rules.
     """
 
     min_support: float = 0.002
@@ -78,7 +80,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
     """
     with Scratch(labelled.sparkSession) as scratch:
         distinct = labelled.select("url", "blocked").dropna().distinct()
-        examples = scratch.store(distinct.withColumn("tokens", tokens_of(F.col("url"))))
+        columns = F.monotonically_increasing_id().alias("example"), "blocked", tokens_of(F.col("url")).alias("tokens")
+        examples = scratch.store(distinct.select(*columns))
         candidates = _frequent_combinations(examples, mining, scratch)
         tallies = _matches(examples, candidates).groupBy("number").agg(F.count_if("blocked"), F.count("*")).collect()
     rules = [MinedRule(candidates[number], blocked, blocked / total) for number, blocked, total in tallies]
@@ -127,19 +130,48 @@ def _part(url: Column, group: int) -> Column:
 
 
 def _frequent_combinations(examples: DataFrame, mining: Mining, scratch: Scratch) -> list[tuple[str, ...]]:
-    """The combinations of tokens that are frequent among blocked URLs, each with its rarest token first."""
-    needed = max(mining.min_count, math.ceil(mining.min_support * examples.where("blocked").count()))
-    tokens = examples.selectExpr("url", "blocked", "explode(tokens) AS token")
-    tallies = tokens.groupBy("token").agg(F.count_if("blocked").alias("support"), F.count("*").alias("total"))
-    frequent = scratch.store(tallies.where(f"support >= {needed}"))
-    telling = f"slice(sort_array(collect_list(struct(total / support, token))).token, 1, {mining.max_tokens}) AS items"
-    baskets = scratch.store(tokens.where("blocked").join(frequent, "token").groupBy("url").agg(F.expr(telling)))
-    if not (n_baskets := baskets.count()):
+    """Combinations that are frequent among blocked URLs, each with its rarest token first. All rules are among them."""
+    needed = max(mining.min_count, math.ceil(mining.min_support * examples.where("blocked").count()), 1)
+    tokens = examples.selectExpr("example", "blocked", "explode(tokens) AS token")
+    frequent = scratch.store(_tallied(tokens, needed, "token"))
+    tokens = tokens.join(frequent, "token")
+    most_telling_first = F.expr("sort_array(collect_list(struct(total / support, token))).token AS items")
+    baskets = scratch.store(tokens.where("blocked").groupBy("example").agg(most_telling_first))
+    n_baskets, longest = baskets.selectExpr("count(*)", "max(size(items))").first()
+    if not n_baskets:
         return []
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(baskets.select("items")).freqItemsets
-    found = itemsets.where(f"size(items) <= {mining.max_size}").collect()
-    rarity = {items[0]: (frequency, items[0]) for items, frequency in found if len(items) == 1}
-    return sorted(tuple(sorted(items, key=rarity.get)) for items, _ in found)
+
+    heads = baskets.selectExpr(f"slice(items, 1, {mining.max_tokens}) AS items")
+    itemsets = FPGrowth(minSupport=(needed - 0.5) / n_baskets).fit(heads).freqItemsets
+    found = [items for items, _ in itemsets.where(f"size(items) <= {mining.max_size}").collect()]
+    if longest > mining.max_tokens:
+        # A combination that was undercounted lies wholly within some basket that was cut.
+        in_doubt = baskets.where(f"size(items) > {mining.max_tokens}").selectExpr("explode(items) AS token")
+        occurrences = tokens.join(scratch.store(in_doubt.distinct()), "token").select("example", "blocked", "token")
+        found += _confident_combinations(scratch.store(occurrences), needed, mining, scratch)
+    rarity = {token: (support, token) for token, support, _ in frequent.collect()}
+    return sorted({tuple(sorted(items, key=rarity.get)) for items in found})
+
+
+def _confident_combinations(tokens: DataFrame, needed: int, mining: Mining, scratch: Scratch) -> Iterator[list[str]]:
+    """The rules among these occurrences of tokens, counted one size after the other.
+
+    A combination grows no further once it is rare, is a rule, or covers the same URLs as it did a token before.
+    """
+    covered = tokens.selectExpr("example", "blocked", "array(token) AS items", "bigint(NULL) AS total_before")
+    is_rule = F.expr("support / total") >= mining.min_confidence
+    for _ in range(mining.max_size):
+        tallies = scratch.store(_tallied(covered, needed, "items", "total_before").where("NOT total <=> total_before"))
+        yield from (items for [items] in tallies.where(is_rule).select("items").collect())
+        growing = tallies.where(~is_rule).selectExpr("items", "total AS total_before")
+        longer = covered.select("example", "items").join(growing, "items").join(tokens, "example")
+        covered = longer.where("token > element_at(items, -1)").withColumn("items", F.expr("items || array(token)"))
+
+
+def _tallied(covered: DataFrame, needed: int, *by: str) -> DataFrame:
+    """The groups with enough blocked URLs: their number as ``support``, and that of all URLs as ``total``."""
+    tallies = covered.groupBy(*by).agg(F.count_if("blocked").alias("support"), F.count("*").alias("total"))
+    return tallies.where(f"support >= {needed}")
 
 
 def _matches(urls: DataFrame, rules: Sequence[tuple[str, ...]]) -> DataFrame:

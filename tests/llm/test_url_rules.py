@@ -18,23 +18,51 @@ def labelled_urls(spark, seed, n):
     return spark.createDataFrame(made, "page_id long, url string, blocked boolean")
 
 
-def test_mined_rules_equal_a_brute_force_search_and_hold_on_new_urls(spark):
-    train, held_out = labelled_urls(spark, 1, 800), labelled_urls(spark, 2, 400)
-    rules = mine_rules(train.union(train).union(spark.createDataFrame([(0, None, True)], train.schema)), Mining())
-
-    examples = [(set(tokens), blocked) for tokens, blocked in rows(train, tokens_of(F.col("url")), "blocked")]
+def brute_force_rules(labelled):
+    examples = [(set(tokens), blocked) for tokens, blocked in rows(labelled, tokens_of(F.col("url")), "blocked")]
     vocabulary, expected = set().union(*(tokens for tokens, _ in examples)), {}
     for wanted in (frozenset(c) for size in (1, 2, 3) for c in combinations(vocabulary, size)):
         labels = [blocked for tokens, blocked in examples if wanted <= tokens]
         if sum(labels) >= 5 and sum(labels) / len(labels) >= 0.8 and not any(shorter < wanted for shorter in expected):
             expected[wanted] = (sum(labels), sum(labels) / len(labels))
-    assert {frozenset(rule.tokens): (rule.support, rule.confidence) for rule in rules} == expected
+    return expected
+
+
+def by_tokens(rules):
+    return {frozenset(rule.tokens): (rule.support, rule.confidence) for rule in rules}
+
+
+def test_mined_rules_equal_a_brute_force_search_and_hold_on_new_urls(spark):
+    train, held_out = labelled_urls(spark, 1, 800), labelled_urls(spark, 2, 400)
+    rules = mine_rules(train.union(train).union(spark.createDataFrame([(0, None, True)], train.schema)), Mining())
+
+    expected = brute_force_rules(train)
+    assert by_tokens(rules) == expected
     assert set(expected) == {frozenset({"host:pills"}), frozenset({"host:free", "path:casino"})}
 
     judged = judge_urls(held_out, [], rules).join(held_out, "page_id")
     assert judged.where("(verdict = 'block') = blocked").count() >= 0.94 * 400
 
 
+def test_rules_among_the_least_telling_tokens_of_long_urls_are_found(spark):
+    draw, made = random.Random(3), []
+    for i in range(400):
+        words = draw.sample("abcdefghijklmnopqrst", draw.choice([2, 12]))
+        made.append((f"https://site.test/{'/'.join(words)}/{i}", {"a", "b", "c"} <= set(words) or draw.random() < 0.5))
+    labelled = spark.createDataFrame(made, "url string, blocked boolean")
+    expected = brute_force_rules(labelled)
+    assert {len(tokens) for tokens in expected} >= {3}
+    for mining in (Mining(), Mining(max_tokens=2)):
+        rules = mine_rules(labelled, mining)
+        assert by_tokens(rules) == expected and len(rules) == len(expected)
+
+
+def test_hundreds_of_tokens_that_always_come_together_give_no_rules(spark):
+    path = "/".join(map("".join, combinations("abcdefghijklmnopqrstuvwxy", 2)))
+    made = [(f"https://{'bad' if i % 2 else 'good'}.test/{path}/{i}", i % 2 == 1) for i in range(10)]
+    assert mine_rules(spark.createDataFrame(made, "url string, blocked boolean")) == [MinedRule(("host:bad",), 5, 1.0)]
+
+
 def test_listed_rules_match_sql(spark, data_dir):
     judged = jobs.filter_urls(spark, data_dir).select("page_id", "host", "path", "rule")
     assert_matches_sql(judged, data_dir, jobs_sql.LISTED_URL_RULES)
