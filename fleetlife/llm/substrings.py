@@ -3,7 +3,7 @@
 1. Under each of several hash functions, every text is summarised by its compact windows.
 2. Each window is joined to the earliest window with its min-hash, never to all of them.
 3. Where the joined intervals of enough hash functions overlap, a passage and its source are candidates.
-4. Candidates are verified against the source's shingles.
+4. Candidates are verified by the Jaccard similarity of their shingle sets, wherever the shingles stand.
 5. A passage may share all its min-hashes and yet not equal a candidate, because parts of it came earlier in
    yet other documents. Those few are compared by content, so that no exact repeat escapes.
 """
@@ -20,25 +20,26 @@ from fleetlife.llm.arrays import mix, text_blocks
 from fleetlife.llm.compact_windows import compact_windows
 from fleetlife.llm.corpus import Corpus, Scratch, hashed
 from fleetlife.llm.packets import Columns, rows_with_repeated_key
+from fleetlife.llm.passages import compare_passages
 from fleetlife.llm.words import Words
 from fleetlife.sources.workspace import materialise
 
 # Sources are fetched in pages of this many shingles, so a popular source is read once for all who quote it.
 _PAGE = 128
 
-# How far a shingle may stand from its expected place in the source, as it does after an added or missing word.
-_DRIFT = 2
-
 _SPANS = "array<struct<start: int, stop: int>>"
 _SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
+_Pages = dict[tuple[int, int], bytes]
+
 
 @dataclass(frozen=True)
 class Repeats:
     """What counts as a repeat, and how hard to look for inexact ones.
 
-    A passage of ``words`` words repeats another if their ``shingle``-word shingles, taken in place, have a
-    Jaccard similarity of ``percent`` or more. It is verified if ``votes`` of ``hashes`` min-hashes agree.
+    A passage of ``words`` words or more repeats another if their sets of ``shingle``-word shingles have a Jaccard
+    similarity of ``percent`` or more; see ``compare_passages``. It is verified if ``votes`` of ``hashes``
+    min-hashes agree.
     """
 
     words: int = 50
@@ -56,11 +57,6 @@ class Repeats:
         """The shingles of a passage."""
         return self.words - self.shingle + 1
 
-    @property
-    def overlap(self) -> int:
-        """The shingles that two passages must have in common."""
-        return -(-2 * self.percent * self.width // (100 + self.percent))
-
 
 def repeated_spans(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """``doc_id`` and the ``spans`` (word positions from 0, ``stop`` exclusive) that repeat a document of lower id.
@@ -135,7 +131,7 @@ def _shared_windows(corpus: Corpus, repeats: Repeats) -> DataFrame:
 
 
 def _candidates(windows: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
-    """Stretches ``[start, stop)`` of shingles that may repeat those ``shift`` places further on in ``source``."""
+    """Stretches ``[start, stop)`` of shingles that may repeat those ``low`` to ``high`` places on in ``source``."""
     earliest = F.expr("min(struct(doc_id, centre, far, near)) AS first")
     sources = windows.groupBy("min_hash").agg(earliest, F.max("doc_id").alias("last")).where("first.doc_id < last")
     matches = windows.join(scratch.store(sources.drop("last")), "min_hash").where("first.doc_id < doc_id")
@@ -143,11 +139,13 @@ def _candidates(windows: DataFrame, repeats: Repeats, scratch: Scratch) -> DataF
         "doc_id",
         "first.doc_id AS source",
         "first.centre - centre AS shift",
-        "centre - least(far, first.far) AS start",
-        "centre - greatest(near, first.near) + 1 AS stop",
+        "centre - far AS start",
+        "centre - near + 1 AS stop",
     )
-    alignment = ["doc_id", "source", "shift"]
-    agreed = covered(intervals.where("start < stop"), alignment, repeats.votes)
+    pair = Window.partitionBy("doc_id", "source")
+    intervals = intervals.withColumns({"low": F.min("shift").over(pair), "high": F.max("shift").over(pair)})
+    alignment = ["doc_id", "source", "low", "high"]
+    agreed = covered(intervals, alignment, repeats.votes)
     # The votes may cover only part of a repeat, so one more passage is compared on either side.
     margins = (f"greatest(start - {repeats.width}, 0) AS start", f"stop + {2 * repeats.width} AS stop")
     return covered(agreed.selectExpr(*alignment, *margins), alignment, 1)
@@ -155,7 +153,7 @@ def _candidates(windows: DataFrame, repeats: Repeats, scratch: Scratch) -> DataF
 
 def _source_pages(texts: DataFrame, candidates: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
     """For each document, the pages of its sources' shingles that its candidates point to."""
-    first, last = f"greatest(start + shift - {_DRIFT}, 0) div {_PAGE}", f"(stop + shift + {_DRIFT}) div {_PAGE}"
+    first, last = f"greatest(start + low, 0) div {_PAGE}", f"(stop + high) div {_PAGE}"
     wanted = candidates.selectExpr("doc_id", "source", f"explode(sequence({first}, {last})) AS page")
     requests = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("page").alias("pages"))
 
@@ -185,12 +183,10 @@ def _verify(cases: DataFrame, repeats: Repeats) -> DataFrame:
         for suspect in case["suspects"] or ():
             unsettled[suspect["start"] : suspect["stop"]] = True
         for candidate in case["candidates"] or ():
-            start = candidate["start"]
-            own = shingles[start : candidate["stop"]]
-            source = _read_pages(pages, candidate["source"], start + candidate["shift"] - _DRIFT, len(own) + 2 * _DRIFT)
-            similar, equal = _compare(own, source, repeats)
-            spans += [(start + first, start + stop) for first, stop in similar]
-            unsettled[start + equal] = False
+            similar, equal = _compare(shingles[candidate["start"] : candidate["stop"]], candidate, pages, repeats)
+            spans += similar
+            for start, stop in equal:
+                unsettled[start : stop - repeats.words + 1] = False
         starts = np.flatnonzero(unsettled).astype(np.int32)
         contents = np.correlate(shingles, weights)[starts] if len(starts) else []
         return {"doc_id": case["doc_id"], "spans": spans, "starts": starts, "contents": contents}
@@ -202,17 +198,14 @@ def _verify(cases: DataFrame, repeats: Repeats) -> DataFrame:
     return cases.mapInArrow(verify, f"doc_id long, spans {_SPANS}, starts array<int>, contents array<long>")
 
 
-def _compare(own: np.ndarray, source: np.ndarray, repeats: Repeats) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """The word spans of ``own`` that nearly repeat ``source``, and the starts of the passages that do so exactly."""
-    alignments = [own == source[drift : drift + len(own)] for drift in range(2 * _DRIFT + 1)]
-    matched = np.any(alignments, axis=0)
-    similar = np.concatenate([[False], _moving_sum(matched, repeats.width) >= repeats.overlap, [False]])
-    spans = []
-    for first, stop in np.flatnonzero(similar[1:] != similar[:-1]).reshape(-1, 2).tolist():
-        hits = np.flatnonzero(matched[first : stop + repeats.width - 1])
-        if hits[-1] - hits[0] + 1 >= repeats.width:
-            spans.append((first + hits[0], first + hits[-1] + repeats.shingle))
-    return spans, np.flatnonzero(_moving_sum(alignments[_DRIFT], repeats.width) == repeats.width)
+def _compare(own: np.ndarray, candidate: dict, pages: _Pages, repeats: Repeats) -> list[list[tuple[int, int]]]:
+    """The word spans that a candidate with these shingles repeats nearly or exactly, and those it repeats exactly."""
+    start, source_start = candidate["start"], max(candidate["start"] + candidate["low"], 0)
+    source = _read_pages(pages, candidate["source"], source_start, candidate["stop"] + candidate["high"] - source_start)
+    return [
+        [(start + first, start + stop + repeats.shingle - 1) for first, stop in stretches]
+        for stretches in compare_passages(own, source, repeats.width, repeats.percent)
+    ]
 
 
 def _exact_repeats(findings: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
@@ -248,13 +241,8 @@ def _with_shingles(block: pa.RecordBatch, repeats: Repeats) -> Iterator[tuple[di
     return zip(block.drop_columns("text").to_pylist(), np.split(shingles, bounds[1:-1]))
 
 
-def _read_pages(pages: dict[tuple[int, int], bytes], source: int, start: int, size: int) -> np.ndarray:
+def _read_pages(pages: _Pages, source: int, start: int, size: int) -> np.ndarray:
     """``size`` shingles of a source from ``start`` on; zeros before and after its text."""
     numbers = range(start // _PAGE, (start + size) // _PAGE + 1)
     data = b"".join(pages.get((source, number), b"").ljust(8 * _PAGE, b"\0") for number in numbers)
     return np.frombuffer(data, np.int64, size, 8 * (start % _PAGE))
-
-
-def _moving_sum(flags: np.ndarray, width: int) -> np.ndarray:
-    totals = np.concatenate([[0], flags.cumsum()])
-    return totals[width:] - totals[:-width]

@@ -36,6 +36,11 @@ def seen_earlier(texts, size):
     return found
 
 
+def similarity(*passages):
+    one, other = ({tuple(words[start : start + 5]) for start in range(len(words) - 4)} for words in passages)
+    return len(one & other) / len(one | other)
+
+
 def words_in(spans):
     return {place for start, stop in spans for place in range(start, stop)}
 
@@ -67,6 +72,26 @@ def test_near_repeats_go_and_short_ones_stay(spark):
     assert spans == {1: [(20, 110)], 2: [(20, 111)], 3: [(20, 109)], 5: [(20, 70)]}
 
 
+def test_near_repeats_go_with_several_words_added_or_missing_in_one_place(spark):
+    texts, expected = [], {}
+    edits = [(90, n, 0, True) for n in range(3, 11)] + [(90, 0, n, True) for n in range(3, 11)]
+    edits += [(60, 3, 0, True), (90, 13, 0, False), (90, 0, 11, False), (60, 10, 0, False)]
+    for i, (size, added, missing, is_repeat) in enumerate(edits):
+        passage = prose(f"passage {i}", size)
+        edit = passage[: size // 2] + prose(f"added {i}", added) + passage[size // 2 + missing :]
+        assert (similarity(passage, edit) >= 0.8) == is_repeat
+        texts += [prose(f"lead {i}", 7) + passage, prose(f"before {i}", 20) + edit + prose(f"after {i}", 30)]
+        if is_repeat:
+            expected[len(texts) - 1] = [(20, 20 + len(edit))]
+    assert dict(rows(repeated_spans(documents(spark, texts)))) == expected
+
+
+def test_swapped_halves_go_and_a_new_passage_between_repeats_stays(spark):
+    short, long = prose("halves", 90), prose("long", 600)
+    texts = [short, long, short[45:] + short[:45], long[:300] + prose("between", 60) + long[300:]]
+    assert dict(rows(repeated_spans(documents(spark, texts)))) == {2: [(0, 90)], 3: [(0, 300), (360, 660)]}
+
+
 def test_a_repeat_is_found_though_all_its_parts_came_earlier_elsewhere(spark):
     passage = prose("parts", 60)
     parts = [prose(start, 60) + passage[start : start + 15] + prose(f"after {start}", 60) for start in range(0, 60, 5)]
