@@ -4,6 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
+from fleetlife.llm.arrays import offsets_of
+
 Stretch = tuple[int, int]
 
 
@@ -17,10 +19,11 @@ def compare_passages(
     ``percent`` of its places, and never lacks them ``width`` times in a row.
     """
     runs, similar, reached = list(_shared_runs(own, source)), [], 0
-    for first, (start, _) in enumerate(runs):
-        if runs[-1][1] < max(start + width, reached + 1):
-            break
-        stop = _similar_until(own, source, runs[first:], width, percent)
+    for first, last in enumerate(_last_runs(own, source, runs, width, percent)):
+        start = runs[first][0]
+        if runs[last][1] < max(start + width, reached + 1):
+            continue
+        stop = _similar_until(own, source, runs[first : last + 1], percent)
         if stop - start >= width and stop > reached:
             similar.append((start, reached := stop))
     return similar, [(start, stop) for start, stop in runs if stop - start >= width]
@@ -28,8 +31,7 @@ def compare_passages(
 
 def _shared_runs(own: np.ndarray, source: np.ndarray) -> Iterator[Stretch]:
     """From left to right, the longest stretches of ``own`` that ``source`` has too."""
-    data, ordered = source.tobytes(), np.sort(source)
-    shared = np.flatnonzero(ordered.take(ordered.searchsorted(own), mode="clip") == own)
+    data, shared = source.tobytes(), np.flatnonzero(_among(own, source))
     while len(shared):
         start = stop = int(shared[0])
         while stop < len(own) and (place := data.find(own[start : stop + 1].tobytes()) // 8) >= 0:
@@ -40,10 +42,27 @@ def _shared_runs(own: np.ndarray, source: np.ndarray) -> Iterator[Stretch]:
         shared = shared[shared.searchsorted(stop) :]
 
 
-def _similar_until(own: np.ndarray, source: np.ndarray, runs: list[Stretch], width: int, percent: int) -> int:
+def _last_runs(own: np.ndarray, source: np.ndarray, runs: list[Stretch], width: int, percent: int) -> Iterator[int]:
+    """For each run, the last that a similar stretch from it might reach, given the shingles that only one side has."""
+    if len(runs) < 2 or 100 * sum(stop - start for start, stop in runs) < percent * width:
+        yield from range(len(runs))
+        return
+    data, (starts, stops) = source.tobytes(), np.array(runs).T
+    only_own, only_source, n_shared = _unshared(own, source), _unshared(source, own), offsets_of(stops - starts)
+    lows = only_source[[data.rfind(own[start:stop].tobytes()) // 8 for start, stop in runs]]
+    highs = only_source[[data.find(own[start:stop].tobytes()) // 8 for start, stop in runs]]
+    parts = offsets_of(starts[1:] - stops[:-1] >= width)
+    for first, stop in enumerate(parts.searchsorted(parts, "right").tolist()):
+        theirs = np.maximum.accumulate(highs[first:stop]) - np.minimum.accumulate(lows[first:stop])
+        unshared = only_own[stops[first:stop]] - only_own[starts[first]] + np.maximum(theirs, 0)
+        possible = (100 - percent) * (n_shared[first + 1 : stop + 1] - n_shared[first]) >= percent * unshared
+        yield first + int(np.flatnonzero(possible)[-1])
+
+
+def _similar_until(own: np.ndarray, source: np.ndarray, runs: list[Stretch], percent: int) -> int:
     """The end of the longest similar stretch that begins with the first run. Both sides grow run by run."""
     (start, stop), *later = runs
-    if not later or later[0][0] - stop >= width:
+    if not later:
         return stop
     data = source.tobytes()
     low = _nearest(data, own[start:stop], _nearest(data, own[slice(*later[0])], 0) - (later[0][0] - start))
@@ -51,8 +70,6 @@ def _similar_until(own: np.ndarray, source: np.ndarray, runs: list[Stretch], wid
     ours = set(own[start:stop].tolist())
     theirs, either = ours.copy(), ours.copy()
     for next_start, next_stop in later:
-        if next_start - stop >= width:
-            break
         place = _nearest(data, own[next_start:next_stop], high)
         lower, higher = min(low, place), max(high, place + next_stop - next_start)
         for side, added in ((ours, own[stop:next_stop]), (theirs, source[lower:low]), (theirs, source[high:higher])):
@@ -70,3 +87,15 @@ def _nearest(data: bytes, run: np.ndarray, place: int) -> int:
     wanted, at = run.tobytes(), 8 * max(place, 0)
     found = (data.find(wanted, at), data.rfind(wanted, 0, at + len(wanted)))
     return min((offset for offset in found if offset >= 0), key=lambda offset: abs(offset - at)) // 8
+
+
+def _unshared(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Before each place, the number of different shingles that the others lack."""
+    new = np.zeros(len(shingles), bool)
+    new[np.unique(shingles, return_index=True)[1]] = True
+    return offsets_of(new & ~_among(shingles, others))
+
+
+def _among(shingles: np.ndarray, others: np.ndarray) -> np.ndarray:
+    ordered = np.sort(others)
+    return ordered.take(ordered.searchsorted(shingles), mode="clip") == shingles

@@ -1,11 +1,13 @@
 """Cutting passages that repeat, exactly or nearly, a passage of an earlier document.
 
 1. Under each of several hash functions, every text is summarised by its compact windows.
-2. Each window is joined to the earliest window with its min-hash, never to all of them.
+2. Each window is first joined to the earliest holder of its min-hash, or a few, which settles most repeats.
 3. Where the joined intervals of enough hash functions overlap, a passage and its source are candidates.
 4. Candidates are verified by the Jaccard similarity of their shingle sets, wherever the shingles stand.
 5. A passage may share all its min-hashes and yet not equal a candidate, because parts of it came earlier in
    yet other documents. Those few are compared by content, so that no exact repeat escapes.
+6. The source need not be among those earliest holders. Wherever text that is left may still belong to a
+   repeat, its windows are joined to all earlier holders that have some of that text, and 3 and 4 are done again.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,12 +15,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetlife.llm.arrays import mix, text_blocks
 from fleetlife.llm.compact_windows import compact_windows
-from fleetlife.llm.corpus import Corpus, Scratch, hashed
+from fleetlife.llm.corpus import Corpus, Scratch, hashed, id_and_text
+from fleetlife.llm.leftovers import familiar_places, leftovers
 from fleetlife.llm.packets import Columns, rows_with_repeated_key
 from fleetlife.llm.passages import compare_passages
 from fleetlife.llm.words import Words
@@ -27,9 +32,24 @@ from fleetlife.sources.workspace import materialise
 # Sources are fetched in pages of this many shingles, so a popular source is read once for all who quote it.
 _PAGE = 128
 
+# Of a min-hash with a crowd of holders, several are tried first, which leaves fewer to be compared with them all.
+_CROWD, _EARLIEST_OF_CROWD = 500, 8
+
+# Up to this many holders, joining a min-hash to them all costs less than telling them apart. No result is lost by it.
+_FEW_HOLDERS = 16
+
+# How many passages apart a min-hash and an anchor may stand and still be looked for together.
+_REACH = 2
+
+# A document's sources are verified in lots of this many, so that no row grows with the corpus.
+_LOT = 64
+
 _SPANS = "array<struct<start: int, stop: int>>"
 _SPANS_IN_ARROW = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()}))
 
+# Where the passages of a window begin.
+_STARTS = ("centre - far AS start", "centre - near + 1 AS stop")
+
 _Pages = dict[tuple[int, int], bytes]
 
 
@@ -97,17 +117,27 @@ def covered(intervals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
 
 def _repeated_spans(corpus: Corpus, repeats: Repeats) -> DataFrame:
     with Scratch(corpus.docs.sparkSession) as scratch:
+        rule = (repeats.shingle, repeats.width, repeats.percent)
+        familiar = scratch.store(familiar_places(corpus, *rule))
         windows = scratch.store(_shared_windows(corpus, repeats))
-        candidates = scratch.store(_candidates(windows, repeats, scratch))
-        starts = windows.selectExpr("doc_id", "centre - far AS start", "centre - near + 1 AS stop")
+        starts = windows.selectExpr("doc_id", *_STARTS)
         suspects = scratch.store(_listed(covered(starts, ["doc_id"], repeats.hashes), "suspects"))
-        pages = _source_pages(corpus.texts, candidates, repeats, scratch)
-        cases = _listed(candidates, "candidates").join(_listed(pages, "pages"), "doc_id")
+        cases = _cases(corpus.texts, _earliest_matches(windows, scratch), repeats, scratch)
         findings = scratch.store(_verify(corpus.texts.join(cases.join(suspects, "doc_id", "full"), "doc_id"), repeats))
+        spans = scratch.store(_merged(findings, _exact_repeats(findings, repeats, scratch)))
+
+        left = scratch.store(leftovers(familiar.join(hashed(spans), "doc_id", "left"), *rule))
+        parties = scratch.store(corpus.texts.join(hashed(_parties(windows, left, repeats, scratch)), "doc_id"))
+        cases = _cases(id_and_text(parties), _other_matches(parties, repeats, scratch), repeats, scratch)
+        cases = id_and_text(parties.where("voters IS NOT NULL")).join(cases, "doc_id")
+        others = _verify(cases, repeats).selectExpr("doc_id", "inline(spans)")
+        return materialise(_merged(spans, scratch.store(others)))
+
 
-        verified = findings.selectExpr("doc_id", "inline(spans)")
-        spans = covered(verified.unionByName(_exact_repeats(findings, repeats, scratch)), ["doc_id"], 1)
-        return materialise(_listed(spans, "spans").withColumn("spans", F.sort_array("spans")))
+def _merged(listed: DataFrame, more: DataFrame) -> DataFrame:
+    """The lists of ``spans`` joined with further single spans, in order and without overlaps."""
+    spans = covered(listed.selectExpr("doc_id", "inline(spans)").unionByName(more), ["doc_id"], 1)
+    return _listed(spans, "spans").withColumn("spans", F.sort_array("spans"))
 
 
 def _shared_windows(corpus: Corpus, repeats: Repeats) -> DataFrame:
@@ -130,20 +160,127 @@ def _shared_windows(corpus: Corpus, repeats: Repeats) -> DataFrame:
     return windows.withColumns({place: F.col(place).cast("int") for place in places})
 
 
-def _candidates(windows: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
-    """Stretches ``[start, stop)`` of shingles that may repeat those ``low`` to ``high`` places on in ``source``."""
-    earliest = F.expr("min(struct(doc_id, centre, far, near)) AS first")
-    sources = windows.groupBy("min_hash").agg(earliest, F.max("doc_id").alias("last")).where("first.doc_id < last")
-    matches = windows.join(scratch.store(sources.drop("last")), "min_hash").where("first.doc_id < doc_id")
-    intervals = matches.selectExpr(
-        "doc_id",
-        "first.doc_id AS source",
-        "first.centre - centre AS shift",
-        "centre - far AS start",
-        "centre - near + 1 AS stop",
+def _earliest_matches(windows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each window's passages, with each early ``source`` of their min-hash and how many places on it stands there."""
+    holder = ("doc_id AS source", "centre AS source_centre")
+    earliest = F.expr(f"min(struct({', '.join(holder)})) AS first")
+    groups = windows.groupBy("min_hash").agg(earliest, F.max("doc_id").alias("last"), F.count("*").alias("size"))
+    groups = scratch.store(groups.where("first.source < last"))
+    rank = F.row_number().over(Window.partitionBy("min_hash").orderBy("doc_id", "centre"))
+    following = windows.withColumn("rank", rank).where(f"rank <= {_EARLIEST_OF_CROWD}").where("rank > 1")
+    following = following.join(groups.where(f"size >= {_CROWD}"), "min_hash").selectExpr("min_hash", *holder)
+    sources = scratch.store(groups.select("min_hash", "first.*").unionByName(following))
+    return _votes(windows.join(sources, "min_hash"))
+
+
+def _votes(joined: DataFrame) -> DataFrame:
+    """Windows joined to holders, as one row per window and earlier source with its least and greatest shift."""
+    earlier = joined.where("source < doc_id")
+    pairs = earlier.selectExpr("doc_id", "source", "min_hash", *_STARTS, "source_centre - centre AS shift")
+    votes = pairs.repartition("doc_id", "source").groupBy("doc_id", "source", "min_hash", "start", "stop")
+    return votes.agg(F.min("shift").alias("low"), F.max("shift").alias("high")).drop("min_hash")
+
+
+def _parties(windows: DataFrame, left: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
+    """Per document, its windows around the ``leftovers`` as ``voters``, and the ``holders`` of any voter's min-hash.
+
+    A voter needs no ``anchors`` if its min-hash is rare or is that of an anchor. A holder is ``alone`` if none does.
+    """
+    reach = _REACH * repeats.width
+    anchors = f"filter(anchors, anchor -> abs(anchor.place - centre) <= {reach} AND centre < anchor.before).place"
+    in_doubt = "exists(starts, stretch -> stretch.start <= centre - near AND centre - far < stretch.stop)"
+    voters = windows.join(hashed(left), "doc_id").where(in_doubt).selectExpr(*windows.columns, f"{anchors} AS anchors")
+    voters = scratch.store(voters.where("size(anchors) > 0"))
+    wanted = voters.groupBy("min_hash").agg(
+        F.max("doc_id").alias("last"), F.expr("every(array_contains(anchors, centre)) AS alone")
     )
+    holders = scratch.store(windows.join(scratch.store(wanted), "min_hash").where("doc_id < last").drop("last"))
+    rarity = scratch.store(holders.groupBy("min_hash").agg(F.expr(f"count(*) <= {_FEW_HOLDERS} AS rare")))
+    holders = holders.join(rarity, "min_hash").selectExpr(*windows.columns, "alone OR rare AS alone")
+    needed = "if(rare OR array_contains(anchors, centre), array(), anchors) AS anchors"
+    voters = voters.join(rarity, "min_hash").selectExpr(*windows.columns, needed)
+    parties = _listed(holders, "holders").where(f"size(holders) >= {repeats.votes}")
+    return parties.join(_listed(voters, "voters"), "doc_id", "full")
+
+
+def _other_matches(parties: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
+    """The voters' passages, with every earlier ``source`` that has their min-hash near one of their anchors, if any.
+
+    Joining on both keeps apart the holders of a common passage that have nothing else in common.
+    """
+    # Words that a repeat lacks put an anchor further from the min-hash in its source.
+    source_reach = (_REACH + 1) * repeats.width
+    around = scratch.store(_surroundings(parties, source_reach, repeats))
+
+    asked = around.selectExpr("doc_id", "inline(voters)")
+    window, key = asked.drop("anchors").columns, ["min_hash", "shingle"]
+    anchored = asked.withColumn("shingle", F.explode("anchors")).drop("anchors")
+    held = around.selectExpr("doc_id", "inline(arrays_zip(places, shingles)) AS (place, shingle)")
+    held = _listed(held.join(hashed(scratch.store(anchored.select("shingle").distinct())), "shingle"), "held")
+    alike = around.selectExpr("doc_id", "inline(holders)").groupBy("min_hash", "alone", "content")
+    firsts = alike.agg(F.expr("min(struct(doc_id AS source, centre AS source_centre)) AS first"))
+    firsts = scratch.store(firsts.select("min_hash", "alone", "first.*"))
+    nearby = f"array_distinct(filter(held, one -> abs(one.place - source_centre) <= {source_reach}).shingle)"
+    offered = firsts.where("NOT alone").join(held, F.expr("source = doc_id"))
+    offered = offered.selectExpr("min_hash", "source", "source_centre", f"explode({nearby}) AS shingle")
+    offered = scratch.store(offered.join(hashed(scratch.store(anchored.select(*key).distinct())), key))
+
+    # Where most holders have the anchors too, as among near copies, meeting each holder once is the shorter way.
+    costs = anchored.join(scratch.store(offered.groupBy(*key).count()), key).groupBy(*window)
+    costs = costs.agg(F.collect_list("shingle").alias("anchors"), F.sum("count").alias("cost"))
+    costs = scratch.store(costs).join(scratch.store(firsts.groupBy("min_hash").count()), "min_hash")
+    anchored = costs.where("cost < count").selectExpr(*window, "explode(anchors) AS shingle")
+    plain = asked.where("size(anchors) = 0").unionByName(costs.where("cost >= count").drop("cost", "count"))
+    plain = plain.drop("anchors").join(firsts.drop("alone"), "min_hash")
+    return _votes(anchored.join(offered, key).drop("shingle").unionByName(plain))
+
+
+def _surroundings(parties: DataFrame, reach: int, repeats: Repeats) -> DataFrame:
+    """Per document: its ``voters`` with the shingles of their anchors, and its ``holders`` with the shingles in reach.
+
+    Holders with the same ``content`` in reach are the same source. Shingles keep 32 bits, since they only lead
+    to candidates.
+    """
+    ints, window = pa.list_(pa.int32()), {"min_hash": pa.int64(), "centre": pa.int32()}
+    voter = pa.struct(window | {"far": pa.int32(), "near": pa.int32(), "anchors": ints})
+    holder = pa.struct(window | {"alone": pa.bool_(), "content": pa.binary()})
+    roles = {"voters": pa.list_(voter), "holders": pa.list_(holder)}
+    schema = pa.schema({"doc_id": pa.int64(), "places": ints, "shingles": ints} | roles)
+
+    def describe(row: dict, shingles: np.ndarray) -> dict:
+        short, depth, in_reach = shingles.astype(np.int32), np.zeros(len(shingles), int), np.zeros(len(shingles), bool)
+        voters = [voter | {"anchors": set(short[voter["anchors"]].tolist())} for voter in row["voters"] or ()]
+        windows, holders = row["holders"] or (), []
+        starts = [slice(one["centre"] - one["far"], one["centre"] - one["near"] + 1) for one in windows]
+        for own in starts:
+            depth[own] += 1
+        for holder, own in zip(windows, starts):
+            if depth[own].max() >= repeats.votes:
+                nearby = slice(max(holder["centre"] - reach, 0), holder["centre"] + reach + 1)
+                in_reach[nearby] |= not holder["alone"]
+                holders.append(holder | {"content": xxhash.xxh3_64_digest(shingles[nearby])})
+        found = {"places": np.flatnonzero(in_reach).astype(np.int32), "shingles": short[in_reach]}
+        return {"doc_id": row["doc_id"], "voters": voters, "holders": holders} | found
+
+    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            yield pa.RecordBatch.from_pylist([describe(*party) for party in _with_shingles(block, repeats)], schema)
+
+    return parties.mapInArrow(describe_all, from_arrow_schema(schema))
+
+
+def _cases(texts: DataFrame, matches: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
+    """Per document and lot of sources, the ``candidates`` that its matches vote for and the ``pages`` they need."""
+    lot = F.expr(f"dense_rank() OVER (PARTITION BY doc_id ORDER BY source) div {_LOT}")
+    candidates = scratch.store(_candidates(matches, repeats).withColumn("lot", lot))
+    pages = _source_pages(texts, candidates, repeats, scratch)
+    return _listed(candidates, "candidates", "lot").join(_listed(pages, "pages", "lot"), ["doc_id", "lot"])
+
+
+def _candidates(matches: DataFrame, repeats: Repeats) -> DataFrame:
+    """Stretches ``[start, stop)`` of shingles that may repeat those ``low`` to ``high`` places on in ``source``."""
     pair = Window.partitionBy("doc_id", "source")
-    intervals = intervals.withColumns({"low": F.min("shift").over(pair), "high": F.max("shift").over(pair)})
+    intervals = matches.withColumns({"low": F.min("low").over(pair), "high": F.max("high").over(pair)})
     alignment = ["doc_id", "source", "low", "high"]
     agreed = covered(intervals, alignment, repeats.votes)
     # The votes may cover only part of a repeat, so one more passage is compared on either side.
@@ -154,7 +291,7 @@ def _candidates(windows: DataFrame, repeats: Repeats, scratch: Scratch) -> DataF
 def _source_pages(texts: DataFrame, candidates: DataFrame, repeats: Repeats, scratch: Scratch) -> DataFrame:
     """For each document, the pages of its sources' shingles that its candidates point to."""
     first, last = f"greatest(start + low, 0) div {_PAGE}", f"(stop + high) div {_PAGE}"
-    wanted = candidates.selectExpr("doc_id", "source", f"explode(sequence({first}, {last})) AS page")
+    wanted = candidates.selectExpr("doc_id", "lot", "source", f"explode(sequence({first}, {last})) AS page")
     requests = wanted.groupBy(F.col("source").alias("doc_id")).agg(F.collect_set("page").alias("pages"))
 
     def cut_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +317,7 @@ def _verify(cases: DataFrame, repeats: Repeats) -> DataFrame:
     def examine(case: dict, shingles: np.ndarray) -> dict:
         pages = {(page["source"], page["page"]): page["shingles"] for page in case["pages"] or ()}
         spans, unsettled = [], np.zeros(len(shingles), bool)
-        for suspect in case["suspects"] or ():
+        for suspect in case.get("suspects") or ():
             unsettled[suspect["start"] : suspect["stop"]] = True
         for candidate in case["candidates"] or ():
             similar, equal = _compare(shingles[candidate["start"] : candidate["stop"]], candidate, pages, repeats)
@@ -231,9 +368,9 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(results, pa.binary()).view(pa.string())
 
 
-def _listed(df: DataFrame, name: str) -> DataFrame:
-    """One row per document, with its other columns as a list. The lists here are bounded by the text's length."""
-    return df.groupBy("doc_id").agg(F.collect_list(F.struct(*df.drop("doc_id").columns)).alias(name))
+def _listed(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """One row per document and ``by``, with the other columns as a list, which the texts' lengths bound."""
+    return df.groupBy("doc_id", *by).agg(F.collect_list(F.struct(*df.drop("doc_id", *by).columns)).alias(name))
 
 
 def _with_shingles(block: pa.RecordBatch, repeats: Repeats) -> Iterator[tuple[dict, np.ndarray]]:

@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,6 +94,40 @@ def test_swapped_halves_go_and_a_new_passage_between_repeats_stays(spark):
     assert dict(rows(repeated_spans(documents(spark, texts)))) == {2: [(0, 90)], 3: [(0, 300), (360, 660)]}
 
 
+def repeated_by_brute_force(words, earlier):
+    """The places in all passages of 50 words or more, from shared shingle to shared shingle, that repeat another."""
+    own, found = [tuple(words[at : at + 5]) for at in range(len(words) - 4)], set()
+    for source in earlier:
+        places = {tuple(source[at : at + 5]): at for at in range(len(source) - 4)}
+        shared = [(at, places[shingle]) for at, shingle in enumerate(own) if shingle in places]
+        for (start, low), (last, high) in combinations(shared, 2):
+            if last + 5 - start >= 50 and similarity(words[start : last + 5], source[low : high + 5]) >= 0.8:
+                found.update(range(start, last + 5))
+    return found
+
+
+def test_edited_variants_find_their_source_behind_an_earlier_holder(spark):
+    families = [(60, [20], [40])] * 12 + [(60, [2], [40]), (80, [66, 72], [58]), (120, range(3, 120, 12), [60])] * 3
+    texts, expected = [], []
+    for i, (size, first, third) in enumerate(families):
+        passage, variants = prose(f"family {i}", size), []
+        for n, changed in enumerate((first, [], [], third)):
+            edit = [f"new-{i}-{n}" if at in changed else word for at, word in enumerate(passage)]
+            variants.append(prose(f"before {i} {n}", 10 * (i % 3)) + edit + prose(f"after {i} {n}", 15 * (i % 2)))
+            expected.append(repeated_by_brute_force(variants[-1], variants[:-1]))
+        assert len(expected[-1]) == size
+        texts += variants
+    spans = dict(rows(repeated_spans(documents(spark, texts))))
+    assert [words_in(spans.get(i, [])) for i in range(len(texts))] == expected
+
+
+def test_a_near_repeat_is_found_behind_many_holders_of_each_of_its_shingles(spark):
+    passage = prose("crowded", 60)
+    parts = [prose(f"part {i}", 50) + passage[i % 5 * 10 :][:20] for i in range(200)]
+    found = repeated_spans(documents(spark, [*parts, passage, [*passage[:30], "new", *passage[31:]]]))
+    assert rows(found) == [(len(parts) + 1, [(0, 60)])]
+
+
 def test_a_repeat_is_found_though_all_its_parts_came_earlier_elsewhere(spark):
     passage = prose("parts", 60)
     parts = [prose(start, 60) + passage[start : start + 15] + prose(f"after {start}", 60) for start in range(0, 60, 5)]
