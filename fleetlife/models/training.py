@@ -10,7 +10,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -34,6 +34,13 @@ BETA1, BETA2, EPSILON = 0.9, 0.999, 1e-7
 # The most task results that are added up in one place.
 FAN_IN = 32
 
+# Session setting for the tasks that train one fleet side by side. Like the seed, it is part of a model's recipe.
+SHARDS_SETTING = "spark.fleetlife.trainingShards"
+SHARDS = 2
+
+# About this many validation samples are scored in one task.
+VALIDATION_SAMPLES = 20_000
+
 HISTORY_FIELDS = (
     "dataset string, epoch int, n_train bigint, n_validation bigint, "
     "train_loss double, validation_loss double, is_best boolean"
@@ -46,6 +53,7 @@ class Schedule:
 
     ``shards`` tasks train side by side, and are averaged after at most about ``local_steps`` batches each. More
     shards finish an epoch sooner but make fewer updates in it. No field changes with the data or the cluster.
+    Without ``shards``, the session's ``SHARDS_SETTING`` gives their number.
     """
 
     epochs: int = 100
@@ -53,7 +61,7 @@ class Schedule:
     batch: int = 64
     learning_rate: float = 0.001
     seed: int = SEED
-    shards: int = 2
+    shards: int | None = None
     local_steps: int = 200
 
 
@@ -139,12 +147,17 @@ def fit_networks(
     the last finished epoch and ends as an unbroken run would.
     """
     spark = strips.sparkSession
+    if schedule.shards is None:
+        schedule = replace(schedule, shards=int(spark.conf.get(SHARDS_SETTING, str(SHARDS))))
+    if schedule.shards < 1:
+        raise ValueError(f"training needs at least one shard, not {schedule.shards}")
     fleets = _describe(strips).where("n_train > 0 AND n_validation > 0").collect()
 
     def fit_fleet(fleet: Row) -> Progress:
         own = for_fleet(strips, fleet.dataset)
         rounds = _rounds(one_side(own, "train", length), fleet.n_train, schedule)
-        validation = _Shards.deal(one_side(own, "validation", length), schedule.shards).stored()
+        partitions = max(math.ceil(fleet.n_validation / VALIDATION_SAMPLES), schedule.shards)
+        validation = materialise(_Shards.deal(one_side(own, "validation", length), partitions).samples)
         trainer = _Trainer(architecture, schedule, length, fleet.label_mean, fleet.label_spread or 1.0)
         identity = hashlib.sha256(repr((fleet, trainer)).encode()).hexdigest()[:16]
         return _train(trainer, rounds, validation, Journal(spark, f"{folder}/{identity}"))
@@ -192,9 +205,6 @@ class _Shards:
         dealt = mixed.repartition(count, "draw").sortWithinPartitions("draw")
         return cls(dealt.selectExpr("samples.rul AS labels", "cast(steps AS array<float>) AS steps"), count)
 
-    def stored(self) -> "_Shards":
-        return _Shards(materialise(self.samples), self.count)
-
     def total(self, work: Callable[[Iterator[pd.DataFrame]], np.ndarray]) -> np.ndarray:
         """Run ``work`` on every shard, and add up the vectors that it gives in a tree."""
 
@@ -269,7 +279,17 @@ class _Trainer:
             yield samples, np.concatenate(list(chunk["labels"]))
 
 
-def _train(trainer: _Trainer, rounds: list[_Shards], validation: _Shards, journal: Journal) -> Progress:
+def _validation_loss(trainer: _Trainer, samples: DataFrame, weights: np.ndarray) -> float:
+    """The mean squared error. Subtotals are added in order of size, so that every run gives the same sum."""
+
+    def score(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame([trainer.squared_errors(chunks, weights)], columns=["n", "errors"])
+
+    total = "aggregate(sort_array(collect_list(coalesce(errors, double('NaN')))), 0D, (total, part) -> total + part)"
+    return samples.mapInPandas(score, "n double, errors double").selectExpr(f"{total} / sum(n)").first()[0]
+
+
+def _train(trainer: _Trainer, rounds: list[_Shards], validation: DataFrame, journal: Journal) -> Progress:
     schedule = trainer.schedule
     initial = trainer.architecture.initial_weights(np.random.default_rng(schedule.seed))
     progress = journal.latest() or Progress.start(initial)
@@ -282,7 +302,7 @@ def _train(trainer: _Trainer, rounds: list[_Shards], validation: _Shards, journa
             updates, n_trained = math.ceil(steps / n_samples), n_trained + n_samples
             train_errors += squared_errors
         weights = trainer.in_cycles(state[0])
-        n_validated, errors = validation.total(partial(trainer.squared_errors, weights=weights))
-        progress = progress.advance(state, updates, (train_errors / n_trained, errors / n_validated), weights)
+        losses = (train_errors / n_trained, _validation_loss(trainer, validation, weights))
+        progress = progress.advance(state, updates, losses, weights)
         journal.record(progress)
     return progress

@@ -153,6 +153,31 @@ def test_the_given_learning_rate_is_the_one_used(spark, tmp_path, shards):
     assert np.abs(stored.lstm1_input - initial).max() == pytest.approx(0.003, rel=0.01)
 
 
+def test_the_session_sets_the_shards_and_validation_spreads_with_its_size(spark, tmp_path, configure, monkeypatch):
+    draw = random.Random(0)
+    lives = [awkward.life(draw, "FD001", unit, range(1, 200)) for unit in range(12)]
+    awkward.write_table(tmp_path, "telemetry", sum(lives, []))
+    layouts, train = [], training._train
+
+    def recorded(trainer, passes, validation, journal):
+        layouts.append((passes[0].count, validation.rdd.getNumPartitions()))
+        return train(trainer, passes, validation, journal)
+
+    def first_epoch(**options):
+        output = f"{tmp_path}/fit_{len(layouts)}"
+        recurrent.fit_sequence_weights(spark, str(tmp_path), output, Schedule(epochs=1, **options))
+        return spark.read.parquet(f"{output}/training_history").first()
+
+    monkeypatch.setattr(training, "_train", recorded)
+    configure("spark.fleetlife.trainingShards", "3")
+    coarse = first_epoch()
+    configure("spark.fleetlife.trainingShards", "1")
+    monkeypatch.setattr(training, "VALIDATION_SAMPLES", 20)
+    fine = first_epoch(shards=3)
+    assert layouts == [(3, 3), (3, math.ceil(fine.n_validation / 20))] and layouts[1][1] > 3
+    assert fine.validation_loss == pytest.approx(coarse.validation_loss, rel=1e-6)
+
+
 def test_shards_are_averaged_within_an_epoch_and_reserved_units_stay_out(spark, data_dir, monkeypatch):
     passes, total = [], training._Shards.total
 
