@@ -4,7 +4,11 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetlife.llm import tiles
 from fleetlife.llm.compact_windows import cartesian_nodes, compact_windows
+from fleetlife.llm.corpus import Scratch
+from fleetlife.llm.passages import compare_passages
+from fleetlife.llm.shortlist import Shortlist
 from fleetlife.llm.substrings import Repeats, cut_repeats, repeated_spans
 from tests.helpers import rows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower_words, prose, words_of
@@ -140,3 +144,45 @@ def test_repeated_ids_count_once_and_empty_tables_stay_empty(spark):
     text = " ".join(prose("copy", 60))
     assert rows(cut_repeats(documents(spark, [text] * 4, [2, 2, 1, None])), "doc_id", "text") == [(1, text), (2, "")]
     assert cut_repeats(documents(spark, [])).count() == 0
+
+
+def test_a_crowd_of_near_copies_is_searched_in_full_without_a_row_per_pair(spark, monkeypatch):
+    # Every tenth word of a variant is its own, so only the last text repeats another: the one before it.
+    passage = prose("template", 60)
+    texts = [[f"own-{i}" if at % 10 == 9 else word for at, word in enumerate(passage)] for i in range(300)]
+    texts += [[f"late-{i}" if at in (14, 29, 44) else word for at, word in enumerate(passage)] for i in range(300)]
+    texts.append([*texts[-1][:22], "new", *texts[-1][23:]])
+    assert repeated_by_brute_force(texts[-1], texts[-3:-1]) == set(range(60))
+    n_pairs, store = [], Scratch.store
+
+    def counting(scratch, df):
+        stored = store(scratch, df)
+        if {"doc_id", "source"} <= set(df.columns):
+            n_pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    monkeypatch.setattr(tiles, "_MOST_BYTES", 100_000)
+    assert rows(repeated_spans(documents(spark, texts))) == [(600, [(0, 60)])]
+    assert max(n_pairs) < 10 * len(texts)
+
+
+def test_the_shortlist_spares_comparisons_and_loses_no_word():
+    draw, width, n_compared = np.random.default_rng(0), 12, 0
+
+    def mark(cut, own, source):
+        for start, stop in compare_passages(own, source, width, 80)[0]:
+            cut[start : stop + 4] = True
+
+    for n_different in [8, 40, 10_000] * 10:
+        template = draw.choice(draw.integers(1 << 62, size=n_different), 60)
+        edits = [np.where(draw.random(60) < 0.1, draw.integers(1 << 62, size=60), template) for _ in range(31)]
+        own, *sources = (edit[draw.random(60) > 0.03] for edit in edits)
+        by_all, by_few = np.zeros((2, len(own) + 4), bool)
+        for source in sources:
+            mark(by_all, own, source)
+        for number in Shortlist([own], sources, 5, width, 80).promising(own, np.arange(len(own)), 30, by_few):
+            mark(by_few, own, sources[number])
+            n_compared += 1
+        assert by_few.tolist() == by_all.tolist()
+    assert 0 < n_compared < 30 * 30 / 2
