@@ -10,6 +10,7 @@ from fleetlife.llm.corpus import Scratch
 from fleetlife.llm.passages import compare_passages
 from fleetlife.llm.shortlist import Shortlist
 from fleetlife.llm.substrings import Repeats, cut_repeats, repeated_spans
+from fleetlife.sources import files
 from tests.helpers import rows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower_words, prose, words_of
 
@@ -186,3 +187,18 @@ def test_the_shortlist_spares_comparisons_and_loses_no_word():
             n_compared += 1
         assert by_few.tolist() == by_all.tolist()
     assert 0 < n_compared < 30 * 30 / 2
+
+
+def test_the_tables_of_the_first_search_are_gone_before_the_second_ends(spark, monkeypatch):
+    written, on_disk, store = [], [], Scratch.store
+
+    def noting(scratch, df):
+        stored = store(scratch, df)
+        written.append((stored.inputFiles()[0], df.columns))
+        on_disk.append({column for path, columns in written if files.exists(spark, path) for column in columns})
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", noting)
+    assert rows(repeated_spans(documents(spark, [prose("copy", 60)] * 2))) == [(1, [(0, 60)])]
+    bulky = {"source_centre", "shingles", "contents"}
+    assert bulky <= set().union(*on_disk) and not bulky & on_disk[-1]
