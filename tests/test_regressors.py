@@ -56,6 +56,11 @@ def test_a_fit_on_several_partitions_does_not_depend_on_the_cores(spark, table,
     np.testing.assert_allclose(*results, rtol=1e-12)
 
 
+def test_a_large_fit_fills_its_partitions_before_it_takes_more(table):
+    layouts = [fitting_rows(table, n_rows, READING, KEPT_SENSORS) for n_rows in (50_000, 1_000_000, 5_000_000)]
+    assert [layout.rdd.getNumPartitions() for layout in layouts] == [3, 4, 10]
+
+
 def test_test_labels_never_reach_the_fit(spark, table):
     spoiled = table.withColumn("rul", F.expr("if(split = 'test', -1000, rul)"))
     honest = Experiment.fit(Workspace(spark), table, [Run(SHORT, KEPT_SENSORS)]).predictions()
