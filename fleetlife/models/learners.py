@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, GeneralizedL
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.scalar import all_present
-from fleetlife.models.fleets import FleetModels, concurrently, fitting_rows, fleet_sizes
+from fleetlife.models.fleets import FleetModels, concurrently, fitting_rows, fleet_sizes, room_for
 from fleetlife.models.linear import LinearModels, fit_linear
 from fleetlife.operators.selection import for_fleet
 from fleetlife.schema import SEED
@@ -81,8 +81,13 @@ def fit_all(
 
     def fit_fleet(dataset: str) -> dict[Learner, Model]:
         rows = fitting_rows(for_fleet(train, dataset), sizes[dataset], ["unit_id", "cycle"], features, label)
+
+        def fit_one(source: Learner) -> Model:
+            with room_for(spark, sizes[dataset]):
+                return source.estimator(label).fit(rows)
+
         needed = list(dict.fromkeys(sources.values()))
-        models = dict(zip(needed, concurrently(spark, lambda source: source.estimator(label).fit(rows), needed)))
+        models = dict(zip(needed, concurrently(spark, fit_one, needed)))
         return {
             learner: models[source] if learner == source else _first_trees(spark, models[source], learner.trees)
             for learner, source in sources.items()

@@ -1,12 +1,14 @@
 """Tree ensembles, judged by their accuracy on held-out rows. Short ensembles keep these tests quick."""
 
 import math
+import time
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
+from fleetlife.models import fleets
 from fleetlife.models.experiments import Experiment, Run
 from fleetlife.models.fleets import FIT_ROWS_SETTING, FleetModels, fitting_rows
 from fleetlife.models.learners import Boosted, Forest, fit, fit_all
@@ -61,6 +63,20 @@ def test_a_large_fit_fills_its_partitions_before_it_takes_more(table):
     assert [layout.rdd.getNumPartitions() for layout in layouts] == [3, 4, 10]
 
 
+def test_fits_that_would_overfill_the_cache_take_turns(table, monkeypatch):
+    events = []
+
+    def noted(estimator, rows):
+        events.append("start")
+        time.sleep(0.3)
+        events.append("end")
+
+    monkeypatch.setattr(GBTRegressor, "fit", noted)
+    monkeypatch.setattr(fleets, "CACHED_ROWS_PER_CORE", 1)
+    fit_all([Boosted(depth) for depth in (1, 2, 3)], table, KEPT_SENSORS)
+    assert events == ["start", "end"] * 3
+
+
 def test_test_labels_never_reach_the_fit(spark, table):
     spoiled = table.withColumn("rul", F.expr("if(split = 'test', -1000, rul)"))
     honest = Experiment.fit(Workspace(spark), table, [Run(SHORT, KEPT_SENSORS)]).predictions()
