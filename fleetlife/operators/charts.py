@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.life import position, reading_count
+from fleetlife.operators.metrics import stack
 from fleetlife.operators.screening import column_stats
 from fleetlife.operators.selection import for_unit, in_time_order
 from fleetlife.operators.trajectories import along_life
 from fleetlife.schema import READING, UNIT
+from fleetlife.sources.workspace import Workspace
 
 
 def sensor_trace(readings: DataFrame, sensor: str, dataset: str, unit_id: int) -> DataFrame:
@@ -45,6 +47,12 @@ def long_form(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
     return values.where("value IS NOT NULL").select(*READING, "sensor", "rul", "value")
 
 
+def store_long_form(workspace: Workspace, labelled: DataFrame, sensors: Sequence[str], name: str) -> DataFrame:
+    """Write the ``long_form`` by sensor. Each is read from a stored column by tasks of its own, which spares a sort."""
+    stored = Workspace(workspace.spark).write(labelled.select(*READING, "rul", *sensors), "labelled")
+    return workspace.write_grouped(stack(long_form(stored, [sensor]) for sensor in sensors), name, ["sensor"])
+
+
 def wear_curves(labelled: DataFrame, sensors: Sequence[str]) -> DataFrame:
     """Mean, spread and range of each sensor per fleet, ``regime`` and ``rul``."""
     curves = column_stats(

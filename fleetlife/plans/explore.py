@@ -6,7 +6,7 @@ from fleetlife.operators import census, charts, screening
 from fleetlife.operators.screening import with_nominal_regime
 from fleetlife.operators.selection import distinct_readings
 from fleetlife.operators.trajectories import with_rul
-from fleetlife.schema import CHANNELS, KEPT_SENSORS, SENSORS
+from fleetlife.schema import CHANNELS, KEPT_SENSORS, READING, SENSORS
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace
 
@@ -45,8 +45,8 @@ def thin_sensor_traces(spark: SparkSession, data_dir: str, sensor: str = "sensor
 
 def sensors_by_rul(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every sensor value against remaining life, stored by sensor so that a chart reads one folder."""
-    values = charts.long_form(with_rul(read_table(spark, data_dir, "telemetry")), SENSORS)
-    return Workspace(spark, output).write(values, "sensors_by_rul", ["sensor"])
+    readings = read_table(spark, data_dir, "telemetry").select(*READING, *SENSORS)
+    return charts.store_long_form(Workspace(spark, output), with_rul(readings), SENSORS, "sensors_by_rul")
 
 
 def degradation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
