@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlife.operators.joins import Lookup
-from fleetlife.schema import READING, UNIT
+from fleetlife.panel import Panel
+from fleetlife.schema import UNIT
 from fleetlife.sources import files
 from fleetlife.sources.workspace import Workspace, read_parquet
 
@@ -61,15 +62,15 @@ class Archive:
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The stored rows for the readings named in ``keys``. Only their folders are scanned."""
-        wanted = Lookup(keys.select(*READING), READING)
-        return wanted.join(self._read_folders(wanted.table, self._manifest()), "semi").select(*self.columns)
+        wanted = _Keys(keys)
+        return wanted.filter(self._read_folders(wanted.firsts, self._manifest()), True).select(*self.columns)
 
     def upsert(self, changes: DataFrame) -> None:
         """Replace or add rows by their key. ``changes`` is read twice, so it should be stored."""
-        replaced, manifest = Lookup(changes.select(*READING), READING), self._manifest()
-        kept = replaced.join(self._read_folders(replaced.table, manifest).drop("version"), "anti")
+        replaced, manifest = _Keys(changes), self._manifest()
+        kept = replaced.filter(self._read_folders(replaced.firsts, manifest).drop("version"), False)
         # A broadcast leaves the kept rows gathered by folder, as they were read.
-        kept = kept if replaced.is_small else _by_folder(kept, manifest)
+        kept = kept if replaced.masks.is_small else _by_folder(kept, manifest)
         self._commit(kept.unionByName(_by_folder(changes.select(*self.columns), manifest)), manifest)
 
     def _manifest(self) -> dict | None:
@@ -103,6 +104,22 @@ class Archive:
         return self._read({name: version for name, version in manifest["versions"].items() if name in touched})
 
 
+class _Keys:
+    """The keys of some readings as one bit mask per 64 cycles, which can be broadcast where a row per key cannot."""
+
+    _BLOCK, _BIT = "shiftright(cycle, 6) AS _block", "shiftleft(1L, int(cycle & 63))"
+
+    def __init__(self, readings: DataFrame):
+        blocks = readings.groupBy(*UNIT, F.expr(self._BLOCK)).agg(F.expr(f"bit_or({self._BIT}) AS _mask"))
+        self.masks = Lookup(blocks, [*UNIT, "_block"])
+        self.firsts = self.masks.table.selectExpr(*UNIT, "shiftleft(_block, 6) AS cycle")
+
+    def filter(self, rows: DataFrame, among: bool) -> DataFrame:
+        """The rows whose keys are, or are not, ``among`` these. A null matches nothing."""
+        masked = self.masks.join(rows.selectExpr("*", self._BLOCK), "left", Panel(time="_block"))
+        return masked.where(F.expr(f"coalesce(_mask & {self._BIT}, 0) != 0") == among).select(*rows.columns)
+
+
 def _with_shard(rows: DataFrame, manifest: dict) -> DataFrame:
     return rows.withColumn("shard", F.expr(f"pmod(unit_id div {manifest['shard_units']}, {manifest['max_shards']})"))
 
