@@ -4,11 +4,13 @@ import json
 import uuid
 from contextlib import suppress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetlife.operators.joins import Lookup
+from fleetlife.operators.selection import distinct_readings
+from fleetlife.operators.trajectories import MAX_COPIES, cycle_blocks
 from fleetlife.panel import Panel
 from fleetlife.schema import UNIT
 from fleetlife.sources import files
@@ -41,13 +43,16 @@ class Archive:
         """Whether the table has been created in full."""
         return self._manifest() is not None
 
-    def create(self, rows: DataFrame, shard_units: int = SHARD_UNITS, max_shards: int = MAX_SHARDS) -> None:
-        """Make ``rows`` the table's content. The layout is stored with the table.
+    def create(
+        self, rows: DataFrame, shard_units: int = SHARD_UNITS, max_shards: int = MAX_SHARDS, repeats: bool = False
+    ) -> None:
+        """Make ``rows`` the table's content, each once if they may have ``repeats``. The layout is stored with it.
 
         ``shard_units`` neighbouring units share a shard, and after ``max_shards`` the shards of a dataset are reused.
         """
         manifest = {"shard_units": shard_units, "max_shards": max_shards, "versions": {}}
-        self._commit(_by_folder(rows.select(*self.columns), manifest), manifest)
+        gather = _once_by_folder if repeats else _by_folder
+        self._commit(gather(rows.select(*self.columns), manifest), manifest)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -129,6 +134,20 @@ def _by_folder(rows: DataFrame, manifest: dict) -> DataFrame:
     return _with_shard(rows, manifest).withColumn("stretch", F.expr(_STRETCH)).hint("rebalance", *_PARTITIONS[:-1])
 
 
+def _once_by_folder(rows: DataFrame, manifest: dict) -> DataFrame:
+    """Gather rows by folder and drop repeated ones in the same shuffle. A long life is split over tasks by its cycles.
+
+    Only copies that would crowd a task are merged beforehand.
+    """
+    if not cycle_blocks(rows).where(f"n_rows - n_readings > {MAX_COPIES}").isEmpty():
+        rows = distinct_readings(rows)
+    place = {"stretch": F.expr(_STRETCH), "_band": F.expr("shiftright(cycle, 15)")}
+    by = [*_PARTITIONS[:-1], "_band"]
+    gathered = _with_shard(rows, manifest).withColumns(place).repartition(*by)
+    copy = F.row_number().over(Window.partitionBy(*by, "unit_id", "cycle").orderBy("cycle"))
+    return gathered.withColumn("_copy", copy).where("_copy = 1").drop("_band", "_copy")
+
+
 def _names(rows: DataFrame, name: str) -> set[str]:
     """The shards or folders that the rows fall in, whose number the layout bounds."""
     return {found for (found,) in rows.selectExpr(name).distinct().collect()}
