@@ -8,11 +8,18 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, GeneralizedL
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlife.functions.scalar import all_present
+from fleetlife.models.boosting import MAX_DEPTH, fit_packed
 from fleetlife.models.fleets import FleetModels, concurrently, fitting_rows, fleet_sizes, room_for
 from fleetlife.models.linear import LinearModels, fit_linear
 from fleetlife.operators.selection import for_fleet
 from fleetlife.schema import SEED
 
+# From this many rows on, boosting packs them first. That changes the time of a fit and not its model.
+PACKED_ROWS = 200_000
+
+# About this many packed rows take the room of one in MLlib's cache.
+PACKING = 6
+
 
 @dataclass(frozen=True)
 class Linear:
@@ -83,8 +90,10 @@ def fit_all(
         rows = fitting_rows(for_fleet(train, dataset), sizes[dataset], ["unit_id", "cycle"], features, label)
 
         def fit_one(source: Learner) -> Model:
-            with room_for(spark, sizes[dataset]):
-                return source.estimator(label).fit(rows)
+            estimator, n_rows = source.estimator(label), sizes[dataset]
+            packed = isinstance(source, Boosted) and source.depth <= MAX_DEPTH and n_rows >= PACKED_ROWS
+            with room_for(spark, n_rows // PACKING if packed else n_rows):
+                return fit_packed(estimator, rows, n_rows) if packed else estimator.fit(rows)
 
         needed = list(dict.fromkeys(sources.values()))
         models = dict(zip(needed, concurrently(spark, fit_one, needed)))
