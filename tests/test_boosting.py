@@ -50,3 +50,22 @@ def test_sums_over_many_tasks_some_of_them_empty_give_the_same_model(spark, conf
     rows = fitting_rows(readings(spark, n_rows, label), 3_000, KEY, FEATURES[:4], "rul")
     estimator = Boosted(depth=2, trees=2).estimator("rul")
     assert_same_predictions(estimator.fit(rows), boosting.fit_packed(estimator, rows, 3_000), rows)
+
+
+def test_a_guess_of_the_first_split_spares_passes_and_never_changes_the_model(spark, monkeypatch):
+    rows, passes, total = fitting_rows(readings(spark, 3_000), 3_000, KEY, FEATURES, "rul"), [], boosting._total
+    estimator = Boosted(depth=3, trees=4).estimator("rul")
+    expected = estimator.fit(rows)
+
+    def counted(blocks, work):
+        passes.append(work)
+        return total(blocks, work)
+
+    monkeypatch.setattr(boosting, "_total", counted)
+    assert_same_predictions(expected, boosting.fit_packed(estimator, rows, 3_000), rows)
+    # Three passes for the first tree, two for each later one, and one that renews the residuals.
+    assert len(passes) == 10
+    passes.clear()
+    monkeypatch.setattr(boosting, "GUESS_ROWS", 1)
+    assert_same_predictions(expected, boosting.fit_packed(estimator, rows, 3_000), rows)
+    assert len(passes) > 10
