@@ -1,3 +1,4 @@
+import re
 from itertools import combinations
 
 import numpy as np
@@ -9,9 +10,9 @@ from fleetlife.llm.compact_windows import cartesian_nodes, compact_windows
 from fleetlife.llm.corpus import Scratch
 from fleetlife.llm.passages import compare_passages
 from fleetlife.llm.shortlist import Shortlist
-from fleetlife.llm.substrings import Repeats, cut_repeats, repeated_spans
+from fleetlife.llm.substrings import Repeats, covered, cut_repeats, repeated_spans
 from fleetlife.sources import files
-from tests.helpers import rows
+from tests.helpers import plan_of, rows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, lower_words, prose, words_of
 
 
@@ -202,3 +203,29 @@ def test_the_tables_of_the_first_search_are_gone_before_the_second_ends(spark, m
     assert rows(repeated_spans(documents(spark, [prose("copy", 60)] * 2))) == [(1, [(0, 60)])]
     bulky = {"source_centre", "shingles", "contents"}
     assert bulky <= set().union(*on_disk) and not bulky & on_disk[-1]
+
+
+def test_a_wave_of_the_second_search_shuffles_texts_only_to_their_tiles(spark, monkeypatch):
+    plans, store = [], Scratch.store
+
+    def noting(scratch, df):
+        plans.append(plan_of(df))
+        return store(scratch, df)
+
+    monkeypatch.setattr(Scratch, "store", noting)
+    passage = prose("crowded", 60)
+    parts = [prose(f"part {i}", 50) + passage[i % 5 * 10 :][:20] for i in range(200)]
+    found = repeated_spans(documents(spark, [*parts, passage, [*passage[:30], "new", *passage[31:]]]))
+    assert rows(found) == [(201, [(0, 60)])] and "FlatMapGroupsInArrow" in plans[-1]
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plans[-1])) == 1
+
+
+def test_covered_stretches_are_those_of_counting_place_by_place(spark):
+    draws = np.random.default_rng(0).integers((40, 30, 9), size=(300, 3)).tolist()
+    intervals, counts = [(group, start, start + size) for group, start, size in draws], np.zeros((40, 40), int)
+    for group, start, stop in intervals:
+        counts[group, start:stop] += 1
+    table = spark.createDataFrame(intervals, "id int, start int, stop int")
+    for depth in (1, 3):
+        groups, edges = np.nonzero(np.diff(counts >= depth, prepend=False))
+        assert rows(covered(table, ["id"], depth)) == list(zip(groups[::2], edges[::2], edges[1::2]))
