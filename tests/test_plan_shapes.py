@@ -7,7 +7,7 @@ import pytest
 from fleetlife.operators import recipes
 from fleetlife.operators.joins import for_units
 from fleetlife.operators.screening import with_nominal_regime
-from fleetlife.plans import evaluation, explore
+from fleetlife.plans import evaluation, explore, features
 from fleetlife.sources.tables import read_table
 from tests.helpers import plan_of
 
@@ -47,3 +47,8 @@ def test_a_lookup_too_large_to_broadcast_is_joined_by_segment(spark, data_dir, r
     plan = plan_of(for_units(readings, read_table(spark, data_dir, "reserved_units")))
     assert "Broadcast" not in plan
     assert "_spread" in shuffle_keys(plan)[0]
+
+
+def test_sequences_of_smoothed_readings_shuffle_only_the_borrowed_rows(spark, tiny_dir):
+    plan = plan_of(features.training_sequences(spark, tiny_dir))
+    assert len(shuffle_keys(plan)) == 1 and 0 < plan.find("Union") < plan.find("- Exchange")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlife import FLEET, Panel
 from fleetlife.functions import life
 from fleetlife.operators import trajectories
+from fleetlife.operators.recipes import complete_rows
 from fleetlife.operators.sequences import one_side, sample_rows, sequences, strips
 from fleetlife.operators.splits import sample_counts, split_samples, split_tail
 from fleetlife.operators.trajectories import along_life, in_segments, unit_lives, with_rul
@@ -144,3 +145,15 @@ def test_strips_are_split_like_single_samples(spark):
             assert {sample.split for sample in strip.samples} == {side}
             assert strip.steps[29:] == [newest_steps.pop((strip.unit_id, sample.cycle)) for sample in strip.samples]
     assert not newest_steps
+
+
+@pytest.mark.parametrize("later_partitions", ["8", "3"])
+def test_readings_left_in_their_segments_give_the_same_sequences(spark, configure, later_partitions):
+    lives, panel, expected = ragged_lives(4), Panel(segment_width=7), []
+    for unit, series in lives.items():
+        kept = [(cycle, x) for cycle, x in series if x is not None]
+        expected += [("a", unit, kept[i][0], [[x] for _, x in kept[i - 5 : i]]) for i in range(5, len(kept))]
+    placed = complete_rows(along_life(as_frame(spark, lives), life.home(), panel=panel), ["x"])
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    configure("spark.sql.shuffle.partitions", later_partitions)
+    assert rows(sequences(placed, ["x"], 5, panel)) == expected
