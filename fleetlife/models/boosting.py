@@ -56,7 +56,7 @@ class _Block:
 
 def fit_packed(estimator: GBTRegressor, rows: DataFrame, n_rows: int) -> GBTRegressionModel:
     """Fit ``fitting_rows`` with squared loss, by the estimator's label, depth, rounds, bins, step size and seed."""
-    thresholds = candidate_thresholds(estimator, rows)
+    thresholds = candidate_thresholds(estimator, rows, n_rows)
     n_bins = max(map(len, thresholds)) + 1
     blocks = _pack(rows.coalesce(math.ceil(n_rows / TASK_ROWS)), estimator.getLabelCol(), thresholds)
     cached, trees = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)], []

@@ -18,6 +18,12 @@ _NODE_FIELDS = (
     "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>>"
 )
 
+# What follows the numbers of features and rows in MLlib's description of a fit.
+_METADATA_FIELDS = (
+    *("numClasses", "maxBins", "featureArity", "unorderedFeatures", "numBins", "impurity", "quantileStrategy"),
+    *("maxDepth", "minInstancesPerNode", "minWeightFractionPerNode", "minInfoGain", "numTrees", "numFeaturesPerNode"),
+)
+
 
 @dataclass
 class Node:
@@ -81,19 +87,28 @@ class Tree:
             node.squares = self.nodes[node.left].squares + self.nodes[node.left + 1].squares if node.left else own
 
 
-def candidate_thresholds(estimator: GBTRegressor, rows: DataFrame) -> list[np.ndarray]:
-    """Per feature, the values at which the estimator would try to split these rows. Only MLlib's JVM side has them."""
+def candidate_thresholds(estimator: GBTRegressor, rows: DataFrame, n_rows: int) -> list[np.ndarray]:
+    """Per feature, the values at which the estimator would try to split these rows. Only MLlib's JVM side has them.
+
+    MLlib would unpack every row just to count them, so it describes the first few and is told their number.
+    """
     jvm = rows.sparkSession.sparkContext._jvm
 
     def helper(name: str):
         return getattr(getattr(jvm, f"org.apache.spark.ml.{name}$"), "MODULE$")
 
+    def instances(df: DataFrame):
+        return helper("util.DatasetUtils").extractInstances(estimator._java_obj, df._jdf, jvm.scala.Option.empty())
+
     estimator._transfer_params_to_java()
-    instances = helper("util.DatasetUtils").extractInstances(estimator._java_obj, rows._jdf, jvm.scala.Option.empty())
     strategy = jvm.org.apache.spark.mllib.tree.configuration.Strategy.defaultStrategy("Regression")
     strategy.setMaxBins(estimator.getMaxBins())
-    metadata = helper("tree.impl.DecisionTreeMetadata").buildMetadata(instances, strategy, 1, "all")
-    splits = helper("tree.impl.RandomForest").findSplits(instances, metadata, estimator.getSeed())
+    first = instances(rows.limit(estimator.getMaxBins()))
+    of_first = helper("tree.impl.DecisionTreeMetadata").buildMetadata(first, strategy, 1, "all")
+    metadata = jvm.org.apache.spark.ml.tree.impl.DecisionTreeMetadata(
+        of_first.numFeatures(), n_rows, float(n_rows), *(getattr(of_first, name)() for name in _METADATA_FIELDS)
+    )
+    splits = helper("tree.impl.RandomForest").findSplits(instances(rows), metadata, estimator.getSeed())
     return [np.array([split.threshold() for split in own]) for own in splits]
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
 from fleetlife.models import boosting
 from fleetlife.models.fleets import FleetModels, fitting_rows
@@ -69,3 +70,17 @@ def test_a_guess_of_the_first_split_spares_passes_and_never_changes_the_model(sp
     monkeypatch.setattr(boosting, "GUESS_ROWS", 1)
     assert_same_predictions(expected, boosting.fit_packed(estimator, rows, 3_000), rows)
     assert len(passes) > 10
+
+
+def test_a_packed_fit_reads_its_rows_once_for_the_bins_and_once_to_pack_them(spark):
+    rows, n_read = fitting_rows(readings(spark, 3_000), 3_000, KEY, FEATURES, "rul"), spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint", useArrow=False)
+    def counted(label):
+        n_read.add(1)
+        return label
+
+    estimator = Boosted(depth=2, trees=1).estimator("rul")
+    model = boosting.fit_packed(estimator, rows.withColumn("rul", counted("rul")), 3_000)
+    assert 2 * 3_000 <= n_read.value < 3 * 3_000
+    assert_same_predictions(estimator.fit(rows), model, rows)
