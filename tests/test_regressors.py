@@ -1,6 +1,7 @@
 """Tree ensembles, judged by their accuracy on held-out rows. Short ensembles keep these tests quick."""
 
 import math
+import re
 import time
 
 import numpy as np
@@ -22,7 +23,7 @@ from fleetlife.schema import KEPT_SENSORS, READING
 from fleetlife.sources.tables import read_table
 from fleetlife.sources.workspace import Workspace
 from fleetlife.streaming.tables_sql import STREAM_ROLLING_FEATURES
-from tests.helpers import assert_metrics_describe, rows, run_sql
+from tests.helpers import assert_metrics_describe, plan_of, rows, run_sql
 
 SHORT = Boosted(depth=5, trees=4)
 
@@ -77,6 +78,23 @@ def test_fits_that_would_overfill_the_cache_take_turns(table, monkeypatch):
     assert events == ["start", "end"] * 3
 
 
+def test_an_experiment_counts_its_complete_rows_without_reading_their_features(spark, monkeypatch):
+    plans, sizes = [], []
+
+    def noted(train):
+        plans.append(plan_of(train.select("dataset")))
+        sizes.append(fleets.fleet_sizes(train))
+        return sizes[-1]
+
+    monkeypatch.setattr("fleetlife.models.learners.fleet_sizes", noted)
+    keys = ["'a' AS dataset", "1L AS unit_id", "id AS cycle"]
+    gappy = spark.range(200).selectExpr(*keys, "id AS rul", "if(id % 4 = 0, NULL, double(id)) AS wear")
+    experiment = Experiment.fit(Workspace(spark), gappy, [Run(Boosted(1, 1), ("wear",))], Protocol.ROWS)
+    [schema] = re.findall(r"ReadSchema: (.*)", plans[0])
+    assert "wear" not in schema
+    assert sizes == [{"a": 150 - experiment.table.where("split = 'test'").count()}]
+
+
 def test_test_labels_never_reach_the_fit(spark, table):
     spoiled = table.withColumn("rul", F.expr("if(split = 'test', -1000, rul)"))
     honest = Experiment.fit(Workspace(spark), table, [Run(SHORT, KEPT_SENSORS)]).predictions()
