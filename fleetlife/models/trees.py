@@ -58,13 +58,21 @@ class Tree:
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The number of each row's leaf, from bins by feature and row."""
-        places = np.zeros(bins.shape[1], np.uint8)
-        for number, node in enumerate(self.nodes):
-            if node.left:
-                moves = (bins[node.feature] > node.bin).view(np.uint8)
-                moves += node.left - number
-                moves *= (places == number).view(np.uint8)
-                places += moves
+        if not self.nodes or not self.nodes[0].left:
+            return np.zeros(bins.shape[1], np.uint8)
+        return self._leaves_below(0, bins)
+
+    def _leaves_below(self, number: int, bins: np.ndarray) -> np.ndarray | np.uint8:
+        """The leaf that each row would reach from a node. Two sibling leaves differ by one, which spares a product."""
+        node = self.nodes[number]
+        if not node.left:
+            return np.uint8(number)
+        left, right = self._leaves_below(node.left, bins), self._leaves_below(node.left + 1, bins)
+        places = (bins[node.feature] > np.uint8(node.bin)).view(np.uint8)
+        if left.ndim or right.ndim:
+            right -= left
+            places *= right
+        places += left
         return places
 
     def split(self, number: int, histogram: np.ndarray) -> list[int]:

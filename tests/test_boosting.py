@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetlife.models import boosting
 from fleetlife.models.fleets import FleetModels, fitting_rows
 from fleetlife.models.learners import Boosted, fit
+from fleetlife.models.trees import Node, Tree
 
 FEATURES = ("smooth", "coarse", "flat", "skewed", "noise")
 KEY = ["unit_id", "cycle"]
@@ -84,3 +85,23 @@ def test_a_packed_fit_reads_its_rows_once_for_the_bins_and_once_to_pack_them(spa
     model = boosting.fit_packed(estimator, rows.withColumn("rul", counted("rul")), 3_000)
     assert 2 * 3_000 <= n_read.value < 3 * 3_000
     assert_same_predictions(estimator.fit(rows), model, rows)
+
+
+@pytest.mark.parametrize("n_splits", [1, 2, 20, 127])
+def test_rows_find_their_leaves_in_about_three_array_operations_per_split(n_splits):
+    operations = []
+
+    class Counted(np.ndarray):
+        def __array_wrap__(self, result, context=None, return_scalar=False):
+            operations.append(context)
+            return result.view(Counted)
+
+    def walk(row, number=0):
+        node = nodes[number]
+        return walk(row, node.left + int(row[node.feature] > node.bin)) if node.left else number
+
+    nodes = [Node(1, 0, feature=i % 5, bin=7 * i % 31, left=2 * i + 1) for i in range(n_splits)]
+    nodes += [Node(1, 0)] * (n_splits + 1)
+    bins = np.random.default_rng(0).integers(32, size=(5, 500), dtype=np.uint8)
+    assert Tree(1.0, 1.0, nodes).leaves(bins.view(Counted)).tolist() == [walk(row) for row in bins.T]
+    assert 0 < len(operations) <= 3 * n_splits - n_splits % 2
