@@ -5,7 +5,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetlife.llm import tiles
+from fleetlife.llm import substrings, tiles
 from fleetlife.llm.compact_windows import cartesian_nodes, compact_windows
 from fleetlife.llm.corpus import Scratch
 from fleetlife.llm.passages import compare_passages
@@ -169,6 +169,23 @@ def test_a_crowd_of_near_copies_is_searched_in_full_without_a_row_per_pair(spark
     assert max(n_pairs) < 10 * len(texts)
 
 
+def test_the_earliest_holders_of_a_crowd_are_found_without_copying_the_crowd(spark, monkeypatch):
+    # Min-hash 0 has a crowd of holders, 1 has three, and 2 stands three times in one document.
+    holders = ["greatest((id - 997) div 3, 0) AS min_hash", "least(id, 1003) AS doc_id", "int(id + 9) AS centre"]
+    windows, n_stored, store = spark.range(1_006).selectExpr(*holders, "9 AS far", "0 AS near"), [], Scratch.store
+
+    def counting(scratch, df):
+        n_stored.append((stored := store(scratch, df)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    with Scratch(spark) as scratch:
+        matches = rows(substrings._earliest_matches(windows, scratch), "doc_id", "source", "low")
+    pairs = [(doc_id, source) for doc_id in range(1_000) for source in range(min(doc_id, 8))]
+    assert matches == [(doc_id, source, source - doc_id) for doc_id, source in [*pairs, (1001, 1000), (1002, 1000)]]
+    assert sum(n_stored) == 8 + 1
+
+
 def test_the_shortlist_spares_comparisons_and_loses_no_word():
     draw, width, n_compared = np.random.default_rng(0), 12, 0
 
